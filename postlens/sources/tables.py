@@ -48,3 +48,13 @@ def term_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
         .where(f"list_name = '{list_name}'")
         .select("term")
     )
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A path that a file stream source accepts for one table.
+
+    File streams list a folder or a glob; a single-file table is addressed as a
+    one-file glob (its first letter in brackets), which keeps the other files of
+    the data folder out of the stream.
+    """
+    return f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
