@@ -409,3 +409,19 @@ SELECT id, nullif(regexp_extract(full_text, 'https?://\\S*', 0), '') AS url FROM
 def first_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """First link of each post text."""
     return _tweets(spark, data_dir).select("id", T.first_url("full_text").alias("url"))
+
+
+# ------------------------------------------------------------------ approximate
+
+def approx_distinct_users_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct authors and exact posts per language."""
+    from postlens.operators.approx import distinct_authors_by_language
+
+    return distinct_authors_by_language(_tweets(spark, data_dir))
+
+
+def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred most frequent stripped words, counted with a bounded-memory summary."""
+    from postlens.operators.approx import approx_top_words as top_words
+
+    return top_words(_tweets(spark, data_dir))
