@@ -67,13 +67,21 @@ def load_triggers(term_df: DataFrame) -> list[str]:
     return sorted(r.term for r in rows)
 
 
+def quote_regex(term: str) -> str:
+    """A Java regex matching ``term`` literally."""
+    return "\\Q" + term.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
 def political_flag_sql(arg_sql: str, triggers: list[str]) -> str:
-    """1 when the stripped text contains any trigger as a substring, else 0 (null text too)."""
+    """1 when the stripped text contains any trigger as a substring, else 0 (null text too).
+
+    One regex alternation of the quoted triggers scans each text once.
+    """
+    if not triggers:
+        return "0"
     cleaned = f"translate(lower({arg_sql}), {sql_string(PUNCTUATION_DELETED)}, '')"
-    return (
-        f"CAST(coalesce(exists({_string_array(triggers)}, "
-        f"lx_trigger -> instr({cleaned}, lx_trigger) > 0), false) AS INT)"
-    )
+    pattern = "|".join(quote_regex(t) for t in triggers)
+    return f"CAST(coalesce({cleaned} RLIKE {sql_string(pattern)}, false) AS INT)"
 
 
 def political_flag(col_name: str, triggers: list[str]) -> Column:

@@ -62,6 +62,15 @@ def clean_post_text(c: Column | str) -> Column:
     return F.regexp_replace(x, NON_LETTER_PATTERN, " ")
 
 
+def valence_tokens(c: Column | str) -> Column:
+    """Lower-case words of ``clean_post_text``: the ASCII letter runs left after deleting
+    mentions, a leading RT marker and links (one extraction instead of replace and split)."""
+    x = F.regexp_replace(_col(c), MENTION_PATTERN, "")
+    x = F.regexp_replace(x, RETWEET_PREFIX_PATTERN, "")
+    x = F.regexp_replace(x, LINK_PATTERN, "")
+    return F.transform(F.regexp_extract_all(x, F.lit("[A-Za-z]+"), 0), lambda w: F.lower(w))
+
+
 def letters_only(c: Column | str) -> Column:
     """Runs of non-ASCII-letters to one space, lower-case, trim spaces."""
     return F.trim(F.lower(F.regexp_replace(_col(c), "[^A-Za-z]+", " ")))

@@ -26,9 +26,7 @@ POSITIVE_KEYWORDS = ("survived", "happy", "wonderful", "bliss", "hope", "win")
 
 def valence_scores(tweets: DataFrame, lex: LX.ValenceLexicon, text_col: str = "full_text") -> DataFrame:
     """Adds ``score``: the summed valence of the cleaned, lower-cased words (0 for none or null)."""
-    with_tokens = tweets.withColumn(
-        "_vtokens", F.split(F.lower(T.clean_post_text(text_col)), " +")
-    )
+    with_tokens = tweets.withColumn("_vtokens", T.valence_tokens(text_col))
     return with_tokens.withColumn("score", F.expr(LX.valence_sum_sql("_vtokens", lex))).drop(
         "_vtokens"
     )
