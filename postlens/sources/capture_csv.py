@@ -17,6 +17,8 @@ def read_capture_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
         .option("quote", '"')
         .option("escape", "\\")
         .option("mode", "DROPMALFORMED")
+        # Captures hold no nulls: an empty value is an empty line, not a missing one.
+        .option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("recursiveFileLookup", True)
