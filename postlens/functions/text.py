@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # and the fourteen marks , . | ( ) : ' ? - ! ; # " $
 PUNCTUATION_DELETED = "0123456789,.|():'?-!;#\"$"
 
+ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
 # Separators of word counting: space, tab, line feed, carriage return, form feed.
 WORD_SEPARATORS = "[ \t\n\r\f]+"
 
@@ -49,9 +51,13 @@ def strip_punctuation(c: Column | str) -> Column:
     return F.translate(F.lower(_col(c)), PUNCTUATION_DELETED, "")
 
 
-def words(cleaned: Column | str) -> Column:
-    """Non-empty pieces of a text split on runs of space, tab, LF, CR and form feed."""
-    return F.filter(F.split(_col(cleaned), WORD_SEPARATORS), lambda w: w != "")
+def word_pieces(cleaned: Column | str) -> Column:
+    """Pieces of a text split on runs of space, tab, LF, CR and form feed.
+
+    A leading or trailing separator leaves an empty piece; callers explode the
+    pieces and drop empty ones with a plain filter, which stays in generated code.
+    """
+    return F.split(_col(cleaned), WORD_SEPARATORS)
 
 
 def clean_post_text(c: Column | str) -> Column:
@@ -68,7 +74,10 @@ def valence_tokens(c: Column | str) -> Column:
     x = F.regexp_replace(_col(c), MENTION_PATTERN, "")
     x = F.regexp_replace(x, RETWEET_PREFIX_PATTERN, "")
     x = F.regexp_replace(x, LINK_PATTERN, "")
-    return F.transform(F.regexp_extract_all(x, F.lit("[A-Za-z]+"), 0), lambda w: F.lower(w))
+    # Lower-casing only A-Z keeps every other character as it is, so the letter
+    # runs found afterwards are exactly the ASCII runs of the text, lower-cased.
+    x = F.translate(x, ASCII_UPPER, ASCII_UPPER.lower())
+    return F.regexp_extract_all(x, F.lit("[a-z]+"), 0)
 
 
 def letters_only(c: Column | str) -> Column:

@@ -17,11 +17,12 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.ml import metrics as M
-from postlens.ml.split import train_test_split
+from postlens.ml.split import fit_partitions, train_test_split
 from postlens.operators.political import FEATURE_COLUMNS
 
 SEED = 42
@@ -70,6 +71,7 @@ def fit_predict(name: str, train: DataFrame, test: DataFrame) -> DataFrame:
     """Hold-out predictions of one model: id, label, prediction, probability of class 1."""
     if name == "naive_bayes":
         train, test = non_negative(train), non_negative(test)
+    train = fit_partitions(train, train.count())
     model = estimators()[name].fit(train)
     pred = model.transform(test)
     return pred.select(
@@ -81,7 +83,13 @@ def fit_predict(name: str, train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def evaluate_all(train: DataFrame, test: DataFrame) -> DataFrame:
-    """One row per model: confusion counts, metrics and AUC of hard predictions."""
+    """One row per model: confusion counts, metrics and AUC of hard predictions.
+
+    Train and test rows are persisted (memory, spilling to disk) for the five
+    fits; a lost block is recomputed from the written feature table.
+    """
+    train = fit_partitions(train, train.count()).persist(StorageLevel.MEMORY_AND_DISK)
+    test = test.persist(StorageLevel.MEMORY_AND_DISK)
     rows = None
     for name in estimators():
         pred = fit_predict(name, train, test)

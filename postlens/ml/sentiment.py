@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.lexicon import letters_only_sql
-from postlens.ml.split import train_test_split
+from postlens.ml.split import fit_partitions, train_test_split
 
 SEED = 42
 LABELS = ["negative", "positive"]  # label index 0 and 1
@@ -139,9 +139,10 @@ def classifier(name: str, n_train: int, forest_depth: int = 12):
 def fit_model(train: DataFrame, stop_words, name: str = "logistic", text_col: str = "text",
               forest_depth: int = 12) -> PipelineModel:
     """Fit featurizer and classifier on ``train`` (needs ``text_col`` and a 0/1 ``label``)."""
+    n = train.count()
+    train = fit_partitions(train, n)
     stages = fit_featurizer(train, stop_words, text_col)
     features = PipelineModel(stages=stages).transform(train)
-    n = train.count()
     clf = classifier(name, n, forest_depth).fit(features)
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=LABELS)
     return PipelineModel(stages=stages + [clf, decode])

@@ -27,3 +27,15 @@ def split_column(key: Column | str, test: float = 0.3, seed: int = 42) -> Column
 def train_test_split(df: DataFrame, key: str, test: float = 0.3, seed: int = 42) -> DataFrame:
     """Adds ``split`` ('train' or 'test')."""
     return df.withColumn("split", split_column(key, test, seed))
+
+
+# Rows per task for iterative model fits: each optimiser step or tree level is a
+# job over every partition, so tiny partitions cost more in scheduling than they
+# save; large training sets still get one task per this many rows.
+ROWS_PER_FIT_TASK = 250_000
+
+
+def fit_partitions(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` coalesced to about one partition per ``ROWS_PER_FIT_TASK`` rows (never more than it has)."""
+    want = max(1, -(-rows // ROWS_PER_FIT_TASK))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df

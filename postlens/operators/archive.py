@@ -30,7 +30,8 @@ def word_counts_from_lines(lines: DataFrame, line_col: str = "line") -> DataFram
     """Occurrences of every stripped word in the full_text of the JSON-object lines."""
     posts = parse_tweet_lines(lines.select(line_col), line_col).where(F.col("full_text").isNotNull())
     return (
-        posts.select(F.explode(T.words(T.strip_punctuation("full_text"))).alias("word"))
+        posts.select(F.explode(T.word_pieces(T.strip_punctuation("full_text"))).alias("word"))
+        .where(F.col("word") != "")
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )

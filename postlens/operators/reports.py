@@ -176,8 +176,10 @@ def verified_counts(tweets: DataFrame) -> DataFrame:
 
 def word_occurrences(tweets: DataFrame, text_col: str = "full_text") -> DataFrame:
     """Every word of the stripped texts: lower-cased, digits and punctuation deleted, split on white space."""
-    return tweets.where(F.col(text_col).isNotNull()).select(
-        F.explode(T.words(T.strip_punctuation(text_col))).alias("word")
+    return (
+        tweets.where(F.col(text_col).isNotNull())
+        .select(F.explode(T.word_pieces(T.strip_punctuation(text_col))).alias("word"))
+        .where(F.col("word") != "")
     )
 
 

@@ -92,7 +92,7 @@ def political_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Political label and author features of the complete posts (not written)."""
     ensure_utc(spark)
     triggers = LX.load_triggers(tables.term_list(spark, data_dir, "political"))
-    return P.political_features(tables.tweets(spark, data_dir), triggers)
+    return P.political_features(tables.spread(tables.tweets(spark, data_dir)), triggers)
 
 
 def political_feature_file(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:

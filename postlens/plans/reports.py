@@ -173,7 +173,7 @@ WHERE word <> '' GROUP BY word
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every word of the stripped post texts."""
-    return R.word_counts(_tweets(spark, data_dir))
+    return R.word_counts(tables.spread(_tweets(spark, data_dir)))
 
 
 # ------------------------------------------------------------------ latest posts
@@ -424,4 +424,4 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most frequent stripped words, counted with a bounded-memory summary."""
     from postlens.operators.approx import approx_top_words as top_words
 
-    return top_words(_tweets(spark, data_dir))
+    return top_words(tables.spread(_tweets(spark, data_dir)))

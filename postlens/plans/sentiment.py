@@ -19,7 +19,7 @@ from postlens.sources import tables
 def _valence_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     lex = LX.ValenceLexicon.load(tables.valence_lexicon(spark, data_dir))
-    return S.valence_scores(tables.tweets(spark, data_dir), lex)
+    return S.valence_scores(tables.spread(tables.tweets(spark, data_dir)), lex)
 
 
 def _triggers(spark: SparkSession, data_dir: str) -> list[str]:
@@ -37,7 +37,7 @@ def _polarity_lexicon(spark: SparkSession, data_dir: str) -> LX.PolarityLexicon:
 
 def labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lexicon-labelled corpus (not written)."""
-    return S.label_corpus(tables.corpus_posts(spark, data_dir), _polarity_lexicon(spark, data_dir))
+    return S.label_corpus(tables.spread(tables.corpus_posts(spark, data_dir)), _polarity_lexicon(spark, data_dir))
 
 
 # ------------------------------------------------------------------ valence
@@ -103,7 +103,7 @@ SELECT id, {_POLITICAL_SQL.format(c='t.full_text')} AS political FROM tweets t
 def political_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Political flag of each post."""
     ensure_utc(spark)
-    return P.political_flags(tables.tweets(spark, data_dir), _triggers(spark, data_dir)).select(
+    return P.political_flags(tables.spread(tables.tweets(spark, data_dir)), _triggers(spark, data_dir)).select(
         "id", "political"
     )
 
@@ -223,7 +223,7 @@ FROM ({_POLARITY_ROWS_SQL})
 def polarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean lexicon polarity of each captured line."""
     return S.polarity_scores(
-        tables.corpus_posts(spark, data_dir), _polarity_lexicon(spark, data_dir)
+        tables.spread(tables.corpus_posts(spark, data_dir)), _polarity_lexicon(spark, data_dir)
     ).select("post_id", "sentiment_value")
 
 

@@ -13,6 +13,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cores when a scan yields fewer partitions than there are cores.
+
+    A small table stored as one parquet row group is read by one task; jobs with
+    heavy per-row work (regexes, JSON parsing, lexicon scoring) then run on one
+    core. Such scans are round-robin spread to the default parallelism; a large
+    table already has more splits than cores and is left as it is, so this never
+    adds a shuffle at scale. Column pruning and pushed filters still apply below
+    the exchange.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived posts, one row per capture (the largest table)."""
     return read_table(spark, data_dir, "tweets")
