@@ -33,7 +33,7 @@ from pyspark.ml.feature import (
     StopWordsRemover,
 )
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.lexicon import letters_only_sql
@@ -58,39 +58,46 @@ def with_split(labelled: DataFrame, test: float = 0.3, seed: int = SEED) -> Data
 # ------------------------------------------------------------------ long form
 
 def row_terms(df: DataFrame, stop_words, text_col: str = "tweet_txt") -> DataFrame:
-    """(post_id, term) per occurrence: maximal runs of two or more word characters, stop words removed."""
+    """(post_id, split, term) per occurrence: maximal runs of two or more word characters, stop words removed."""
     terms = F.regexp_extract_all(F.col(text_col), F.lit(TERM_PATTERN), 0)
     exploded = df.select("post_id", "split", F.explode(terms).alias("term"))
     return exploded.where(~F.col("term").isin(list(stop_words)))
 
 
-def vocabulary(split_rows: DataFrame, stop_words) -> DataFrame:
-    """Terms of the train rows with their document frequency (train rows containing them)."""
-    train = row_terms(split_rows.where("split = 'train'"), stop_words)
-    return (
-        train.select("post_id", "term").distinct()
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("doc_freq"))
+def term_frequencies(split_rows: DataFrame, stop_words) -> DataFrame:
+    """(post_id, split, term, tf), with the rows hash-partitioned by post_id once.
+
+    Rows are exchanged by post_id before their terms are exploded, so the term
+    counts, the per-post norms and any later per-post step reuse that one
+    partitioning instead of shuffling the exploded terms again.
+    """
+    by_post = split_rows.select("post_id", "split", "tweet_txt").repartition("post_id")
+    return row_terms(by_post, stop_words).groupBy("post_id", "split", "term").agg(
+        F.count(F.lit(1)).alias("tf")
     )
 
 
+def vocabulary(split_rows: DataFrame, stop_words, tf: DataFrame | None = None) -> DataFrame:
+    """Terms of the train rows with their document frequency (train rows containing them)."""
+    tf = term_frequencies(split_rows, stop_words) if tf is None else tf
+    return tf.where("split = 'train'").groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
+
+
 def tfidf_long(split_rows: DataFrame, stop_words) -> DataFrame:
     """One row per post and vocabulary term present: post_id, term, weight, in_train."""
     n = split_rows.where("split = 'train'").count()
-    vocab = vocabulary(split_rows, stop_words).withColumn(
+    tf = term_frequencies(split_rows, stop_words)
+    vocab = vocabulary(split_rows, stop_words, tf).withColumn(
         "idf1", F.log((F.lit(1.0) + F.lit(n)) / (F.lit(1.0) + F.col("doc_freq"))) + F.lit(1.0)
     ).select("term", "idf1")
     if vocab.count() <= BROADCAST_VOCAB_LIMIT:
         vocab = F.broadcast(vocab)
-    tf = row_terms(split_rows, stop_words).groupBy("post_id", "split", "term").agg(
-        F.count(F.lit(1)).alias("tf")
-    )
     raw = tf.join(vocab, "term").withColumn("raw", F.col("tf") * F.col("idf1"))
-    norms = raw.groupBy("post_id").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
-    return raw.join(norms, "post_id").select(
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("post_id")))
+    return raw.select(
         "post_id",
         "term",
-        (F.col("raw") / F.col("norm")).alias("weight"),
+        (F.col("raw") / norm).alias("weight"),
         (F.col("split") == "train").alias("in_train"),
     )
 
