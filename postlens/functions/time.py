@@ -37,6 +37,11 @@ def utc_day(ts: Column) -> Column:
     return F.floor(F.unix_seconds(ts) / F.lit(86400))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(utc_day(ts).cast("int"))
+
+
 def days_between(start_ts: Column, end_ts: Column) -> Column:
     """Calendar days from the UTC date of ``start_ts`` to that of ``end_ts`` (can be negative)."""
     return (utc_day(end_ts) - utc_day(start_ts)).cast("int")

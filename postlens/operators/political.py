@@ -69,3 +69,15 @@ def index_label(df: DataFrame, col: str = "political") -> DataFrame:
         (F.row_number().over(Window.orderBy(F.desc("_n"), F.asc(col))) - 1).cast("double"),
     ).select(col, "label")
     return df.join(F.broadcast(ranked), col, "left")
+
+
+def political_share_by_day(flagged: DataFrame) -> DataFrame:
+    """Per UTC post day: posts, political posts and their percentage (rows with a parsable time)."""
+    day = TM.utc_date(TM.parse_post_time("created_at"))
+    return (
+        flagged.select(day.alias("day"), "political")
+        .where(F.col("day").isNotNull())
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("posts"), F.sum("political").cast("bigint").alias("political_posts"))
+        .withColumn("pct", F.lit(100.0) * F.col("political_posts") / F.col("posts"))
+    )

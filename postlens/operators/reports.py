@@ -215,3 +215,21 @@ def users_by_friends(tweets: DataFrame, k: int = 10) -> DataFrame:
         .orderBy(F.desc_nulls_last("friends_count"), F.asc("screen_name"))
         .limit(k)
     )
+
+
+def daily_top_hashtags(tweets: DataFrame, k: int = 10) -> DataFrame:
+    """Per UTC post day, the ``k`` most used hashtags (count desc, hashtag asc) with their rank.
+
+    Posts whose time does not parse take no part. ``row_number() <= k`` per day
+    plans as a WindowGroupLimit, so each task forwards only its local top ``k``
+    per day before the shuffle.
+    """
+    day = TM.utc_date(TM.parse_post_time("created_at"))
+    tags = (
+        tweets.select(day.alias("day"), F.explode(F.col("entities.hashtags.text")).alias("hashtag"))
+        .where(F.col("day").isNotNull() & F.col("hashtag").isNotNull())
+        .groupBy("day", "hashtag")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    w = Window.partitionBy("day").orderBy(F.desc("count"), F.asc("hashtag"))
+    return tags.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

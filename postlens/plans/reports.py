@@ -425,3 +425,21 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     from postlens.operators.approx import approx_top_words as top_words
 
     return top_words(tables.spread(_tweets(spark, data_dir)))
+
+
+# ------------------------------------------------------------------ trends
+
+DAILY_TOP_HASHTAGS_SQL = f"""
+WITH t AS (
+  SELECT CAST({_POST_TIME_SQL.format(c='created_at')} AS DATE) AS day,
+         unnest(list_transform(entities.hashtags, lambda h: h.text)) AS hashtag FROM tweets),
+c AS (SELECT day, hashtag, count(*) AS count FROM t
+      WHERE day IS NOT NULL AND hashtag IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY count DESC, hashtag) AS INTEGER) AS rank FROM c)
+SELECT day, hashtag, count, rank FROM r WHERE rank <= 10
+"""
+
+
+def daily_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most used hashtags of each UTC post day."""
+    return R.daily_top_hashtags(_tweets(spark, data_dir))

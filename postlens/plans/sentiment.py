@@ -11,6 +11,7 @@ from postlens.functions import lexicon as LX
 from postlens.functions import sql as SQLF
 from postlens.functions import text as T
 from postlens.operators import political as P
+from postlens.plans.reports import _POST_TIME_SQL
 from postlens.operators import sentiment as S
 from postlens.session import ensure_utc, work_path
 from postlens.sources import tables
@@ -323,3 +324,20 @@ def sql_polarity_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(
         f"SELECT wire_seq, {name}(lower(replace(value, ',', ''))) AS label FROM postlens_wire_lines"
     )
+
+
+POLITICAL_SHARE_BY_DAY_SQL = f"""
+WITH d AS (
+  SELECT CAST({_POST_TIME_SQL.format(c='t.created_at')} AS DATE) AS day,
+         {_POLITICAL_SQL.format(c='t.full_text')} AS political FROM tweets t)
+SELECT day, count(*) AS posts, CAST(sum(political) AS BIGINT) AS political_posts,
+       100.0 * sum(political) / count(*) AS pct
+FROM d WHERE day IS NOT NULL GROUP BY day
+"""
+
+
+def political_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, political posts and their percentage per UTC post day."""
+    ensure_utc(spark)
+    flagged = P.political_flags(tables.spread(tables.tweets(spark, data_dir)), _triggers(spark, data_dir))
+    return P.political_share_by_day(flagged)
