@@ -72,12 +72,33 @@ def versioned_writer(sink: str, after=None):
     return write
 
 
-def start_versioned(agg: DataFrame, sink: str, checkpoint: str, live: bool = False, after=None) -> StreamingQuery:
+def _start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a stateful query with its own number of state partitions.
+
+    The count is fixed in the checkpoint when a query first starts. It defaults
+    to the cluster's cores: relay state is bounded by the watermark, and a
+    session-wide shuffle setting sized for batch jobs would open that many state
+    stores per micro-batch. The session setting is restored once the query has
+    taken its own copy.
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def start_versioned(agg: DataFrame, sink: str, checkpoint: str, live: bool = False, after=None,
+                    state_partitions: int | None = None) -> StreamingQuery:
     """Run an update-mode aggregation into a versioned sink."""
     w = agg.writeStream.outputMode("update").foreachBatch(versioned_writer(sink, after)).option(
         "checkpointLocation", checkpoint
     )
-    return _finish(_trigger(w, live).start(), live)
+    q = _start_with_state_partitions(_trigger(w, live), agg.sparkSession, state_partitions)
+    return _finish(q, live)
 
 
 def latest_versions(spark: SparkSession, sink: str, keys: list[str], values: list[str]) -> DataFrame:
