@@ -132,22 +132,65 @@ def upsert_archive_lines(posts: DataFrame, applied: DataFrame | None, lines: Dat
     return A.upsert_posts(posts, captures), captures.select("line_id")
 
 
+def committed_version(spark: SparkSession, store: str) -> int | None:
+    """The newest committed version of a post store, or None for a new store."""
+    try:
+        row = spark.read.schema("version bigint").json(f"{store}/_commits").agg(F.max("version")).first()
+    except AnalysisException:
+        return None
+    return None if row is None or row[0] is None else int(row[0])
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The merged post table of the newest committed version."""
+    v = committed_version(spark, store)
+    if v is None:
+        raise ValueError(f"no committed version in {store}")
+    return spark.read.parquet(f"{store}/posts/v={v}")
+
+
+def upsert_into_store(spark: SparkSession, store: str, lines: DataFrame,
+                      seed: DataFrame | None = None) -> DataFrame:
+    """Upsert raw lines into a versioned post store and return the new version.
+
+    Layout: ``posts/v=<n>`` (the merged table), ``applied/v=<n>`` (line ids
+    merged by version n) and ``_commits`` (an append-only log of committed
+    versions). Version n+1 is written in full (overwriting any leftover of an
+    interrupted attempt), its ledger next, and the commit record last; readers
+    only see committed versions. A rerun with lines already applied finds no
+    new line and writes an identical version.
+    """
+    v = committed_version(spark, store)
+    if v is None:
+        posts = seed if seed is not None else spark.createDataFrame(
+            [], "id bigint, retweet_count bigint, captures bigint, full_text string")
+        applied, new = None, 0
+    else:
+        posts = spark.read.parquet(f"{store}/posts/v={v}")
+        applied = spark.read.parquet(f"{store}/applied").where(F.col("v") <= v).select("line_id")
+        new = v + 1
+    merged, applied_now = upsert_archive_lines(posts, applied, lines)
+    merged.write.mode("overwrite").parquet(f"{store}/posts/v={new}")
+    applied_now.write.mode("overwrite").parquet(f"{store}/applied/v={new}")
+    spark.createDataFrame([(new,)], "version bigint").write.mode("append").json(f"{store}/_commits")
+    return spark.read.parquet(f"{store}/posts/v={new}")
+
+
 def merge_archive_into_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the posts of the raw lines into the post archive, one row per id.
 
-    The post table starts as the archive's captures merged by id; each upsert
-    writes a new version of the table and appends the applied line ids to a
-    ledger beside it, so that rerunning with the same lines is a no-op.
+    The store is seeded with the archive's captures merged by id, then the raw
+    lines are upserted as a new committed version.
     """
     ensure_utc(spark)
-    base = work_path(spark, "post_table")
+    store = work_path(spark, "post_store")
     captures = tables.tweets(spark, data_dir).select(
         "id", "retweet_count", "full_text", F.lit(1).cast("bigint").alias("weight")
     )
-    v0 = W.write_table(A.merge_captures(captures), f"{base}/v0")
-    merged, applied_now = upsert_archive_lines(v0, None, tables.archive_lines(spark, data_dir))
-    applied_now.write.mode("append").parquet(f"{base}/applied_lines")
-    return W.write_table(merged, f"{base}/v1").select(*A.MERGED_COLUMNS)
+    seed = A.merge_captures(captures)
+    return upsert_into_store(spark, store, tables.archive_lines(spark, data_dir), seed).select(
+        *A.MERGED_COLUMNS
+    )
 
 
 # ------------------------------------------------------------------ collector

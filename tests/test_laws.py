@@ -193,3 +193,17 @@ def test_scans_prune_columns_and_push_filters(spark, sf001):
 
 def test_top_k_is_not_a_global_sort(spark, sf001):
     assert "TakeOrderedAndProject" in _plan(report_jobs.top_hashtags(spark, sf001))
+
+
+def test_store_rerun_and_interrupted_version(spark, sf001, scratch_dir):
+    store = os.path.join(scratch_dir, "store")
+    lines = tables.archive_lines(spark, sf001)
+    seed = A.merge_captures(tables.tweets(spark, sf001).select(
+        "id", "retweet_count", "full_text", F.lit(1).cast("bigint").alias("weight")))
+    v0 = archive_jobs.upsert_into_store(spark, store, lines, seed).cache()
+    # An interrupted attempt leaves files of version 1 without a commit record.
+    v0.limit(3).write.parquet(os.path.join(store, "posts", "v=1"))
+    assert archive_jobs.committed_version(spark, store) == 0
+    v1 = archive_jobs.upsert_into_store(spark, store, lines)
+    assert archive_jobs.committed_version(spark, store) == 1
+    assert v1.exceptAll(v0).count() == 0 and v0.exceptAll(v1).count() == 0
