@@ -133,7 +133,8 @@ def letterless_share(corpus: DataFrame, text_col: str = "tweet_txt") -> DataFram
     )
 
 
-def _any_substring(col, words) -> F.Column:
+def any_substring(col, words) -> F.Column:
+    """True when ``col`` contains any of ``words`` as a plain substring."""
     cond = None
     for w in words:
         c = col.contains(w)
@@ -160,8 +161,8 @@ def keyword_sentiment_counts(
     )
     line = F.col("line")
     totals = norm.agg(
-        F.count_if(_any_substring(line, negative)).alias("negative"),
-        F.count_if(_any_substring(line, positive)).alias("positive"),
+        F.count_if(any_substring(line, negative)).alias("negative"),
+        F.count_if(any_substring(line, positive)).alias("positive"),
     )
     return totals.unpivot([], ["negative", "positive"], "tag", "ct")
 

@@ -75,3 +75,13 @@ def stream_path(data_dir: str, name: str) -> str:
     the data folder out of the stream.
     """
     return f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
+def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Register ``df`` under ``name`` and answer an ad hoc SQL statement over it.
+
+    Nested fields are addressed with dots, e.g.
+    ``SELECT place.country_code, count(*) FROM posts GROUP BY 1``.
+    """
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)

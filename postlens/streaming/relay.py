@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions import lexicon as LX
 from postlens.functions import text as T
-from postlens.operators.sentiment import NEGATIVE_KEYWORDS, POSITIVE_KEYWORDS, _any_substring
+from postlens.operators.sentiment import NEGATIVE_KEYWORDS, POSITIVE_KEYWORDS, any_substring
 
 WIRE_SCHEMA = "wire_seq bigint, arrival_ts timestamp, value string"
 WINDOW = "20 seconds"
@@ -146,8 +146,8 @@ def keyword_lines(lines: DataFrame) -> DataFrame:
     flagged = w.select(
         "window",
         line.alias("line"),
-        _any_substring(line, NEGATIVE_KEYWORDS).alias("neg"),
-        _any_substring(line, POSITIVE_KEYWORDS).alias("pos"),
+        any_substring(line, NEGATIVE_KEYWORDS).alias("neg"),
+        any_substring(line, POSITIVE_KEYWORDS).alias("pos"),
     )
     return flagged.groupBy("window", "line", "neg", "pos").agg(F.count(F.lit(1)).alias("n")).select(
         F.col("window.start").alias("window_start"), "line", "neg", "pos", "n"
@@ -205,11 +205,12 @@ def latest_window_ranking(counts: DataFrame, k: int = 10) -> DataFrame:
 
 # ------------------------------------------------------------------ preview
 
-def preview_writer(sink: str, n: int = 10):
+def preview_writer(sink: str, n: int = 10, console: bool = False):
     """foreachBatch function keeping each window's first ``n`` lines of the micro-batch.
 
     The first ``n`` lines of a window over all batches are among the union of
-    the per-batch first ``n``, so the reader re-ranks that small union.
+    the per-batch first ``n``, so the reader re-ranks that small union. With
+    ``console=True`` the preview of every window touched by the batch is shown.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -223,20 +224,19 @@ def preview_writer(sink: str, n: int = 10):
             .select("window_start", "arrival_ts", "wire_seq", "value")
         )
         firsts.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        if console:
+            touched = firsts.select("window_start").distinct()
+            shown = read_preview(batch.sparkSession, sink, n).join(touched, "window_start", "left_semi")
+            shown.orderBy("window_start", "position").show(n * 100, truncate=False)
 
     return write
 
 
 def start_preview(lines: DataFrame, sink: str, checkpoint: str, n: int = 10, live: bool = False,
                   console: bool = False) -> StreamingQuery:
-    """Keep each window's first ``n`` lines; with ``console=True`` also show them as they come."""
-    w = lines.writeStream.foreachBatch(preview_writer(sink, n)).option("checkpointLocation", checkpoint)
-    q = _finish(_trigger(w, live).start(), live)
-    if console:
-        lines.writeStream.format("console").option("truncate", False).option(
-            "numRows", n
-        ).trigger(processingTime=BATCH_INTERVAL).start()
-    return q
+    """Keep each window's first ``n`` lines; with ``console=True`` also print each updated window's preview."""
+    w = lines.writeStream.foreachBatch(preview_writer(sink, n, console)).option("checkpointLocation", checkpoint)
+    return _finish(_trigger(w, live).start(), live)
 
 
 def read_preview(spark: SparkSession, sink: str, n: int = 10) -> DataFrame:

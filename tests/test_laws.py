@@ -207,3 +207,14 @@ def test_store_rerun_and_interrupted_version(spark, sf001, scratch_dir):
     v1 = archive_jobs.upsert_into_store(spark, store, lines)
     assert archive_jobs.committed_version(spark, store) == 1
     assert v1.exceptAll(v0).count() == 0 and v0.exceptAll(v1).count() == 0
+
+
+def test_preview_console_and_query_view(spark, sf0001, scratch_dir, capsys):
+    lines = RL.wire_stream(spark, tables.stream_path(sf0001, "wire_lines"))
+    sink, ck = os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "ck")
+    RL.start_preview(lines, sink, ck, n=2, console=True)
+    assert "position" in capsys.readouterr().out
+    prev = RL.read_preview(spark, sink, 2)
+    got = tables.query_view(prev, "preview_check",
+                            "SELECT window_start, max(position) AS m FROM preview_check GROUP BY 1")
+    assert got.where("m > 2").count() == 0 and got.count() > 0
