@@ -106,7 +106,12 @@ def polarity_labels(scored: DataFrame) -> DataFrame:
 
 def label_corpus(corpus: DataFrame, lex: LX.PolarityLexicon) -> DataFrame:
     """The lexicon-labelled training corpus: post_id, cleaned text, value, score, description."""
-    return polarity_labels(polarity_scores(corpus, lex)).select(
+    return labels_of_scored(polarity_scores(corpus, lex))
+
+
+def labels_of_scored(scored: DataFrame) -> DataFrame:
+    """Labelled corpus columns from polarity-scored rows."""
+    return polarity_labels(scored).select(
         "post_id",
         F.col("cleaned").alias("tweet_txt"),
         "sentiment_value",
@@ -184,3 +189,60 @@ def terms_by_sentiment(labelled: DataFrame, stop_words: list[str], k: int = 200)
     )
     w = Window.partitionBy("label").orderBy(F.desc("count"), F.asc("word"))
     return words.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+# ------------------------------------------------------------------ lexicons beyond the inline bound
+
+def _with_row_ids(df: DataFrame) -> DataFrame:
+    """Rows with a ``_rid`` key, checkpointed to the shared folder so the ids are fixed once."""
+    return df.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def valence_scores_by_join(tweets: DataFrame, lexicon: DataFrame, text_col: str = "full_text") -> DataFrame:
+    """``valence_scores`` for a lexicon too large to inline: tokens are joined to the
+    lexicon table (a shuffle join, or broadcast when AQE sees a small side) and summed per row."""
+    rows = _with_row_ids(tweets)
+    tokens = rows.select("_rid", F.explode(T.valence_tokens(text_col)).alias("term"))
+    scores = (
+        tokens.join(lexicon.select("term", "valence"), "term")
+        .groupBy("_rid")
+        .agg(F.sum("valence").cast("bigint").alias("score"))
+    )
+    return (
+        rows.join(scores, "_rid", "left")
+        .withColumn("score", F.coalesce(F.col("score"), F.lit(0).cast("bigint")))
+        .drop("_rid")
+    )
+
+
+def polarity_scores_by_join(corpus: DataFrame, lexicon: DataFrame, text_col: str = "tweet_txt",
+                            negations=LX.NEGATIONS) -> DataFrame:
+    """``polarity_scores`` for a lexicon too large to inline.
+
+    Tokens keep their position; the two tokens before each one come from a
+    window per row (bounded by the row's length), the lexicon is joined for the
+    word and for the token before it, and the clamped values are averaged per row.
+    """
+    rows = _with_row_ids(
+        corpus.where(F.col(text_col).isNotNull()).withColumn("cleaned", T.letters_only(text_col))
+    )
+    toks = rows.select("_rid", F.posexplode(F.split("cleaned", " ")).alias("pos", "w"))
+    w = Window.partitionBy("_rid").orderBy("pos")
+    ctx = toks.withColumn("p1", F.lag("w", 1).over(w)).withColumn("p2", F.lag("w", 2).over(w))
+    words = lexicon.where(F.col("polarity").isNotNull()).select(F.col("term").alias("w"), "polarity")
+    boosters = lexicon.where(F.col("polarity").isNull()).select(
+        F.col("term").alias("p1"), F.col("intensity").alias("boost"))
+    negs = list(negations)
+    negated = F.coalesce(F.col("p1").isin(negs), F.lit(False)) | (
+        F.col("boost").isNotNull() & F.coalesce(F.col("p2").isin(negs), F.lit(False)))
+    value = F.greatest(F.lit(-1.0), F.least(F.lit(1.0),
+        F.col("polarity") * F.coalesce(F.col("boost"), F.lit(1.0)) * F.when(negated, -0.5).otherwise(1.0)))
+    means = (
+        ctx.join(words, "w").join(boosters, "p1", "left")
+        .groupBy("_rid").agg(F.avg(value).alias("sentiment_value"))
+    )
+    return (
+        rows.join(means, "_rid", "left")
+        .withColumn("sentiment_value", F.coalesce(F.col("sentiment_value"), F.lit(0.0)))
+        .drop("_rid")
+    )

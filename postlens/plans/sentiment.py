@@ -19,8 +19,13 @@ from postlens.sources import tables
 
 def _valence_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    lex = LX.ValenceLexicon.load(tables.valence_lexicon(spark, data_dir))
-    return S.valence_scores(tables.spread(tables.tweets(spark, data_dir)), lex)
+    lexicon = tables.valence_lexicon(spark, data_dir)
+    posts = tables.spread(tables.tweets(spark, data_dir))
+    try:
+        lex = LX.ValenceLexicon.load(lexicon)
+    except LX.LexiconTooLarge:
+        return S.valence_scores_by_join(posts, lexicon)
+    return S.valence_scores(posts, lex)
 
 
 def _triggers(spark: SparkSession, data_dir: str) -> list[str]:
@@ -36,9 +41,19 @@ def _polarity_lexicon(spark: SparkSession, data_dir: str) -> LX.PolarityLexicon:
     return LX.PolarityLexicon.load(tables.polarity_lexicon(spark, data_dir))
 
 
+def _polarity_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    corpus = tables.spread(tables.corpus_posts(spark, data_dir))
+    lexicon = tables.polarity_lexicon(spark, data_dir)
+    try:
+        lex = LX.PolarityLexicon.load(lexicon)
+    except LX.LexiconTooLarge:
+        return S.polarity_scores_by_join(corpus, lexicon)
+    return S.polarity_scores(corpus, lex)
+
+
 def labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lexicon-labelled corpus (not written)."""
-    return S.label_corpus(tables.spread(tables.corpus_posts(spark, data_dir)), _polarity_lexicon(spark, data_dir))
+    return S.labels_of_scored(_polarity_scored(spark, data_dir))
 
 
 # ------------------------------------------------------------------ valence
@@ -223,9 +238,7 @@ FROM ({_POLARITY_ROWS_SQL})
 
 def polarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean lexicon polarity of each captured line."""
-    return S.polarity_scores(
-        tables.spread(tables.corpus_posts(spark, data_dir)), _polarity_lexicon(spark, data_dir)
-    ).select("post_id", "sentiment_value")
+    return _polarity_scored(spark, data_dir).select("post_id", "sentiment_value")
 
 
 POLARITY_LABELS_SQL = f"SELECT post_id, sentiment_score, sentiment_description FROM ({_LABELLED_SQL})"

@@ -218,3 +218,29 @@ def test_preview_console_and_query_view(spark, sf0001, scratch_dir, capsys):
     got = tables.query_view(prev, "preview_check",
                             "SELECT window_start, max(position) AS m FROM preview_check GROUP BY 1")
     assert got.where("m > 2").count() == 0 and got.count() > 0
+
+
+def test_join_scorers_equal_inline_scorers(spark, sf001):
+    from postlens.functions import lexicon as LX
+    from postlens.operators import sentiment as S
+
+    tw = tables.tweets(spark, sf001)
+    vlex = tables.valence_lexicon(spark, sf001)
+    inline = S.valence_scores(tw, LX.ValenceLexicon.load(vlex)).select("id", "full_text", "score")
+    joined = S.valence_scores_by_join(tw, vlex).select("id", "full_text", "score")
+    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+    corpus = tables.corpus_posts(spark, sf001)
+    plex = tables.polarity_lexicon(spark, sf001)
+    a = S.polarity_scores(corpus, LX.PolarityLexicon.load(plex)).select(
+        "post_id", F.round("sentiment_value", 9).alias("v"))
+    b = S.polarity_scores_by_join(corpus, plex).select("post_id", F.round("sentiment_value", 9).alias("v"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_oversized_lexicon_is_refused_inline(spark, sf001):
+    import pytest
+
+    from postlens.functions import lexicon as LX
+
+    with pytest.raises(LX.LexiconTooLarge):
+        LX.collect_bounded(tables.valence_lexicon(spark, sf001), limit=10)
