@@ -1,6 +1,6 @@
 """Lexicon-driven expressions: political flag, valence score and polarity score.
 
-Lexicons and trigger lists are small reference tables. They are fetched once,
+Lexicons and trigger lists are small lookup tables. They are fetched once,
 with a hard size bound, and inlined into the plan as literal arrays and maps, so
 every post is scored inside one projection: no explode, no join, no shuffle.
 Each expression is built once as SQL text, so the DataFrame operators and the
@@ -29,7 +29,7 @@ class LexiconTooLarge(ValueError):
 
 
 def collect_bounded(df: DataFrame, limit: int = MAX_INLINE_TERMS, what: str = "lexicon"):
-    """Fetch a small reference table, failing when it holds more than ``limit`` rows."""
+    """Fetch a small lookup table, failing when it holds more than ``limit`` rows."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise LexiconTooLarge(f"{what} has more than {limit} rows; refusing to inline it")
