@@ -81,3 +81,36 @@ def political_share_by_day(flagged: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("posts"), F.sum("political").cast("bigint").alias("political_posts"))
         .withColumn("pct", F.lit(100.0) * F.col("political_posts") / F.col("posts"))
     )
+
+
+def political_flags_by_join(tweets: DataFrame, triggers: DataFrame) -> DataFrame:
+    """``political_flags`` for a trigger table too large to inline.
+
+    A trigger of length L occurs in a text exactly when one of the text's
+    substrings of length L equals it. For each distinct trigger length, every
+    substring of that length is emitted and equi-joined with the triggers; rows
+    with any hit are flagged. Exact for any number of triggers; the work grows
+    with text length times the number of distinct trigger lengths.
+    """
+    from postlens.functions.text import strip_punctuation
+
+    rows = tweets.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    terms = triggers.where(F.col("term").isNotNull()).select("term", F.length("term").alias("len"))
+    lengths = [r.len for r in terms.select("len").distinct().collect()]
+    cleaned = rows.select("_rid", strip_punctuation("full_text").alias("_c")).where(F.col("_c").isNotNull())
+    hits = None
+    for n in lengths:
+        grams = cleaned.select(
+            "_rid",
+            F.explode(
+                F.expr(f"transform(sequence(1, length(_c) - {n} + 1), p -> substring(_c, p, {n}))")
+            ).alias("term"),
+        ).where(F.length("_c") >= n)
+        found = grams.join(terms.where(F.col("len") == n).select("term"), "term", "left_semi").select("_rid")
+        hits = found if hits is None else hits.unionByName(found)
+    flagged = rows.withColumn("political", F.lit(0))
+    if hits is not None:
+        flagged = rows.join(hits.distinct().withColumn("political", F.lit(1)), "_rid", "left").withColumn(
+            "political", F.coalesce(F.col("political"), F.lit(0))
+        )
+    return flagged.drop("_rid")

@@ -32,6 +32,15 @@ def _triggers(spark: SparkSession, data_dir: str) -> list[str]:
     return LX.load_triggers(tables.term_list(spark, data_dir, "political"))
 
 
+def flag_political(spark: SparkSession, data_dir: str, posts: DataFrame) -> DataFrame:
+    """Adds ``political``: inline trigger alternation, or the substring join beyond the inline bound."""
+    triggers = tables.term_list(spark, data_dir, "political")
+    try:
+        return P.political_flags(posts, LX.load_triggers(triggers))
+    except LX.LexiconTooLarge:
+        return P.political_flags_by_join(posts, triggers)
+
+
 def _stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     rows = LX.collect_bounded(tables.term_list(spark, data_dir, "stop"), what="stop list")
     return sorted({r.term for r in rows if r.term is not None})
@@ -119,7 +128,7 @@ SELECT id, {_POLITICAL_SQL.format(c='t.full_text')} AS political FROM tweets t
 def political_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Political flag of each post."""
     ensure_utc(spark)
-    return P.political_flags(tables.spread(tables.tweets(spark, data_dir)), _triggers(spark, data_dir)).select(
+    return flag_political(spark, data_dir, tables.spread(tables.tweets(spark, data_dir))).select(
         "id", "political"
     )
 
@@ -138,8 +147,7 @@ GROUP BY g.political, g.sentiment
 
 def political_sentiment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts by political flag and valence class, all six pairs."""
-    scored = _valence_scored(spark, data_dir)
-    flagged = P.political_flags(scored, _triggers(spark, data_dir))
+    flagged = flag_political(spark, data_dir, _valence_scored(spark, data_dir))
     return S.political_sentiment_crosstab(flagged)
 
 
@@ -352,5 +360,5 @@ FROM d WHERE day IS NOT NULL GROUP BY day
 def political_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts, political posts and their percentage per UTC post day."""
     ensure_utc(spark)
-    flagged = P.political_flags(tables.spread(tables.tweets(spark, data_dir)), _triggers(spark, data_dir))
+    flagged = flag_political(spark, data_dir, tables.spread(tables.tweets(spark, data_dir)))
     return P.political_share_by_day(flagged)

@@ -244,3 +244,14 @@ def test_oversized_lexicon_is_refused_inline(spark, sf001):
 
     with pytest.raises(LX.LexiconTooLarge):
         LX.collect_bounded(tables.valence_lexicon(spark, sf001), limit=10)
+
+
+def test_trigger_join_equals_inline_flags(spark, sf001):
+    from postlens.functions import lexicon as LX
+    from postlens.operators import political as P
+
+    tw = tables.tweets(spark, sf001)
+    trig = tables.term_list(spark, sf001, "political")
+    a = P.political_flags(tw, LX.load_triggers(trig)).select("id", "full_text", "political")
+    b = P.political_flags_by_join(tw, trig).select("id", "full_text", "political")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
