@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.session import checkpointed
+
 from postlens.functions import lexicon as LX
 from postlens.functions import time as TM
 from postlens.operators.filters import complete_posts
@@ -94,7 +96,7 @@ def political_flags_by_join(tweets: DataFrame, triggers: DataFrame) -> DataFrame
     """
     from postlens.functions.text import strip_punctuation
 
-    rows = tweets.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    rows = checkpointed(tweets.withColumn("_rid", F.monotonically_increasing_id()))
     terms = triggers.where(F.col("term").isNotNull()).select("term", F.length("term").alias("len"))
     lengths = [r.len for r in terms.select("len").distinct().collect()]
     cleaned = rows.select("_rid", strip_punctuation("full_text").alias("_c")).where(F.col("_c").isNotNull())

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.session import checkpointed
+
 from postlens.functions import text as T
 from postlens.functions import time as TM
 
@@ -79,13 +81,16 @@ def _global_row_number(ordered: DataFrame, name: str) -> DataFrame:
 
     Rows get their position inside their sort partition (the low 33 bits of
     ``monotonically_increasing_id``); partition sizes are summed into offsets
-    (one small row per partition, broadcast) and added back.
+    (one small row per partition, broadcast) and added back. The positioned rows
+    are checkpointed to the shared folder first, so the sizes and the rows come
+    from one materialised sort rather than two runs that could partition apart.
     """
     with_pos = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_seq"),
     )
+    with_pos = checkpointed(with_pos)
     local = with_pos.withColumn(
         "_local", F.col("_seq") - F.shiftleft(F.col("_part").cast("long"), 33) + F.lit(1)
     )

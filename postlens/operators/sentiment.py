@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.session import checkpointed
+
 from postlens.functions import lexicon as LX
 from postlens.functions import text as T
 
@@ -195,7 +197,7 @@ def terms_by_sentiment(labelled: DataFrame, stop_words: list[str], k: int = 200)
 
 def _with_row_ids(df: DataFrame) -> DataFrame:
     """Rows with a ``_rid`` key, checkpointed to the shared folder so the ids are fixed once."""
-    return df.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return checkpointed(df.withColumn("_rid", F.monotonically_increasing_id()))
 
 
 def valence_scores_by_join(tweets: DataFrame, lexicon: DataFrame, text_col: str = "full_text") -> DataFrame:

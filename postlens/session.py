@@ -21,8 +21,10 @@ def shared_dir(spark: SparkSession) -> str:
     local-mode session without the setting gets a fresh local folder of its own.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    if base and not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
     if not base:
-        sc = spark.sparkContext
         base = sc.getCheckpointDir()
         if not base:
             if not sc.master.startswith("local"):
@@ -38,3 +40,9 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the shared folder for one job's output."""
     return f"{shared_dir(spark)}/postlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df`` materialised by a reliable checkpoint under the shared folder (cuts its lineage)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -255,3 +255,15 @@ def test_trigger_join_equals_inline_flags(spark, sf001):
     a = P.political_flags(tw, LX.load_triggers(trig)).select("id", "full_text", "political")
     b = P.political_flags_by_join(tw, trig).select("id", "full_text", "political")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_rank_is_gap_free_under_many_partitions(spark, sf001):
+    prev = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rows = [tuple(r) for r in report_jobs.ranked_user_counts(spark, sf001).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", prev)
+    rows.sort(key=lambda r: r[2])
+    assert [r[2] for r in rows] == list(range(1, len(rows) + 1))
+    assert rows == sorted(rows, key=lambda r: (-r[1], r[0]))
