@@ -51,13 +51,15 @@ def is_json_object(line: Column, parsed: Column) -> Column:
     """True when ``line`` is one JSON object.
 
     ``parsed`` is ``from_json`` of the line with a corrupt-record field. A clean
-    parse of a line starting with '{' is an object; a line flagged corrupt is
+    parse of a line that starts with '{' and ends with '}' is an object; a line flagged corrupt is
     re-checked with ``json_object_keys`` (null for invalid JSON or non-objects),
     since a type mismatch in one field also flags the record.
     """
-    starts = F.ltrim(line).startswith("{")
+    # The parser stops after the first value, so the line must also end with
+    # the object's closing brace (white space around it allowed).
+    whole = line.rlike("^\\s*\\{") & line.rlike("\\}\\s*$")
     return F.coalesce(
-        starts
+        whole
         & (parsed[CORRUPT].isNull() | F.json_object_keys(line).isNotNull()),
         F.lit(False),
     )

@@ -194,8 +194,8 @@ def test_confusion_matrix_has_zero_cells(spark):
 def test_json_lines_parse_rules(spark):
     lines = ['{"id": 1, "full_text": "a", "user": {"id_str": " 5 "}}', "not json", "[1]", "",
              "   ", "null", "42", '"text only"', "{}", '{"id": 3, "full_text": "cut',
-             '{"id": "7", "full_text": "typed"}']
+             '{"id": "7", "full_text": "typed"}', '{"id": 8} trailing', ' {"id": 9} ']
     df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
     out = {r.line_id: r for r in parse_tweet_lines(df).collect()}
-    assert sorted(out) == [0, 8, 10]
+    assert sorted(out) == [0, 8, 10, 12]
     assert out[0].user_id_str == " 5 " and out[10].id is None and out[10].full_text == "typed"
