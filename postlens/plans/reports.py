@@ -178,7 +178,7 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ latest posts
 
-_POST_TIME_SQL = (
+POST_TIME_EXPR = (
     "CASE WHEN regexp_full_match({c}, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
     "(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} "
     "\\+0000 [0-9]{{4}}') THEN try_strptime(substr({c}, 5), '%b %d %H:%M:%S +0000 %Y') END"
@@ -186,7 +186,7 @@ _POST_TIME_SQL = (
 
 LATEST_POST_PER_USER_SQL = f"""
 WITH r AS (
-  SELECT id, "user".id_str AS user_id_str, created_at, {_POST_TIME_SQL.format(c='created_at')} AS t,
+  SELECT id, "user".id_str AS user_id_str, created_at, {POST_TIME_EXPR.format(c='created_at')} AS t,
          "user".screen_name AS screen_name, "user".friends_count AS friends_count
   FROM tweets)
 SELECT id, user_id_str, created_at FROM r
@@ -204,7 +204,7 @@ def latest_post_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 USERS_BY_FRIENDS_SQL = f"""
 WITH r AS (
-  SELECT "user".id_str AS user_id_str, {_POST_TIME_SQL.format(c='created_at')} AS t,
+  SELECT "user".id_str AS user_id_str, {POST_TIME_EXPR.format(c='created_at')} AS t,
          "user".screen_name AS screen_name, "user".friends_count AS friends_count
   FROM tweets),
 l AS (SELECT * FROM r WHERE user_id_str IS NOT NULL AND t IS NOT NULL
@@ -350,8 +350,8 @@ def device_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARSE_POST_TIMES_SQL = f"""
-SELECT id, {_POST_TIME_SQL.format(c='created_at')} AS post_time,
-       {_POST_TIME_SQL.format(c='"user".created_at')} AS account_time
+SELECT id, {POST_TIME_EXPR.format(c='created_at')} AS post_time,
+       {POST_TIME_EXPR.format(c='"user".created_at')} AS account_time
 FROM tweets
 """
 
@@ -368,8 +368,8 @@ def parse_post_times(spark: SparkSession, data_dir: str) -> DataFrame:
 ACCOUNT_ACTIVITY_SQL = f"""
 WITH d AS (
   SELECT id, "user".statuses_count AS statuses_count,
-    CAST(CAST({_POST_TIME_SQL.format(c='created_at')} AS DATE)
-       - CAST({_POST_TIME_SQL.format(c='"user".created_at')} AS DATE) AS INTEGER) AS days
+    CAST(CAST({POST_TIME_EXPR.format(c='created_at')} AS DATE)
+       - CAST({POST_TIME_EXPR.format(c='"user".created_at')} AS DATE) AS INTEGER) AS days
   FROM tweets)
 SELECT id, days AS days_since_started,
        CAST(statuses_count AS DOUBLE) / nullif(days, 0) AS tweets_per_day
@@ -431,7 +431,7 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_TOP_HASHTAGS_SQL = f"""
 WITH t AS (
-  SELECT CAST({_POST_TIME_SQL.format(c='created_at')} AS DATE) AS day,
+  SELECT CAST({POST_TIME_EXPR.format(c='created_at')} AS DATE) AS day,
          unnest(list_transform(entities.hashtags, lambda h: h.text)) AS hashtag FROM tweets),
 c AS (SELECT day, hashtag, count(*) AS count FROM t
       WHERE day IS NOT NULL AND hashtag IS NOT NULL GROUP BY 1, 2),

@@ -11,7 +11,7 @@ from postlens.functions import lexicon as LX
 from postlens.functions import sql as SQLF
 from postlens.functions import text as T
 from postlens.operators import political as P
-from postlens.plans.reports import _POST_TIME_SQL
+from postlens.plans.reports import POST_TIME_EXPR
 from postlens.operators import sentiment as S
 from postlens.session import ensure_utc, work_path
 from postlens.sources import tables
@@ -41,7 +41,7 @@ def flag_political(spark: SparkSession, data_dir: str, posts: DataFrame) -> Data
         return P.political_flags_by_join(posts, triggers)
 
 
-def _stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+def load_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     rows = LX.collect_bounded(tables.term_list(spark, data_dir, "stop"), what="stop list")
     return sorted({r.term for r in rows if r.term is not None})
 
@@ -116,12 +116,12 @@ def hashtag_valence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.hashtag_valence_summary(_valence_scored(spark, data_dir))
 
 
-_POLITICAL_SQL = """CAST(coalesce((SELECT bool_or(contains(
+POLITICAL_EXPR = """CAST(coalesce((SELECT bool_or(contains(
     translate(lower({c}), '0123456789,.|():''?-!;#"$', ''), p.term))
   FROM term_lists p WHERE p.list_name = 'political'), false) AS INTEGER)"""
 
 POLITICAL_FLAGS_SQL = f"""
-SELECT id, {_POLITICAL_SQL.format(c='t.full_text')} AS political FROM tweets t
+SELECT id, {POLITICAL_EXPR.format(c='t.full_text')} AS political FROM tweets t
 """
 
 
@@ -134,7 +134,7 @@ def political_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 POLITICAL_SENTIMENT_CROSSTAB_SQL = f"""
-WITH r AS (SELECT {_POLITICAL_SQL.format(c='v.full_text')} AS political,
+WITH r AS (SELECT {POLITICAL_EXPR.format(c='v.full_text')} AS political,
                   CASE WHEN score > 0 THEN 'Positive' WHEN score < 0 THEN 'Negative' ELSE 'Neutral' END AS sentiment
            FROM ({_VALENCE_ROWS_SQL}) v),
 g AS (SELECT * FROM (VALUES (0), (1)) p(political),
@@ -236,7 +236,7 @@ FROM c LEFT JOIN m USING (post_id)
 
 POLARITY_SCORES_SQL = f"SELECT post_id, sentiment_value FROM ({_POLARITY_ROWS_SQL})"
 
-_LABELLED_SQL = f"""
+LABELLED_CORPUS_QUERY = f"""
 SELECT post_id, cleaned AS tweet_txt, sentiment_value,
        CAST(CASE WHEN sentiment_value <= 0 THEN 1 ELSE 0 END AS INTEGER) AS sentiment_score,
        CASE WHEN sentiment_value <= 0 THEN 'negative' ELSE 'positive' END AS sentiment_description
@@ -249,7 +249,7 @@ def polarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _polarity_scored(spark, data_dir).select("post_id", "sentiment_value")
 
 
-POLARITY_LABELS_SQL = f"SELECT post_id, sentiment_score, sentiment_description FROM ({_LABELLED_SQL})"
+POLARITY_LABELS_SQL = f"SELECT post_id, sentiment_score, sentiment_description FROM ({LABELLED_CORPUS_QUERY})"
 
 
 def polarity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +260,7 @@ def polarity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 POLARITY_COUNTS_SQL = f"""
-SELECT sentiment_score, sentiment_description, count(*) AS count FROM ({_LABELLED_SQL}) GROUP BY 1, 2
+SELECT sentiment_score, sentiment_description, count(*) AS count FROM ({LABELLED_CORPUS_QUERY}) GROUP BY 1, 2
 """
 
 
@@ -269,7 +269,7 @@ def polarity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.polarity_counts(labelled_corpus(spark, data_dir))
 
 
-SENTIMENT_CORPUS_LABELLING_SQL = _LABELLED_SQL
+SENTIMENT_CORPUS_LABELLING_SQL = LABELLED_CORPUS_QUERY
 
 
 def sentiment_corpus_labelling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +282,7 @@ def sentiment_corpus_labelling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TERMS_BY_SENTIMENT_SQL = f"""
-WITH l AS ({_LABELLED_SQL}),
+WITH l AS ({LABELLED_CORPUS_QUERY}),
 w AS (SELECT sentiment_description AS label, unnest(string_split(tweet_txt, ' ')) AS word FROM l),
 c AS (SELECT label, word, count(*) AS count FROM w
       WHERE word <> '' AND word NOT IN (SELECT term FROM term_lists WHERE list_name = 'stop')
@@ -294,7 +294,7 @@ SELECT label, word, count, rank FROM r WHERE rank <= 200
 
 def terms_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 200 non-stop words of each sentiment class."""
-    return S.terms_by_sentiment(labelled_corpus(spark, data_dir), _stop_words(spark, data_dir))
+    return S.terms_by_sentiment(labelled_corpus(spark, data_dir), load_stop_words(spark, data_dir))
 
 
 # ------------------------------------------------------------------ relay lines
@@ -349,8 +349,8 @@ def sql_polarity_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POLITICAL_SHARE_BY_DAY_SQL = f"""
 WITH d AS (
-  SELECT CAST({_POST_TIME_SQL.format(c='t.created_at')} AS DATE) AS day,
-         {_POLITICAL_SQL.format(c='t.full_text')} AS political FROM tweets t)
+  SELECT CAST({POST_TIME_EXPR.format(c='t.created_at')} AS DATE) AS day,
+         {POLITICAL_EXPR.format(c='t.full_text')} AS political FROM tweets t)
 SELECT day, count(*) AS posts, CAST(sum(political) AS BIGINT) AS political_posts,
        100.0 * sum(political) / count(*) AS pct
 FROM d WHERE day IS NOT NULL GROUP BY day

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.ml import sentiment as MS
-from postlens.plans.sentiment import _LABELLED_SQL, _stop_words, labelled_corpus
+from postlens.plans.sentiment import LABELLED_CORPUS_QUERY, load_stop_words, labelled_corpus
 from postlens.session import ensure_utc, work_path
 from postlens.sources import tables
 from postlens.sources.writers import write_table
@@ -25,7 +25,7 @@ def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 _SPLIT_ROWS_SQL = f"""
 SELECT *, CASE WHEN ('0x' || substr(md5('42:' || CAST(post_id AS VARCHAR)), 1, 8))::BIGINT % 10000 < 3000
                THEN 'test' ELSE 'train' END AS split
-FROM ({_LABELLED_SQL})
+FROM ({LABELLED_CORPUS_QUERY})
 """
 
 _ROW_TERMS_SQL = f"""
@@ -53,18 +53,18 @@ FROM raw
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted vocabulary with each term's training document frequency."""
     rows = MS.with_split(labelled_corpus(spark, data_dir))
-    return MS.vocabulary(rows, _stop_words(spark, data_dir))
+    return MS.vocabulary(rows, load_stop_words(spark, data_dir))
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights per post and vocabulary term, document frequencies from train rows."""
     rows = _split_rows(spark, data_dir)
-    return MS.tfidf_long(rows, _stop_words(spark, data_dir))
+    return MS.tfidf_long(rows, load_stop_words(spark, data_dir))
 
 
 def _holdout(spark: SparkSession, data_dir: str, name: str, **kw) -> DataFrame:
     rows = MS.training_frame(_split_rows(spark, data_dir))
-    model = MS.fit_model(rows.where("split = 'train'"), _stop_words(spark, data_dir), name, **kw)
+    model = MS.fit_model(rows.where("split = 'train'"), load_stop_words(spark, data_dir), name, **kw)
     pred = MS.predict(model, rows.where("split = 'test'"))
     return pred.select(
         "post_id",
@@ -98,7 +98,7 @@ def sentiment_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_save(spark: SparkSession, data_dir: str, path: str | None = None):
     """Fit the logistic sentiment model on the train rows and save it; returns (path, rows)."""
     rows = MS.training_frame(_split_rows(spark, data_dir))
-    model = MS.fit_model(rows.where("split = 'train'"), _stop_words(spark, data_dir), "logistic")
+    model = MS.fit_model(rows.where("split = 'train'"), load_stop_words(spark, data_dir), "logistic")
     path = path or work_path(spark, "sentiment_model")
     model.write().overwrite().save(path)
     return path, rows
@@ -113,7 +113,7 @@ def sentiment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_load_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the fitted model and of the same model loaded back from disk."""
     rows = MS.training_frame(_split_rows(spark, data_dir))
-    model = MS.fit_model(rows.where("split = 'train'"), _stop_words(spark, data_dir), "logistic")
+    model = MS.fit_model(rows.where("split = 'train'"), load_stop_words(spark, data_dir), "logistic")
     path = work_path(spark, "sentiment_model")
     model.write().save(path)
     reloaded = PipelineModel.load(path)
@@ -152,7 +152,7 @@ def sql_predict_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _forest_importances(spark: SparkSession, data_dir: str, max_depth: int = 12) -> DataFrame:
     rows = MS.training_frame(_split_rows(spark, data_dir))
-    model = MS.fit_model(rows.where("split = 'train'"), _stop_words(spark, data_dir), "forest",
+    model = MS.fit_model(rows.where("split = 'train'"), load_stop_words(spark, data_dir), "forest",
                          forest_depth=max_depth)
     pairs = MS.term_importances(model)
     return spark.createDataFrame(pairs, "word string, importance double")
@@ -171,7 +171,7 @@ def unused_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BASELINE_ACCURACY_SQL = f"""
 SELECT 'positive' AS constant, avg(CASE WHEN sentiment_description = 'positive' THEN 1.0 ELSE 0.0 END)::DOUBLE AS accuracy
-FROM ({_LABELLED_SQL})
+FROM ({LABELLED_CORPUS_QUERY})
 """
 
 
