@@ -238,3 +238,34 @@ def daily_top_hashtags(tweets: DataFrame, k: int = 10) -> DataFrame:
     )
     w = Window.partitionBy("day").orderBy(F.desc("count"), F.asc("hashtag"))
     return tags.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def device_by_language(tweets: DataFrame) -> DataFrame:
+    """Posts per (language, client family) for posts with both; compares device mix across languages."""
+    return (
+        tweets.select(F.col("lang"), T.device_family("source").alias("device"))
+        .where(F.col("lang").isNotNull() & F.col("device").isNotNull())
+        .groupBy("lang", "device")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+
+
+def author_hour_profile(tweets: DataFrame) -> DataFrame:
+    """Per author: posts with a parsable time, and the number of distinct UTC hours of day they fall in.
+
+    Two aggregations, both with map-side partial aggregation: (author, hour)
+    first, so even the busiest author reaches the second shuffle as at most 24 rows
+    per task.
+    """
+    secs = F.unix_seconds(TM.parse_post_time("created_at"))
+    hour = F.floor(F.pmod(secs, F.lit(86400)) / F.lit(3600)).cast("int")
+    per_hour = (
+        tweets.select(F.col("user.id_str").alias("user_id_str"), hour.alias("hour"))
+        .where(F.col("user_id_str").isNotNull() & F.col("hour").isNotNull())
+        .groupBy("user_id_str", "hour")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_hour.groupBy("user_id_str").agg(
+        F.sum("n").cast("bigint").alias("posts"),
+        F.count(F.lit(1)).alias("active_hours"),
+    )

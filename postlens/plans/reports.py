@@ -443,3 +443,29 @@ SELECT day, hashtag, count, rank FROM r WHERE rank <= 10
 def daily_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used hashtags of each UTC post day."""
     return R.daily_top_hashtags(_tweets(spark, data_dir))
+
+
+DEVICE_BY_LANGUAGE_SQL = """
+SELECT lang, device, count(*) AS count FROM (
+  SELECT lang, nullif(regexp_extract(source,
+    'Android|Twitter Web App|iPhone|Facebook|HubSpot|iPad|EcoInternet3|Echofon', 0), '') AS device
+  FROM tweets)
+WHERE lang IS NOT NULL AND device IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def device_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per language and client family."""
+    return R.device_by_language(_tweets(spark, data_dir))
+
+
+AUTHOR_HOUR_PROFILE_SQL = f"""
+WITH h AS (SELECT "user".id_str AS user_id_str, hour({POST_TIME_EXPR.format(c='created_at')}) AS hour FROM tweets)
+SELECT user_id_str, count(*) AS posts, count(DISTINCT hour) AS active_hours FROM h
+WHERE user_id_str IS NOT NULL AND hour IS NOT NULL GROUP BY 1
+"""
+
+
+def author_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: posts and distinct UTC hours of day posted in."""
+    return R.author_hour_profile(_tweets(spark, data_dir))
