@@ -86,10 +86,14 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return RL.wire_stream(spark, tables.stream_path(data_dir, "wire_lines"))
 
 
-def _run_versioned(spark, data_dir, name, shape, after=None):
+# Snapshot the newest counts every this many micro-batches (about 17 minutes at 10 s).
+COMPACT_EVERY = 100
+
+
+def _run_versioned(spark, data_dir, name, shape, keys, values, after=None):
     base = work_path(spark, name)
     q = RL.start_versioned(shape(_lines(spark, data_dir)), f"{base}/sink", f"{base}/checkpoint",
-                           after=after)
+                           after=after, keys=keys, values=values, compact_every=COMPACT_EVERY)
     q.awaitTermination()
     return f"{base}/sink"
 
@@ -105,40 +109,44 @@ def stream_wire_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per 20-second window."""
-    sink = _run_versioned(spark, data_dir, "window_counts", RL.window_counts)
+    sink = _run_versioned(spark, data_dir, "window_counts", RL.window_counts, ["window_start"], ["lines"])
     return RL.latest_versions(spark, sink, ["window_start"], ["lines"])
 
 
 def stream_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten hashtag tokens per window."""
-    sink = _run_versioned(spark, data_dir, "hashtag_windows", RL.hashtag_counts)
+    sink = _run_versioned(spark, data_dir, "hashtag_windows", RL.hashtag_counts,
+                          ["window_start", "tag"], ["count"])
     counts = RL.latest_versions(spark, sink, ["window_start", "tag"], ["count"])
     return RL.top_per_window(counts, "tag", "count", 10)
 
 
 def stream_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most frequent link tokens per window."""
-    sink = _run_versioned(spark, data_dir, "url_windows", RL.url_counts)
+    sink = _run_versioned(spark, data_dir, "url_windows", RL.url_counts, ["window_start", "url"], ["ct"])
     counts = RL.latest_versions(spark, sink, ["window_start", "url"], ["ct"])
     return RL.top_per_window(counts, "url", "ct", 10)
 
 
 def stream_keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lines with negative and positive keywords per window."""
-    sink = _run_versioned(spark, data_dir, "keyword_windows", RL.keyword_lines)
+    sink = _run_versioned(spark, data_dir, "keyword_windows", RL.keyword_lines,
+                          ["window_start", "line", "neg", "pos"], ["n"])
     lines = RL.latest_versions(spark, sink, ["window_start", "line", "neg", "pos"], ["n"])
     return RL.keyword_sentiment_from(lines)
 
 
 def stream_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per client family per window."""
-    sink = _run_versioned(spark, data_dir, "device_windows", RL.device_counts)
+    sink = _run_versioned(spark, data_dir, "device_windows", RL.device_counts,
+                          ["window_start", "source"], ["count"])
     return RL.latest_versions(spark, sink, ["window_start", "source"], ["count"])
 
 
 def stream_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per stated location per window."""
-    sink = _run_versioned(spark, data_dir, "location_windows", RL.location_counts)
+    sink = _run_versioned(spark, data_dir, "location_windows", RL.location_counts,
+                          ["window_start", "location"], ["count"])
     return RL.latest_versions(spark, sink, ["window_start", "location"], ["count"])
 
 
@@ -149,7 +157,8 @@ def _publish_latest(session: SparkSession, sink: str) -> None:
 
 def stream_latest_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest window's hashtag ranking, read through its fixed SQL name."""
-    _run_versioned(spark, data_dir, "latest_window", RL.hashtag_counts, after=_publish_latest)
+    _run_versioned(spark, data_dir, "latest_window", RL.hashtag_counts, ["window_start", "tag"], ["count"],
+                   after=_publish_latest)
     return spark.table(f"global_temp.{LATEST_WINDOW_VIEW}")
 
 

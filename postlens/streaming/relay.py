@@ -15,6 +15,7 @@ on a partial micro-batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,19 +60,43 @@ def _finish(q: StreamingQuery, live: bool) -> StreamingQuery:
 
 # ------------------------------------------------------------------ versioned sink
 
-def versioned_writer(sink: str, after=None):
-    """foreachBatch function writing each micro-batch's rows under ``sink/batch_id=<n>``."""
+def versioned_writer(sink: str, after=None, keys=None, values=None, compact_every: int = 0):
+    """foreachBatch function writing each micro-batch's rows under ``sink/batch_id=<n>``.
+
+    With ``compact_every > 0`` (and the sink's ``keys`` and ``values``), every
+    that many batches the newest value of each key is written as a snapshot
+    ``sink/_snapshot/at=<n>`` and recorded in ``sink/_snapshots``; readers then
+    read that snapshot plus the batches after it, so a long-running stream is
+    not re-read from its first batch.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             f"{sink}/batch_id={batch_id}"
         )
+        session = batch.sparkSession
+        if compact_every and keys and (batch_id + 1) % compact_every == 0:
+            latest = latest_versions(session, sink, keys, values)
+            latest.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+                f"{sink}/_snapshot/at={batch_id}"
+            )
+            session.createDataFrame([(batch_id,)], "at bigint").write.mode("append").json(
+                f"{sink}/_snapshots"
+            )
         if after is not None:
-            after(batch.sparkSession, sink)
+            after(session, sink)
 
     return write
 
 
+def _newest_snapshot(spark: SparkSession, sink: str):
+    try:
+        row = spark.read.schema("at bigint").json(f"{sink}/_snapshots").agg(F.max("at")).first()
+    except AnalysisException:
+        return None
+    return None if row is None else row[0]
+
+
 def _start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
     """Start a stateful query with its own number of state partitions.
 
@@ -92,9 +117,11 @@ def _start_with_state_partitions(writer, spark: SparkSession, state_partitions:
 
 
 def start_versioned(agg: DataFrame, sink: str, checkpoint: str, live: bool = False, after=None,
-                    state_partitions: int | None = None) -> StreamingQuery:
-    """Run an update-mode aggregation into a versioned sink."""
-    w = agg.writeStream.outputMode("update").foreachBatch(versioned_writer(sink, after)).option(
+                    state_partitions: int | None = None, keys=None, values=None,
+                    compact_every: int = 0) -> StreamingQuery:
+    """Run an update-mode aggregation into a versioned sink (optionally compacted)."""
+    writer = versioned_writer(sink, after, keys, values, compact_every)
+    w = agg.writeStream.outputMode("update").foreachBatch(writer).option(
         "checkpointLocation", checkpoint
     )
     q = _start_with_state_partitions(_trigger(w, live), agg.sparkSession, state_partitions)
@@ -102,8 +129,18 @@ def start_versioned(agg: DataFrame, sink: str, checkpoint: str, live: bool = Fal
 
 
 def latest_versions(spark: SparkSession, sink: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest value columns of each key in a versioned sink."""
-    rows = spark.read.parquet(sink)
+    """The newest value columns of each key in a versioned sink.
+
+    Reads the newest snapshot, if any, and only the batch folders after it
+    (a partition filter on ``batch_id``).
+    """
+    cols = [*keys, *values, "batch_id"]
+    rows = spark.read.parquet(sink).select(*cols)
+    at = _newest_snapshot(spark, sink)
+    if at is not None:
+        rows = spark.read.parquet(f"{sink}/_snapshot/at={at}").select(*cols).unionByName(
+            rows.where(F.col("batch_id") > at)
+        )
     newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id"))
     return rows.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 

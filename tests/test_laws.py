@@ -267,3 +267,23 @@ def test_rank_is_gap_free_under_many_partitions(spark, sf001):
     rows.sort(key=lambda r: r[2])
     assert [r[2] for r in rows] == list(range(1, len(rows) + 1))
     assert rows == sorted(rows, key=lambda r: (-r[1], r[0]))
+
+
+def test_compacted_sink_equals_uncompacted(spark, sf001, scratch_dir):
+    lines, parts = _split_wire_files(spark, sf001, os.path.join(scratch_dir, "staged"), parts=4)
+    src = os.path.join(scratch_dir, "incoming")
+    os.makedirs(src)
+    sink, ck = os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "ck")
+    for i, p in enumerate(parts):
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(p, f), os.path.join(src, f"{i}-{f}"))
+        RL.start_versioned(RL.hashtag_counts(RL.wire_stream(spark, src)), sink, ck,
+                           keys=["window_start", "tag"], values=["count"], compact_every=2)
+    assert os.path.isdir(os.path.join(sink, "_snapshot"))
+    got = RL.latest_versions(spark, sink, ["window_start", "tag"], ["count"])
+    # The same counts computed over the whole table as a batch.
+    tokens = lines.select(F.window("arrival_ts", "20 seconds").start.alias("window_start"),
+                          F.explode(F.split("value", " ")).alias("t")).where(F.col("t").startswith("#"))
+    expect = tokens.groupBy("window_start", F.lower("t").alias("tag")).agg(F.count(F.lit(1)).alias("count"))
+    assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
