@@ -287,3 +287,34 @@ def test_compacted_sink_equals_uncompacted(spark, sf001, scratch_dir):
                           F.explode(F.split("value", " ")).alias("t")).where(F.col("t").startswith("#"))
     expect = tokens.groupBy("window_start", F.lower("t").alias("tag")).agg(F.count(F.lit(1)).alias("count"))
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
+
+
+def test_cursor_slices_partition_the_table(spark, sf001):
+    from postlens.operators import filters as FL
+
+    tw = tables.tweets(spark, sf001)
+    ids = sorted(r.id for r in tw.select("id").distinct().collect())
+    mid = ids[len(ids) // 3]
+    first = FL.posts_since_id(tw, 0, mid)
+    rest = FL.posts_since_id(tw, mid)
+    assert first.select("next_cursor").distinct().collect()[0][0] == mid
+    both = first.select("id", "retweet_count").unionByName(rest.select("id", "retweet_count"))
+    whole = tw.where("id > 0").select("id", "retweet_count")
+    assert both.exceptAll(whole).count() == 0 and whole.exceptAll(both).count() == 0
+    assert FL.posts_since_id(tw, ids[-1]).count() == 0
+
+
+def test_letter_case_of_search_terms_does_not_matter(spark, sf001):
+    from postlens.operators import filters as FL
+
+    tw = tables.tweets(spark, sf001)
+    a = FL.search_hashtag_lang(tw, "coronavirus").select("id", "full_text")
+    b = FL.search_hashtag_lang(tw, "CoronaVirus").select("id", "full_text")
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    c = FL.track_keywords(tw, ("COVID19", "Pandemic")).select("id")
+    d = FL.track_keywords(tw, ("covid19", "pandemic")).select("id")
+    assert c.count() > 0 and c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0
+    lines = tables.archive_lines(spark, sf001)
+    e = A.qualifying_posts(lines, "CORONAVIRUS").select("id")
+    f = A.qualifying_posts(lines, "coronavirus").select("id")
+    assert e.exceptAll(f).count() == 0 and f.exceptAll(e).count() == 0
