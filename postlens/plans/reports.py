@@ -9,7 +9,6 @@ suite runs it on DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postlens.functions import text as T
 from postlens.functions import time as TM

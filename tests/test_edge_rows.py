@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from postlens.functions import lexicon as LX
 from postlens.functions import text as T
