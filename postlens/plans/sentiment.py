@@ -5,7 +5,6 @@ lines, keyword sentiment, word lists per class, and the SQL-callable functions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postlens.functions import lexicon as LX
 from postlens.functions import sql as SQLF
