@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.reports import word_occurrences
+from postlens.session import checkpointed
 
 SUMMARY_SCHEMA = "word string, count bigint"
 
@@ -59,7 +60,9 @@ def misra_gries(counters: int):
 def heavy_hitters(words: DataFrame, k: int = 100, counters: int = 2000) -> DataFrame:
     """The ``k`` most frequent values of ``words.word`` with counts over by at most N / (counters + 1)."""
     summaries = words.select("word").mapInPandas(misra_gries(counters), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
+    # The merged summary is small (at most ``counters`` rows per task); checkpointing
+    # it runs the one pass over the words exactly once for both uses below.
+    merged = checkpointed(summaries.groupBy("word").agg(F.sum("count").alias("count")))
     delta = merged.where(F.col("word").isNull()).select(F.coalesce(F.sum("count"), F.lit(0))).scalar()
     return (
         merged.where(F.col("word").isNotNull())
