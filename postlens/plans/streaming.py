@@ -113,6 +113,21 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return RL.latest_versions(spark, sink, ["window_start"], ["lines"])
 
 
+STREAM_SLIDING_COUNTS_SQL = """
+WITH b AS (SELECT floor(epoch(arrival_ts) / 20) * 20 AS s FROM wire_lines),
+w AS (SELECT s - 20 * k AS start FROM b, (VALUES (0), (1), (2)) o(k))
+SELECT to_timestamp(start) AS window_start, to_timestamp(start + 60) AS window_end, count(*) AS lines
+FROM w GROUP BY start
+"""
+
+
+def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per 60-second window sliding every 20 seconds."""
+    sink = _run_versioned(spark, data_dir, "sliding_counts", RL.sliding_counts,
+                          ["window_start", "window_end"], ["lines"])
+    return RL.latest_versions(spark, sink, ["window_start", "window_end"], ["lines"])
+
+
 def stream_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten hashtag tokens per window."""
     sink = _run_versioned(spark, data_dir, "hashtag_windows", RL.hashtag_counts,

@@ -154,6 +154,14 @@ def window_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def sliding_counts(lines: DataFrame, length: str = "60 seconds", slide: str = "20 seconds") -> DataFrame:
+    """Lines per sliding window (``length`` long, starting every ``slide``, epoch aligned)."""
+    w = lines.withWatermark("arrival_ts", LATENESS).withColumn("window", F.window("arrival_ts", length, slide))
+    return w.groupBy("window").agg(F.count(F.lit(1)).alias("lines")).select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "lines"
+    )
+
+
 def _space_tokens(lines: DataFrame, keep: Column, token_name: str) -> DataFrame:
     w = windowed(lines)
     toks = w.select("window", F.explode(T.space_tokens("value")).alias("_tok"))
