@@ -285,6 +285,7 @@ def start_preview(lines: DataFrame, sink: str, checkpoint: str, n: int = 10, liv
 
 
 def read_preview(spark: SparkSession, sink: str, n: int = 10) -> DataFrame:
+    """The first ``n`` lines of each window with their 1-based position, from a preview sink."""
     firsts = spark.read.parquet(sink)
     w = Window.partitionBy("window_start").orderBy(
         F.asc("arrival_ts"), F.asc_nulls_last("value"), F.asc("wire_seq")
@@ -319,6 +320,7 @@ def scored_lines(lines: DataFrame, model: PipelineModel, lex: LX.PolarityLexicon
 
 def start_scoring(lines: DataFrame, model: PipelineModel, lex: LX.PolarityLexicon, sink: str,
                   checkpoint: str, live: bool = True) -> StreamingQuery:
+    """Append scored lines to a parquet sink; the checkpoint keeps each line scored once."""
     w = scored_lines(lines, model, lex).writeStream.format("parquet").outputMode("append").option(
         "path", sink
     ).option("checkpointLocation", checkpoint)
