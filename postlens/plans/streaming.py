@@ -136,6 +136,21 @@ def stream_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return RL.top_per_window(counts, "tag", "count", 10)
 
 
+STREAM_NEW_HASHTAGS_SQL = f"""
+WITH c AS (SELECT window_start, lower(tok) AS tag, count(*) AS count FROM ({_TOKENS_SQL})
+           WHERE starts_with(tok, '#') GROUP BY 1, 2),
+p AS (SELECT *, lag(window_start) OVER (PARTITION BY tag ORDER BY window_start) AS prev FROM c)
+SELECT window_start, tag, count FROM p WHERE prev IS NULL OR prev < window_start - INTERVAL 1 HOUR
+"""
+
+
+def stream_new_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags of each window that no window of the hour before it used."""
+    sink = _run_versioned(spark, data_dir, "new_hashtags", RL.hashtag_counts,
+                          ["window_start", "tag"], ["count"])
+    return RL.new_tags(RL.latest_versions(spark, sink, ["window_start", "tag"], ["count"]))
+
+
 def stream_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most frequent link tokens per window."""
     sink = _run_versioned(spark, data_dir, "url_windows", RL.url_counts, ["window_start", "url"], ["ct"])

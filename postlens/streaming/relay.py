@@ -233,6 +233,19 @@ def top_per_window(counts: DataFrame, key: str, count: str, k: int = 10) -> Data
     return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 
 
+def new_tags(counts: DataFrame, quiet: str = "1 hour") -> DataFrame:
+    """Tags of each window not seen in any window that started within ``quiet`` before it.
+
+    One ``lag`` per tag over its windows in time order: the tag is new when its
+    previous window is missing or older than ``quiet``. Each tag's rows are
+    its windows (bounded by the stream's length), and no window pairs are formed.
+    """
+    w = Window.partitionBy("tag").orderBy("window_start")
+    prev = F.lag("window_start").over(w)
+    fresh = prev.isNull() | (prev < F.col("window_start") - F.expr(f"INTERVAL {quiet}"))
+    return counts.withColumn("_new", fresh).where("_new").drop("_new")
+
+
 def keyword_sentiment_from(lines: DataFrame) -> DataFrame:
     """Two rows per window: distinct lines with negative and positive keywords."""
     per_window = lines.groupBy("window_start").agg(
