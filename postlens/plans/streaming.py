@@ -151,6 +151,22 @@ def stream_new_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return RL.new_tags(RL.latest_versions(spark, sink, ["window_start", "tag"], ["count"]))
 
 
+STREAM_HASHTAG_VELOCITY_SQL = f"""
+WITH c AS (SELECT window_start, lower(tok) AS tag, count(*) AS count FROM ({_TOKENS_SQL})
+           WHERE starts_with(tok, '#') GROUP BY 1, 2),
+p AS (SELECT *, coalesce(sum(count) OVER (PARTITION BY tag ORDER BY epoch(window_start)
+                 RANGE BETWEEN 3600 PRECEDING AND 1 PRECEDING), 0) / 180.0 AS prior_mean FROM c)
+SELECT window_start, tag, count, prior_mean, count / nullif(prior_mean, 0) AS velocity FROM p
+"""
+
+
+def stream_hashtag_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window and hashtag: count against its mean per window over the hour before."""
+    sink = _run_versioned(spark, data_dir, "hashtag_velocity", RL.hashtag_counts,
+                          ["window_start", "tag"], ["count"])
+    return RL.tag_velocity(RL.latest_versions(spark, sink, ["window_start", "tag"], ["count"]))
+
+
 def stream_url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most frequent link tokens per window."""
     sink = _run_versioned(spark, data_dir, "url_windows", RL.url_counts, ["window_start", "url"], ["ct"])

@@ -246,6 +246,24 @@ def new_tags(counts: DataFrame, quiet: str = "1 hour") -> DataFrame:
     return counts.withColumn("_new", fresh).where("_new").drop("_new")
 
 
+def tag_velocity(counts: DataFrame, history_seconds: int = 3600, window_seconds: int = 20) -> DataFrame:
+    """Per window and tag: ``prior_mean``, the tag's mean count per window over the
+    ``history_seconds`` before the window (windows without the tag count as zero),
+    and ``velocity``, the window's count divided by that mean (null when the tag
+    was absent).
+
+    A range frame over each tag's windows in time order sums the earlier counts;
+    a tag's rows are its windows, so no window pairs are formed.
+    """
+    t = F.unix_seconds("window_start")
+    w = Window.partitionBy("tag").orderBy(t).rangeBetween(-history_seconds, -1)
+    prior = F.coalesce(F.sum("count").over(w), F.lit(0)).cast("double")
+    mean = prior / F.lit(history_seconds // window_seconds)
+    return counts.withColumn("prior_mean", mean).withColumn(
+        "velocity", F.try_divide(F.col("count").cast("double"), F.nullif(F.col("prior_mean"), F.lit(0.0)))
+    )
+
+
 def keyword_sentiment_from(lines: DataFrame) -> DataFrame:
     """Two rows per window: distinct lines with negative and positive keywords."""
     per_window = lines.groupBy("window_start").agg(
