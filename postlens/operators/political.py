@@ -37,7 +37,12 @@ def political_flags(tweets: DataFrame, triggers: list[str]) -> DataFrame:
 
 def political_features(tweets: DataFrame, triggers: list[str]) -> DataFrame:
     """Feature table of complete posts: id, political, tweets_per_day and four author counts."""
-    rows = account_activity(political_flags(complete_posts(tweets), triggers))
+    return features_of_flagged(political_flags(complete_posts(tweets), triggers))
+
+
+def features_of_flagged(flagged: DataFrame) -> DataFrame:
+    """Feature table from complete posts that already carry ``political``."""
+    rows = account_activity(flagged)
     return rows.select(
         "id",
         "political",

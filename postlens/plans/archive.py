@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions import lexicon as LX
 from postlens.operators import archive as A
 from postlens.operators import filters as FL
 from postlens.operators import political as P
@@ -90,9 +89,11 @@ FEATURE_SCHEMA = T.StructType(
 
 def political_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Political label and author features of the complete posts (not written)."""
+    from postlens.plans.sentiment import flag_political
+
     ensure_utc(spark)
-    triggers = LX.load_triggers(tables.term_list(spark, data_dir, "political"))
-    return P.political_features(tables.spread(tables.tweets(spark, data_dir)), triggers)
+    complete = FL.complete_posts(tables.spread(tables.tweets(spark, data_dir)))
+    return P.features_of_flagged(flag_political(spark, data_dir, complete))
 
 
 def political_feature_file(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
