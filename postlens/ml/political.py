@@ -8,6 +8,8 @@ fits do not rescan and re-parse the archive.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -82,17 +84,21 @@ def fit_predict(name: str, train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
-def evaluate_all(train: DataFrame, test: DataFrame) -> DataFrame:
+def evaluate_all(train: DataFrame, test: DataFrame, parallel: int = 5) -> DataFrame:
     """One row per model: confusion counts, metrics and AUC of hard predictions.
 
     Train and test rows are persisted (memory, spilling to disk) for the five
-    fits; a lost block is recomputed from the written feature table.
+    fits; a lost block is recomputed from the written feature table. The fits
+    are submitted from ``parallel`` driver threads: each is a chain of small
+    jobs, and concurrent jobs let the scheduler fill idle cores between them.
     """
     train = fit_partitions(train, train.count()).persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
+    names = list(estimators())
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        preds = list(pool.map(lambda name: fit_predict(name, train, test), names))
     rows = None
-    for name in estimators():
-        pred = fit_predict(name, train, test)
+    for name, pred in zip(names, preds):
         # With 0/1 predictions the ROC curve has one inner point, so its area is
         # the mean of sensitivity and specificity (null when a class is absent).
         m = M.binary_metrics(pred).withColumn(
