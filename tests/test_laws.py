@@ -318,3 +318,27 @@ def test_letter_case_of_search_terms_does_not_matter(spark, sf001):
     e = A.qualifying_posts(lines, "CORONAVIRUS").select("id")
     f = A.qualifying_posts(lines, "coronavirus").select("id")
     assert e.exceptAll(f).count() == 0 and f.exceptAll(e).count() == 0
+
+
+def test_late_lines_and_empty_restart(spark, scratch_dir):
+    import datetime as dt
+
+    # Made-up relay lines: two on time, then a late one within the 20-minute bound
+    # together with a line that moves the watermark, then one far beyond the bound.
+    t0 = dt.datetime(2020, 4, 15, 14, 0, 5)
+    batches = [
+        [(1, t0, "a"), (2, t0 + dt.timedelta(seconds=20), "b")],
+        [(3, t0 + dt.timedelta(seconds=2), "late"), (4, t0 + dt.timedelta(minutes=30), "c")],
+        [(5, t0 + dt.timedelta(seconds=3), "too late")],
+    ]
+    src = os.path.join(scratch_dir, "incoming")
+    sink, ck = os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "ck")
+    for i, rows in enumerate(batches + [[]]):
+        if rows:
+            spark.createDataFrame(rows, RL.WIRE_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"b{i}"))
+        RL.start_versioned(RL.window_counts(RL.wire_stream(spark, os.path.join(src, "*"))), sink, ck)
+    got = {r.window_start: r.lines for r in RL.latest_versions(spark, sink, ["window_start"], ["lines"]).collect()}
+    assert got[dt.datetime(2020, 4, 15, 14, 0, 0)] == 2      # on time plus the late line
+    assert got[dt.datetime(2020, 4, 15, 14, 0, 20)] == 1
+    assert got[dt.datetime(2020, 4, 15, 14, 30, 0)] == 1
+    assert sum(got.values()) == 4                            # the line beyond the bound is dropped
