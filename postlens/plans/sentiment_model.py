@@ -95,15 +95,34 @@ def sentiment_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ saved model
 
+# Models saved in this application, by data folder: later jobs load the saved
+# model instead of fitting it again.
+_SAVED_MODELS: dict[tuple[str, str], str] = {}
+
+
 def train_and_save(spark: SparkSession, data_dir: str, path: str | None = None):
     """Fit the logistic sentiment model on the train rows and save it; returns (path, rows)."""
     rows = MS.training_frame(_split_rows(spark, data_dir))
     model = MS.fit_model(rows.where("split = 'train'"), load_stop_words(spark, data_dir), "logistic")
     path = path or work_path(spark, "sentiment_model")
     model.write().overwrite().save(path)
+    _SAVED_MODELS[(spark.sparkContext.applicationId, data_dir)] = path
     return path, rows
 
 
+def saved_model(spark: SparkSession, data_dir: str) -> tuple[str, PipelineModel]:
+    """The sentiment model saved for ``data_dir`` in this application, fitted and saved if there is none."""
+    path = _SAVED_MODELS.get((spark.sparkContext.applicationId, data_dir))
+    if path is not None:
+        try:
+            return path, PipelineModel.load(path)
+        except Exception:
+            # A saved model that can no longer be read is fitted and saved again.
+            pass
+    path, _ = train_and_save(spark, data_dir)
+    return path, PipelineModel.load(path)
+
+
 def sentiment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save, and report rows and accuracy per split."""
     path, rows = train_and_save(spark, data_dir)
@@ -128,8 +147,7 @@ def save_load_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels of unseen post texts from the saved model."""
     ensure_utc(spark)
-    path, _ = train_and_save(spark, data_dir)
-    model = PipelineModel.load(path)
+    _, model = saved_model(spark, data_dir)
     posts = tables.tweets(spark, data_dir).where(F.col("full_text").isNotNull()).select(
         "id", F.col("full_text").alias("text")
     )
@@ -142,7 +160,7 @@ def sql_predict_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's label of each normalised relay line, through a SQL function."""
     from postlens.functions.model_udf import register_predict_sentiment
 
-    path, _ = train_and_save(spark, data_dir)
+    path, _ = saved_model(spark, data_dir)
     name = register_predict_sentiment(spark, path)
     tables.wire_lines(spark, data_dir).createOrReplaceTempView("postlens_wire_lines")
     return spark.sql(

@@ -5,11 +5,10 @@ the query's sink back as a table.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions import lexicon as LX
-from postlens.plans.sentiment_model import train_and_save
+from postlens.plans.sentiment_model import saved_model
 from postlens.session import ensure_utc, work_path
 from postlens.sources import tables
 from postlens.streaming import relay as RL
@@ -218,8 +217,7 @@ def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model and lexicon labels of each relay line, scored as the lines stream in."""
-    path, _ = train_and_save(spark, data_dir)
-    model = PipelineModel.load(path)
+    _, model = saved_model(spark, data_dir)
     lex = LX.PolarityLexicon.load(tables.polarity_lexicon(spark, data_dir))
     base = work_path(spark, "scored_lines")
     q = RL.start_scoring(_lines(spark, data_dir), model, lex, f"{base}/sink", f"{base}/checkpoint",
