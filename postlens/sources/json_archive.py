@@ -39,6 +39,34 @@ POST_SCHEMA = T.StructType(
     ]
 )
 
+
+def _variant_strings(t: T.DataType) -> T.DataType:
+    """The same type with every string replaced by VARIANT, so parsed values keep their JSON type."""
+    if isinstance(t, T.StringType):
+        return T.VariantType()
+    if isinstance(t, T.StructType):
+        return T.StructType([T.StructField(f.name, _variant_strings(f.dataType)) for f in t.fields])
+    if isinstance(t, T.ArrayType):
+        return T.ArrayType(_variant_strings(t.elementType))
+    return t
+
+
+def _typed(value: Column, t: T.DataType) -> Column:
+    """Rebuild a value parsed with ``_variant_strings(t)`` as type ``t``.
+
+    A string field holding a JSON string keeps its text; one holding a number,
+    boolean, object or array becomes null, as a field of unfitting type does.
+    """
+    if isinstance(t, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    if isinstance(t, T.StructType):
+        fields = [_typed(value[f.name], f.dataType).alias(f.name) for f in t.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(t, T.ArrayType):
+        return F.transform(value, lambda e: _typed(e, t.elementType))
+    return value
+
+
 # Columns that the archive readers return.
 FLAT_COLUMNS = ("id", "created_at", "full_text", "lang", "retweet_count", "user_id_str", "hashtags")
 
@@ -66,12 +94,19 @@ def is_json_object(line: Column, parsed: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line", schema: T.StructType = POST_SCHEMA) -> DataFrame:
-    """Adds ``_post`` (the parsed struct, null for non-objects) and ``_is_post``."""
-    parsed = F.from_json(F.col(line_col), _with_corrupt(schema), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    """Adds ``_post`` (the parsed struct, null for non-objects) and ``_is_post``.
+
+    String fields are parsed as VARIANT and kept only when they hold a JSON
+    string: Spark's JSON reader would otherwise turn a number or an object in a
+    string field into its text.
+    """
+    raw_schema = _with_corrupt(_variant_strings(schema))
+    parsed = F.from_json(F.col(line_col), raw_schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     with_parsed = lines.withColumn("_parsed", parsed)
     ok = is_json_object(F.col(line_col), F.col("_parsed"))
+    post = F.struct(*[_typed(F.col("_parsed")[f.name], f.dataType).alias(f.name) for f in schema.fields])
     return with_parsed.withColumn("_is_post", ok).withColumn(
-        "_post", F.when(F.col("_is_post"), F.col("_parsed"))
+        "_post", F.when(F.col("_is_post"), post)
     ).drop("_parsed")
 
 

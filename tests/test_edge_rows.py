@@ -193,8 +193,11 @@ def test_confusion_matrix_has_zero_cells(spark):
 def test_json_lines_parse_rules(spark):
     lines = ['{"id": 1, "full_text": "a", "user": {"id_str": " 5 "}}', "not json", "[1]", "",
              "   ", "null", "42", '"text only"', "{}", '{"id": 3, "full_text": "cut',
-             '{"id": "7", "full_text": "typed"}', '{"id": 8} trailing', ' {"id": 9} ']
+             '{"id": "7", "full_text": "typed"}', '{"id": 8} trailing', ' {"id": 9} ',
+             '{"id": 10, "full_text": 12, "user": {"id_str": 5}, "entities": {"hashtags": [{"text": 1}, {"text": "ok"}]}}']
     df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
     out = {r.line_id: r for r in parse_tweet_lines(df).collect()}
-    assert sorted(out) == [0, 8, 10, 12]
+    assert sorted(out) == [0, 8, 10, 12, 13]
     assert out[0].user_id_str == " 5 " and out[10].id is None and out[10].full_text == "typed"
+    # A number in a string field is a field of unfitting type: null, the rest kept.
+    assert (out[13].id, out[13].full_text, out[13].user_id_str, out[13].hashtags) == (10, None, None, [None, "ok"])
