@@ -53,3 +53,37 @@ def test_counts_add_up_and_ignore_partitioning(spark, sf001):
         a = report(tw.repartition(1))
         b = report(tw.repartition(7, "id"))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+# A made-up lexicon for the brute-force polarity check.
+_WORDS = {"good": 0.7, "bad": -0.7, "great": 0.8, "awful": -1.0, "fine": 0.4}
+_BOOST = {"very": 1.3, "so": 1.5, "too": 1.1}
+_VOCAB = list(_WORDS) + list(_BOOST) + ["no", "not", "never", "the", "day", "x"]
+
+
+def _polarity_by_hand(tokens):
+    values = []
+    for i, t in enumerate(tokens):
+        if t not in _WORDS:
+            continue
+        prev = tokens[i - 1] if i >= 1 else None
+        prev2 = tokens[i - 2] if i >= 2 else None
+        v = _WORDS[t] * _BOOST.get(prev, 1.0)
+        negs = ("no", "not", "never")
+        if prev in negs or (prev in _BOOST and prev2 in negs):
+            v *= -0.5
+        values.append(max(-1.0, min(1.0, v)))
+    return sum(values) / len(values) if values else 0.0
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.sampled_from(_VOCAB), max_size=12), min_size=1, max_size=40))
+def test_polarity_matches_brute_force(spark, sentences):
+    from postlens.functions import lexicon as LX
+
+    lex = LX.PolarityLexicon(tuple(_WORDS), tuple(_WORDS.values()), tuple(_BOOST), tuple(_BOOST.values()))
+    rows = [(i, " ".join(s)) for i, s in enumerate(sentences)]
+    df = spark.createDataFrame(rows, "i int, t string")
+    got = {r.i: r.v for r in df.select("i", F.expr(LX.polarity_of_text_sql("t", lex)).alias("v")).collect()}
+    for i, s in enumerate(sentences):
+        assert abs(got[i] - _polarity_by_hand(s)) < 1e-9, (s, got[i])
