@@ -87,3 +87,23 @@ def test_polarity_matches_brute_force(spark, sentences):
     got = {r.i: r.v for r in df.select("i", F.expr(LX.polarity_of_text_sql("t", lex)).alias("v")).collect()}
     for i, s in enumerate(sentences):
         assert abs(got[i] - _polarity_by_hand(s)) < 1e-9, (s, got[i])
+
+
+# Made-up triggers, some with characters that are special in regular expressions.
+_TRIGGERS = ["sen", "@vp", "gov.t", "a+b", "trump’s", "x|y", "(c)", "\\q"]
+_PIECES = ["sen", "SEN", "@VP", "gov", ".t", "govt", "a+b", "ab", "trump’s", "x|y", "(c)", "\\q", " ", "#", "1", "'", "-"]
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.sampled_from(_PIECES), max_size=8), min_size=1, max_size=40))
+def test_political_flag_matches_brute_force(spark, texts):
+    from postlens.functions import lexicon as LX
+    from postlens.functions.text import PUNCTUATION_DELETED
+
+    rows = [(i, "".join(t)) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "i int, s string")
+    got = {r.i: r.p for r in df.select("i", LX.political_flag("s", _TRIGGERS).alias("p")).collect()}
+    table = str.maketrans("", "", PUNCTUATION_DELETED)
+    for i, s in rows:
+        cleaned = s.lower().translate(table)
+        assert got[i] == int(any(t in cleaned for t in _TRIGGERS)), (s, got[i])
