@@ -107,3 +107,33 @@ def test_political_flag_matches_brute_force(spark, texts):
     for i, s in rows:
         cleaned = s.lower().translate(table)
         assert got[i] == int(any(t in cleaned for t in _TRIGGERS)), (s, got[i])
+
+
+# A made-up valence lexicon for the brute-force check.
+_VALENCE = {"good": 3, "bad": -3, "rt": 5, "hope": 2, "co": 1}
+_VPIECES = ["RT ", "RT", "Good", "bad", "@user_1: ", "http://t.co/good ", "https://x.y/Bad", "hope", "HOPE!", " ",
+            "9", "é", "#good", "rtx", "co"]
+
+
+def _valence_by_hand(text):
+    import re
+
+    x = re.sub(r"@[A-Za-z0-9_:]+", "", text)
+    x = re.sub(r"^RT(?![A-Za-z0-9_])", "", x)
+    x = re.sub(r"https?://[A-Za-z0-9./]+", "", x)
+    x = re.sub(r"[^A-Za-z]", " ", x).lower()
+    return sum(_VALENCE.get(t, 0) for t in x.split())
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.sampled_from(_VPIECES), max_size=8), min_size=1, max_size=40))
+def test_valence_matches_brute_force(spark, texts):
+    from postlens.functions import lexicon as LX
+    from postlens.operators import sentiment as S
+
+    lex = LX.ValenceLexicon(tuple(_VALENCE), tuple(_VALENCE.values()))
+    rows = [(i, "".join(t)) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "id int, full_text string")
+    got = {r.id: r.score for r in S.valence_scores(df, lex).collect()}
+    for i, s in rows:
+        assert got[i] == _valence_by_hand(s), (s, got[i])
