@@ -7,6 +7,7 @@ Jobs that write take their output folder from the session's shared folder
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,9 +171,14 @@ def upsert_into_store(spark: SparkSession, store: str, lines: DataFrame,
         posts = spark.read.parquet(f"{store}/posts/v={v}")
         applied = spark.read.parquet(f"{store}/applied").where(F.col("v") <= v).select("line_id")
         new = v + 1
-    merged, applied_now = upsert_archive_lines(posts, applied, lines)
-    merged.write.mode("overwrite").parquet(f"{store}/posts/v={new}")
-    applied_now.write.mode("overwrite").parquet(f"{store}/applied/v={new}")
+    new_lines = lines if applied is None else lines.join(applied, "line_id", "left_anti")
+    # Parsed once for both outputs; a lost block is parsed again from the lines.
+    captures = A.post_captures(new_lines.select("line_id", "line")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        A.upsert_posts(posts, captures).write.mode("overwrite").parquet(f"{store}/posts/v={new}")
+        captures.select("line_id").write.mode("overwrite").parquet(f"{store}/applied/v={new}")
+    finally:
+        captures.unpersist()
     spark.createDataFrame([(new,)], "version bigint").write.mode("append").json(f"{store}/_commits")
     return spark.read.parquet(f"{store}/posts/v={new}")
 
