@@ -6,6 +6,7 @@ the UTF-8 bytes: every byte of a non-ASCII character belongs to a word.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -97,12 +98,20 @@ def find_words(texts: pa.Array, table: np.ndarray) -> Words:
     return Words(data, hashes, starts, stops, np.searchsorted(starts, offsets))
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """64-bit hashes of ``data[start:stop]`` for each pair, by a polynomial taken from running sums."""
+def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and stops to 64-bit hashes of ``data[start:stop]``.
+
+    It takes a polynomial of the bytes from running sums, whatever the spans' lengths.
+    """
     size = 1 << max(16, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(size, False)[: len(data)], out=sums[1:])
-    return mix((sums[stops] - sums[starts]) * _powers(size, True)[starts])
+    return lambda starts, stops: mix((sums[stops] - sums[starts]) * _powers(size, True)[starts])
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ``data[start:stop]`` for each pair of a start and a stop."""
+    return span_hasher(data)(starts, stops)
 
 
 def hash_runs(hashes: np.ndarray, size: int) -> np.ndarray:
