@@ -149,9 +149,9 @@ def find_matches(index: DataFrame, items: DataFrame, window: int = WINDOW, slack
             item_ids, wanted, rows, owners = test.value
             lengths = (rows >= 0).sum(axis=1)
             for batch in batches:
-                for segment in batch.to_pylist():
+                for row in range(len(batch)):
                     ids, bounds, terms, counts, positions = (
-                        np.frombuffer(segment[name], kind)
+                        np.frombuffer(batch.column(name)[row].as_buffer(), kind)
                         for name, kind in (("doc_ids", "<i8"), ("bounds", "<i8"), ("terms", "<u8"), ("counts", "<u4"), ("positions", "<u4"))
                     )
                     for exact in (True, False) if slack or missing else (True,):
