@@ -141,7 +141,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def _confirmed(docs: DataFrame, sketches: DataFrame, clusters: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` inside the clusters, enough of them to connect what is connected."""
+    """Links ``(a, b)`` inside the clusters, enough of them to connect what is connected.
+
+    The clusters' members grow with the corpus, so texts join them by a shuffle at every size.
+    """
     members = saved(clusters.withColumnRenamed("node", "doc_id").join(sketches.select("doc_id", "n_bytes"), "doc_id"), "clusters")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.greatest("blocks", F.lit(1))).cast("int")
@@ -150,7 +153,7 @@ def _confirmed(docs: DataFrame, sketches: DataFrame, clusters: DataFrame, shingl
         lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")),
     )
     work = (
-        docs.join(members.join(blocks, "component").withColumn("block", own), "doc_id")
+        docs.join(members.join(blocks, "component").withColumn("block", own).hint("merge"), "doc_id")
         .select("component", "block", "doc_id", "text", F.explode(pairs).alias("pair"))
         .repartition("component", "pair")
         .sortWithinPartitions("component", "pair", "doc_id")
