@@ -24,6 +24,8 @@ from postlens.llm.words import ALPHANUMERIC, find_words, lower_table, mix, span_
 from postlens.sources.tables import read_table
 
 BUCKETS = 1 << 18
+#: Labelled documents that teach the models, about this many at most; their labels are sent to every task.
+TAUGHT = 1_000_000
 #: Log ratios are moved this far towards zero: what few labelled documents tell counts for nothing.
 SHRINK = 1.0
 #: The weights are raised to this power before sampling, so that noise decides only between like documents.
@@ -55,13 +57,16 @@ def log_ratios(good: np.ndarray, seen: np.ndarray, n_good: float, n_seen: float)
     return np.sign(ratio) * np.maximum(np.abs(ratio) - SHRINK, 0)
 
 
-def importance(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def importance(docs: DataFrame, labels: DataFrame, taught_at_most: int = TAUGHT) -> DataFrame:
     """Log importance weight of every text of ``docs(doc_id, text)`` by ``labels(doc_id, good)``.
 
-    ``good`` is returned too, null where there is no label. The weight of a labelled
-    document is computed as if it had not taught the models.
+    The models learn from all labelled documents, or from about ``taught_at_most`` of them,
+    chosen by a hash of their id. ``good`` is returned too, null for other documents. The
+    weight of a document that taught the models is computed as if it had not.
     """
     known = labels.where("good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
+    share = taught_at_most / max(known.count(), taught_at_most)
+    known = F.broadcast(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < int(share * (1 << 32))))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(known, "doc_id", "left")
     taught = docs.select("doc_id", "text").join(known, "doc_id")
 
