@@ -19,15 +19,20 @@ from postlens.llm.quality import good_labels, resample
 from postlens.sources.tables import read_table
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` but for the rejected ids, which grow with the corpus and are therefore never broadcast."""
+    return docs.join(rejected.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that resemble those labelled good; the others, toxic ones among them, go."""
     found = resample(docs, good_labels(read_table(spark, data_dir, "labels")))
-    return docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, found.where("not kept"))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without recurring lines; those that consisted of nothing else go."""
-    found = drop_recurring_lines(docs).select("doc_id", F.col("text").alias("rest"), "n_dropped")
+    found = drop_recurring_lines(docs).select("doc_id", F.col("text").alias("rest"), "n_dropped").hint("merge")
     left = docs.join(found, "doc_id").where("n_dropped = 0 or trim(rest) != ''")
     changed = left.withColumn("text", F.col("rest")).withColumn("n_chars", F.char_length("rest").cast("long"))
     return changed.select(docs.columns)
@@ -36,13 +41,13 @@ def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
     found = near_duplicates(docs)
-    return docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, found.where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that don't repeat the benchmark."""
     found = contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, found.where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
