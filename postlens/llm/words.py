@@ -70,8 +70,8 @@ class Words:
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column back to back, and the offsets of its rows; null is empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    """The (UTF-8) bytes of a string or binary column back to back, and the offsets of its rows; null is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
