@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from postlens.session import work_path
 
 #: Bytes of text handled at once inside a task; numpy needs some thirty times as much for a moment.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

@@ -28,7 +28,7 @@ from postlens.sources.tables import read_table
 #: Bytes that an anchor's hash covers.
 ANCHOR = 16
 #: Bytes of segments merged at once, and of a shard.
-MERGE_BYTES, SHARD_BYTES = 2 << 20, 1 << 18
+MERGE_BYTES, SHARD_BYTES = 1 << 19, 1 << 16
 
 
 def segments(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -62,8 +62,8 @@ def merge_transforms(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     before = np.arange(-1, total - 1)
     before[bounds[:-1]] = bounds[1:] - 1
-    last = data[before].astype(np.uint16)
-    pairs = (last[before] << 8) | last
+    last = data[before]
+    second_last = last[before]
 
     around = np.insert(data, np.repeat(bounds[1:], length - 1), data[(bounds[:-1, None] + np.arange(length - 1)).ravel()])
     windows = np.lib.stride_tricks.sliding_window_view(around, length)
@@ -75,15 +75,16 @@ def merge_transforms(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple
         rotations = np.ascontiguousarray(windows[own + owner[own] * (length - 1)]).view(f"S{length}").ravel()
         sorted_rotations.append(own[np.argsort(rotations, kind="stable")])
     rotation = np.concatenate(sorted_rotations)
-    transform = pairs[rotation]
+    near, far = last[rotation], second_last[rotation]
 
-    place, group = np.arange(total), np.zeros(total, np.int32)
+    place, group = np.arange(total, dtype=np.int32), np.zeros(total, np.int32)
     for _ in range(length // 2):
-        symbols = transform[place]
-        order = np.argsort(symbols, kind="stable")
-        symbols, group, shard = symbols[order], group[order], shard[order]
-        group = np.cumsum(np.concatenate(([False], (symbols[1:] != symbols[:-1]) | (group[1:] != group[:-1]))), dtype=np.int32)
-        place[np.argsort(shard, kind="stable")] = np.arange(total)
+        order = np.argsort(near[place], kind="stable").astype(np.int32)
+        order = order[np.argsort(far[place[order]], kind="stable")]
+        place, group, shard = place[order], group[order], shard[order]
+        pair = (far[place].astype(np.int16) << 8) | near[place]
+        group = np.cumsum(np.concatenate(([False], (pair[1:] != pair[:-1]) | (group[1:] != group[:-1]))), dtype=np.int32)
+        place[np.argsort(shard, kind="stable")] = np.arange(total, dtype=np.int32)
     return rotation[place], group
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from postlens.llm.words import SPACES, hash_spans, text_bytes
 
 #: Remembered pieces for each Python process; beyond it, it starts afresh.
-MEMORY = 1_000_000
+MEMORY = 400_000
 
 _GAP = np.zeros(256, bool)
 _GAP[list(SPACES)] = True

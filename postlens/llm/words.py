@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +32,17 @@ SPACED[0] = 0xFF
 ALPHANUMERIC = lower_table(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 
 
-@lru_cache(maxsize=8)
+_known_powers: dict[bool, np.ndarray] = {}
+
+
 def _powers(size: int, inverse: bool) -> np.ndarray:
-    powers = np.full(size, _BASE_INVERSE if inverse else _BASE, np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
+    """The first ``size`` powers of the base or of its inverse; the longest row asked for is remembered."""
+    known = _known_powers.get(inverse, np.empty(0, np.uint64))
+    if len(known) < size:
+        known = np.full(1 << max(16, size.bit_length()), _BASE_INVERSE if inverse else _BASE, np.uint64)
+        known[0] = 1
+        known = _known_powers[inverse] = np.multiply.accumulate(known)
+    return known[:size]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -103,9 +108,9 @@ def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarr
 
     It takes a polynomial of the bytes from running sums, whatever the spans' lengths.
     """
-    size = 1 << max(16, int(len(data)).bit_length())
+    size = len(data) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(size, False)[: len(data)], out=sums[1:])
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(size, False)[:-1], out=sums[1:])
     return lambda starts, stops: mix((sums[stops] - sums[starts]) * _powers(size, True)[starts])
 
 
