@@ -86,8 +86,11 @@ def letters_only(c: Column | str) -> Column:
 
 
 def normalize_line(c: Column | str) -> Column:
-    """Delete commas and lower-case, as the live keyword queries see a line."""
-    return F.lower(F.translate(_col(c), ",", ""))
+    """Delete commas and lower-case, as the live keyword queries see a line.
+
+    Characters are mapped one by one: a capital sigma becomes the same letter at the end of a word.
+    """
+    return F.lower(F.translate(_col(c), "\u03a3,", "\u03c3"))
 
 
 def source_label(c: Column | str) -> Column:

@@ -32,9 +32,9 @@ COMPLETE_FIELDS = (
 
 def has_hashtag(hashtag: str) -> Column:
     """True when a post's hashtags hold ``hashtag`` in any letter case."""
-    want = hashtag.lower()
+    want = "(?iu)\\A\\Q" + hashtag.replace("\\E", "\\E\\\\E\\Q") + "\\E\\z"
     return F.coalesce(
-        F.exists(F.col("entities.hashtags.text"), lambda h: F.lower(h) == F.lit(want)),
+        F.exists(F.col("entities.hashtags.text"), lambda h: h.rlike(want)),
         F.lit(False),
     )
 

@@ -196,17 +196,16 @@ def word_counts(tweets: DataFrame, text_col: str = "full_text") -> DataFrame:
 def latest_post_per_user(tweets: DataFrame, order: str = "time") -> DataFrame:
     """Rows at each author's latest post time; ties and repeated captures all survive.
 
-    An equi left-semi join of each row to its author's maximum time. Both sides
-    are keyed by author id, so the maxima aggregate partially and the join
-    shuffles on the same key; skewed authors are handled by AQE's skew-join split.
+    One ranking per author keeps the first rank; each task drops its own later ranks
+    before the shuffle, so a busy author's rows hardly travel.
     ``order='lexical'`` compares the raw strings instead (the weekday decides).
     """
     t = TM.parse_post_time("created_at") if order == "time" else F.col("created_at")
     rows = tweets.withColumn("_t", t).withColumn("user_id_str", F.col("user.id_str")).where(
         F.col("user_id_str").isNotNull() & F.col("_t").isNotNull()
     )
-    latest = rows.groupBy("user_id_str").agg(F.max("_t").alias("_t"))
-    return rows.join(latest, ["user_id_str", "_t"], "left_semi").drop("_t")
+    newest = Window.partitionBy("user_id_str").orderBy(F.desc("_t"))
+    return rows.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_t", "_rank")
 
 
 def users_by_friends(tweets: DataFrame, k: int = 10) -> DataFrame:

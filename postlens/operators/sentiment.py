@@ -157,12 +157,14 @@ def keyword_sentiment_counts(
 ) -> DataFrame:
     """Two rows, ``negative`` and ``positive``: distinct normalised lines holding a keyword of the side.
 
-    Lines are de-duplicated by one grouping (duplicates of a hot line collapse
-    map-side), then both sides are counted in one global aggregate.
+    Lines without a keyword are dropped first. The others are de-duplicated by one
+    grouping (duplicates of a hot line collapse map-side), then both sides are counted in
+    one global aggregate.
     """
     norm = (
         lines.where(F.col(text_col).isNotNull())
         .select(T.normalize_line(text_col).alias("line"))
+        .where(any_substring(F.col("line"), [*negative, *positive]))
         .groupBy("line")
         .agg(F.lit(1).alias("_one"))
     )

@@ -83,9 +83,10 @@ def is_json_object(line: Column, parsed: Column) -> Column:
     re-checked with ``json_object_keys`` (null for invalid JSON or non-objects),
     since a type mismatch in one field also flags the record.
     """
-    # The parser stops after the first value, so the line must also end with
-    # the object's closing brace (white space around it allowed).
-    whole = line.rlike("^\\s*\\{") & line.rlike("\\}\\s*$")
+    # The parser stops after the first value and forgives single quotes. As the only
+    # element of an array, the line must be one valid value from its first to its last character.
+    listed = F.concat(F.lit("["), line, F.lit("]"))
+    whole = line.rlike("^\\s*\\{") & F.try_parse_json(listed).isNotNull() & (F.json_array_length(listed) == 1)
     return F.coalesce(
         whole
         & (parsed[CORRUPT].isNull() | F.json_object_keys(line).isNotNull()),
@@ -100,6 +101,8 @@ def parse_lines(lines: DataFrame, line_col: str = "line", schema: T.StructType =
     string: Spark's JSON reader would otherwise turn a number or an object in a
     string field into its text.
     """
+    # An object that repeats a key is valid JSON.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw_schema = _with_corrupt(_variant_strings(schema))
     parsed = F.from_json(F.col(line_col), raw_schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     with_parsed = lines.withColumn("_parsed", parsed)

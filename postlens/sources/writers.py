@@ -48,9 +48,9 @@ def write_counts_tsv(
 
 def read_counts_tsv(spark: SparkSession, path: str, key: str = "key", count: str = "count") -> DataFrame:
     """Read ``key<TAB>count`` lines back; the count follows the last tab."""
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, lineSep="\n")
     return lines.select(
-        F.regexp_extract("value", "^(.*)\t[^\t]*$", 1).alias(key),
+        F.regexp_extract("value", "(?s)^(.*)\t[^\t]*$", 1).alias(key),
         F.substring_index("value", "\t", -1).cast("bigint").alias(count),
     )
 
