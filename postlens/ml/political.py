@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.ml import metrics as M
-from postlens.ml.split import fit_partitions, train_test_split
+from postlens.ml.split import fit_partitions, settled, train_test_split
 from postlens.operators.political import FEATURE_COLUMNS
 
 SEED = 42
@@ -73,7 +73,10 @@ def fit_predict(name: str, train: DataFrame, test: DataFrame) -> DataFrame:
     """Hold-out predictions of one model: id, label, prediction, probability of class 1."""
     if name == "naive_bayes":
         train, test = non_negative(train), non_negative(test)
-    train = fit_partitions(train, train.count())
+    if name == "forest":
+        train = settled(train, ["id", "label", *FEATURE_COLUMNS])
+    else:
+        train = fit_partitions(train, train.count())
     model = estimators()[name].fit(train)
     pred = model.transform(test)
     return pred.select(

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.lexicon import letters_only_sql
-from postlens.ml.split import fit_partitions, train_test_split
+from postlens.ml.split import fit_partitions, settled, train_test_split
 
 SEED = 42
 LABELS = ["negative", "positive"]  # label index 0 and 1
@@ -147,7 +147,7 @@ def fit_model(train: DataFrame, stop_words, name: str = "logistic", text_col: st
               forest_depth: int = 12) -> PipelineModel:
     """Fit featurizer and classifier on ``train`` (needs ``text_col`` and a 0/1 ``label``)."""
     n = train.count()
-    train = fit_partitions(train, n)
+    train = settled(train, [text_col, "label"]) if name == "forest" else fit_partitions(train, n)
     stages = fit_featurizer(train, stop_words, text_col)
     features = PipelineModel(stages=stages).transform(train)
     clf = classifier(name, n, forest_depth).fit(features)

@@ -39,3 +39,16 @@ def fit_partitions(df: DataFrame, rows: int) -> DataFrame:
     """``df`` coalesced to about one partition per ``ROWS_PER_FIT_TASK`` rows (never more than it has)."""
     want = max(1, -(-rows // ROWS_PER_FIT_TASK))
     return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+
+
+# Partitions of the training rows of models that sample rows partition by partition.
+SAMPLED_PARTITIONS = 32
+
+
+def settled(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` in an order that only its values decide, not how its files or tasks were cut.
+
+    Forests draw their bootstrap samples by partition and row order; after this, equal
+    rows and seeds give equal forests on any cluster. ``keys`` must tell unequal rows apart.
+    """
+    return df.repartition(SAMPLED_PARTITIONS, *keys).sortWithinPartitions(*keys)
