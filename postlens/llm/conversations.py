@@ -56,21 +56,25 @@ def branches(messages: DataFrame, best: int) -> DataFrame:
     levels = []
     parents = level.select("conv_id", F.col("up").alias("message_id")).where("message_id is not null").distinct()
     leaves = level.select(*node).join(parents, node, "left_anti")
-    while not level.where("up is not null").isEmpty():
-        levels.append(level)
-        above = level.select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("depth").alias("steps"))
-        level = saved(
-            level.join(above, ["conv_id", "up"], "left").select(
-                *node, F.col("next").alias("up"),
-                (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"), (F.col("depth") + F.coalesce("steps", F.lit(0))).alias("depth"),
+    done, rising = level.where("up is null"), level.where("up is not null")
+    longest = messages.count()
+    # A path that is longer than all messages together goes round in a circle.
+    while 2 ** len(levels) <= longest and not rising.isEmpty():
+        levels.append(rising)
+        above = done.unionByName(rising).select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("depth").alias("steps"))
+        moved = saved(
+            rising.join(above, ["conv_id", "up"]).select(
+                *node, F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("depth") + F.col("steps")).alias("depth")
             ),
             "ancestors",
         )
+        done, rising = done.unionByName(moved.where("up is null")), moved.where("up is not null")
+    level = done
     rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("total"), "message_id"))
     chosen = leaves.join(level, node).withColumn("rank", rank).where(F.col("rank") <= best)
     path = chosen.select("conv_id", F.col("message_id").alias("leaf_id"), "message_id")
     for ancestors in reversed(levels):
-        up = path.join(ancestors.select(*node, "up"), node).where("up is not null")
+        up = path.join(ancestors.select(*node, "up"), node)
         path = saved(path.unionByName(up.select("conv_id", "leaf_id", F.col("up").alias("message_id"))), "paths")
     return path.join(level.select(*node, "depth"), node)
 
