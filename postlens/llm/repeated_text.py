@@ -6,7 +6,7 @@ strings with one anchor travel together as a segment. Segments whose anchor occu
 document only can't repeat and are left out.
 
 In a task, segments are sorted in small shards, each giving a Burrows-Wheeler transform.
-The transforms are merged by refining their interleaving: every pass over it compares two
+The transforms are merged by refining their interleaving: every pass over it compares eight
 more bytes of all suffixes at once, by a stable counting sort of the bytes before them.
 When ``length`` bytes are compared, suffixes that are still together are the repeats.
 """
@@ -29,6 +29,8 @@ from postlens.sources.tables import read_table
 ANCHOR = 16
 #: Bytes of segments merged at once, and of a shard.
 MERGE_BYTES, SHARD_BYTES = 1 << 19, 1 << 16
+#: Bytes that a pass over an interleaving compares.
+SYMBOL = 8
 
 
 def segments(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -56,35 +58,42 @@ def merge_transforms(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple
     """All rotations of the strings ``data[bounds[i]:bounds[i + 1]]``, grouped by their first ``length`` bytes.
 
     Returns their positions in ``data``, in sorted order, and a number for each group.
-    ``length`` is even, and no string is shorter.
+    No string is shorter than ``length``.
     """
-    total = len(data)
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    before = np.arange(-1, total - 1)
-    before[bounds[:-1]] = bounds[1:] - 1
-    last = data[before]
-    second_last = last[before]
-
+    total, sizes = len(data), np.diff(bounds)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
     around = np.insert(data, np.repeat(bounds[1:], length - 1), data[(bounds[:-1, None] + np.arange(length - 1)).ravel()])
-    windows = np.lib.stride_tricks.sliding_window_view(around, length)
+    position = np.arange(total) + owner * (length - 1)
     shard = np.minimum(bounds[owner] // SHARD_BYTES, 255).astype(np.uint8)
     cuts = np.concatenate((np.flatnonzero(np.concatenate(([True], shard[1:] != shard[:-1]))), [total]))
+    windows = np.lib.stride_tricks.sliding_window_view(around, length)
     sorted_rotations = []
     for start, stop in zip(cuts[:-1], cuts[1:]):
-        own = np.arange(start, stop)
-        rotations = np.ascontiguousarray(windows[own + owner[own] * (length - 1)]).view(f"S{length}").ravel()
-        sorted_rotations.append(own[np.argsort(rotations, kind="stable")])
+        rotations = np.ascontiguousarray(windows[position[start:stop]]).view(f"S{length}").ravel()
+        sorted_rotations.append(start + np.argsort(rotations, kind="stable"))
     rotation = np.concatenate(sorted_rotations)
-    near, far = last[rotation], second_last[rotation]
+
+    packed = np.concatenate((around, np.zeros(SYMBOL - 1, np.uint8))).astype(np.uint64)
+    for step in (1, 2, 4):
+        packed = packed[:-step] << np.uint64(8 * step) | packed[step:]
+    packed = packed[position]
+
+    def before(width: int) -> np.ndarray:
+        """Ranks of the ``width`` bytes before each rotation, in the order of the shards' transforms."""
+        begin = np.arange(total) - width
+        begin += np.where(begin < bounds[owner], sizes[owner], 0)
+        return np.unique(packed[begin] >> np.uint64(64 - 8 * width), return_inverse=True)[1][rotation].astype(np.uint32)
 
     place, group = np.arange(total, dtype=np.int32), np.zeros(total, np.int32)
-    for _ in range(length // 2):
-        order = np.argsort(near[place], kind="stable").astype(np.int32)
-        order = order[np.argsort(far[place[order]], kind="stable")]
-        place, group, shard = place[order], group[order], shard[order]
-        pair = (far[place].astype(np.int16) << 8) | near[place]
-        group = np.cumsum(np.concatenate(([False], (pair[1:] != pair[:-1]) | (group[1:] != group[:-1]))), dtype=np.int32)
-        place[np.argsort(shard, kind="stable")] = np.arange(total, dtype=np.int32)
+    for width, passes in ((length % SYMBOL or SYMBOL, 1), (SYMBOL, (length - 1) // SYMBOL)):
+        symbols = before(width)
+        for _ in range(passes):
+            symbol = symbols[place]
+            order = np.argsort(symbol.astype(np.uint16), kind="stable")
+            order = order[np.argsort((symbol >> 16).astype(np.uint16)[order], kind="stable")]
+            place, group, shard, symbol = place[order], group[order], shard[order], symbol[order]
+            group = np.cumsum(np.concatenate(([False], (symbol[1:] != symbol[:-1]) | (group[1:] != group[:-1]))), dtype=np.int32)
+            place[np.argsort(shard, kind="stable")] = np.arange(total, dtype=np.int32)
     return rotation[place], group
 
 
@@ -121,13 +130,13 @@ def repeats(data: np.ndarray, bounds: np.ndarray, documents: np.ndarray, length:
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """``docs(doc_id, text)`` without the bytes of strings that a document with a smaller id holds, too.
 
-    A string is any ``length`` (even, at least 32) bytes of the UTF-8 text; those that
+    A string is any ``length`` (at least 32) bytes of the UTF-8 text; those that
     overlap count each, and all are judged on the whole input. Returns ``doc_id``,
     ``n_bytes``, ``removed`` (start and end of each run of removed bytes) and ``kept``,
     the other bytes. A null text is empty. ``doc_id`` must be unique; other columns are ignored.
     """
-    if length % 2 or length < 2 * ANCHOR:
-        raise ValueError("length must be even and at least 32")
+    if length < 2 * ANCHOR:
+        raise ValueError("length must be at least 32")
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +197,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         .withColumn("low", F.min("doc_id").over(by_anchor)).withColumn("high", F.max("doc_id").over(by_anchor))
         .where("low != high")
     )
-    places = saved(shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("places")), "shared-anchors")
+    places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("places"))
     own = F.encode("text", "UTF-8")
     pieces = F.transform("places", lambda x: F.struct(x.anchor.alias("anchor"), x.start.alias("start"), F.substring("data", x.start + 1, x["size"]).alias("segment")))
     work = (
