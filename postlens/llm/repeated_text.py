@@ -2,8 +2,9 @@
 
 Equal strings have to meet in one task. Each string of ``length`` bytes is therefore filed
 under its anchor, the smallest hash among the short byte runs inside it; neighbouring
-strings with one anchor travel together as a segment. Segments whose anchor occurs in one
-document only can't repeat and are left out.
+strings with one anchor form a segment. Of equal segments, only that of the smallest
+document takes part in the comparison, as the others repeat it whole; and only those whose
+anchor also occurs in a different segment have anything to be compared with.
 
 In a task, segments are sorted in small shards, each giving a Burrows-Wheeler transform.
 The transforms are merged by refining their interleaving: every pass over it compares eight
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.common import by_size, saved
-from postlens.llm.words import hash_spans, text_bytes
+from postlens.llm.words import hash_spans, span_hasher, text_bytes
 from postlens.sources.tables import read_table
 
 #: Bytes that an anchor's hash covers.
@@ -33,14 +34,15 @@ MERGE_BYTES, SHARD_BYTES = 1 << 19, 1 << 16
 SYMBOL = 8
 
 
-def segments(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, row, first start and number of starts for each run of strings with one anchor."""
+def segments(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, hash of all bytes, row, first start and number of starts for each run of strings with one anchor."""
     data, offsets = text_bytes(texts)
     count = len(data) - length + 1
     if count <= 0:
-        return (np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(3)))
+        return (*(np.empty(0, np.uint64) for _ in range(2)), *(np.empty(0, np.int64) for _ in range(3)))
     begin = np.arange(len(data) - ANCHOR + 1)
-    least, width, wanted = hash_spans(data, begin, begin + ANCHOR), 1, length - ANCHOR + 1
+    hashes = span_hasher(data)
+    least, width, wanted = hashes(begin, begin + ANCHOR), 1, length - ANCHOR + 1
     while width < wanted:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
@@ -51,7 +53,7 @@ def segments(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     first = np.flatnonzero(fresh)
     size = np.diff(np.concatenate((first, [count])))
     first, size = first[inside[first]], size[inside[first]]
-    return least[first], row[first], first - offsets[row[first]], size
+    return least[first], hashes(first, first + size + length - 1), row[first], first - offsets[row[first]], size
 
 
 def merge_transforms(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,9 +143,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text"):
-            anchor, row, start, number = segments(batch.column("text"), length)
-            columns = [pa.array(anchor.view(np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array((number + length - 1).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "start", "size"])
+            anchor, content, row, start, number = segments(batch.column("text"), length)
+            columns = [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array((number + length - 1).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "doc_id", "start", "size"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -191,13 +193,20 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 rows.append({"doc_id": name, "n_bytes": len(whole), "removed": [{"start": a, "stop": b} for a, b in joined], "kept": kept})
             yield pa.RecordBatch.from_pylist(rows, schema=_KEPT)
 
-    by_anchor = Window.partitionBy("anchor")
-    shared = (
-        docs.mapInArrow(find, "anchor long, doc_id long, start int, size int")
-        .withColumn("low", F.min("doc_id").over(by_anchor)).withColumn("high", F.max("doc_id").over(by_anchor))
-        .where("low != high")
+    equal, by_anchor = Window.partitionBy("anchor", "content"), Window.partitionBy("anchor")
+    copied = F.col("doc_id") > F.col("first")
+    compared = ~copied & (F.col("low") != F.col("high"))
+    found = (
+        docs.mapInArrow(find, "anchor long, content long, doc_id long, start int, size int")
+        .withColumn("first", F.min("doc_id").over(equal))
+        .withColumn("low", F.min("content").over(by_anchor)).withColumn("high", F.max("content").over(by_anchor))
+        .where(copied | compared)
     )
-    places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("places"))
+    shared = saved(found.groupBy("doc_id").agg(
+        F.collect_list(F.when(copied, F.struct("start", (F.col("start") + F.col("size")).alias("stop")))).alias("copies"),
+        F.collect_list(F.when(compared, F.struct("anchor", "start", "size"))).alias("places"),
+    ), "shared-anchors")
+    places = shared.where(F.size("places") > 0).select("doc_id", "places")
     own = F.encode("text", "UTF-8")
     pieces = F.transform("places", lambda x: F.struct(x.anchor.alias("anchor"), x.start.alias("start"), F.substring("data", x.start + 1, x["size"]).alias("segment")))
     work = (
@@ -206,6 +215,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         .repartition("anchor").sortWithinPartitions("anchor")
     )
     runs = saved(work.mapInArrow(merge, "doc_id long, start int, stop int"), "repeats")
+    runs = runs.union(shared.select("doc_id", F.inline("copies")))
     by_document = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary"
     return docs.join(by_document.hint("merge"), "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(cut, schema)
