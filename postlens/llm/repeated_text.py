@@ -29,7 +29,7 @@ from postlens.sources.tables import read_table
 #: Bytes that an anchor's hash covers.
 ANCHOR = 16
 #: Bytes of segments merged at once, and of a shard.
-MERGE_BYTES, SHARD_BYTES = 1 << 19, 1 << 16
+MERGE_BYTES, SHARD_BYTES = 1 << 19, 1 << 13
 #: Bytes that a pass over an interleaving compares.
 SYMBOL = 8
 
