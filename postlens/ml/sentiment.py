@@ -44,8 +44,6 @@ LABELS = ["negative", "positive"]  # label index 0 and 1
 TERM_PATTERN = "\\w{2,}"
 # Vocabulary bound large enough never to cut a real vocabulary (a cut would break ties arbitrarily).
 VOCAB_LIMIT = 1 << 30
-# Largest vocabulary broadcast to the long-form weighting; larger ones are shuffle-joined.
-BROADCAST_VOCAB_LIMIT = 2_000_000
 
 
 def with_split(labelled: DataFrame, test: float = 0.3, seed: int = SEED) -> DataFrame:
@@ -57,41 +55,35 @@ def with_split(labelled: DataFrame, test: float = 0.3, seed: int = SEED) -> Data
 
 # ------------------------------------------------------------------ long form
 
-def row_terms(df: DataFrame, stop_words, text_col: str = "tweet_txt") -> DataFrame:
-    """(post_id, split, term) per occurrence: maximal runs of two or more word characters, stop words removed."""
-    terms = F.regexp_extract_all(F.col(text_col), F.lit(TERM_PATTERN), 0)
-    exploded = df.select("post_id", "split", F.explode(terms).alias("term"))
-    return exploded.where(~F.col("term").isin(list(stop_words)))
+def vocabulary(split_rows: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Terms of the train rows with their document frequency (train rows containing them).
+
+    Terms are maximal runs of two or more word characters outside ``stop_words(term)``.
+    """
+    terms = F.array_distinct(F.regexp_extract_all("tweet_txt", F.lit(TERM_PATTERN), 0))
+    found = split_rows.where("split = 'train'").select(F.explode(terms).alias("term"))
+    return found.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")).join(stop_words.select("term"), "term", "left_anti")
 
 
-def term_frequencies(split_rows: DataFrame, stop_words) -> DataFrame:
+def term_frequencies(split_rows: DataFrame) -> DataFrame:
     """(post_id, split, term, tf), with the rows hash-partitioned by post_id once.
 
-    Rows are exchanged by post_id before their terms are exploded, so the term
-    counts, the per-post norms and any later per-post step reuse that one
-    partitioning instead of shuffling the exploded terms again.
+    Rows are exchanged by post_id before their terms are exploded, so that the counts
+    don't shuffle the exploded terms.
     """
+    terms = F.regexp_extract_all("tweet_txt", F.lit(TERM_PATTERN), 0)
     by_post = split_rows.select("post_id", "split", "tweet_txt").repartition("post_id")
-    return row_terms(by_post, stop_words).groupBy("post_id", "split", "term").agg(
-        F.count(F.lit(1)).alias("tf")
-    )
+    exploded = by_post.select("post_id", "split", F.explode(terms).alias("term"))
+    return exploded.groupBy("post_id", "split", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def vocabulary(split_rows: DataFrame, stop_words, tf: DataFrame | None = None) -> DataFrame:
-    """Terms of the train rows with their document frequency (train rows containing them)."""
-    tf = term_frequencies(split_rows, stop_words) if tf is None else tf
-    return tf.where("split = 'train'").groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
-
-
-def tfidf_long(split_rows: DataFrame, stop_words) -> DataFrame:
+def tfidf_long(split_rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     """One row per post and vocabulary term present: post_id, term, weight, in_train."""
     n = split_rows.where("split = 'train'").count()
-    tf = term_frequencies(split_rows, stop_words)
-    vocab = vocabulary(split_rows, stop_words, tf).withColumn(
-        "idf1", F.log((F.lit(1.0) + F.lit(n)) / (F.lit(1.0) + F.col("doc_freq"))) + F.lit(1.0)
-    ).select("term", "idf1")
-    if vocab.count() <= BROADCAST_VOCAB_LIMIT:
-        vocab = F.broadcast(vocab)
+    tf = term_frequencies(split_rows)
+    vocab = vocabulary(split_rows, stop_words).select(
+        "term", (F.log((F.lit(1.0) + F.lit(n)) / (F.lit(1.0) + F.col("doc_freq"))) + F.lit(1.0)).alias("idf1")
+    )
     raw = tf.join(vocab, "term").withColumn("raw", F.col("tf") * F.col("idf1"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("post_id")))
     return raw.select(

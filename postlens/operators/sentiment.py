@@ -176,8 +176,9 @@ def keyword_sentiment_counts(
     return totals.unpivot([], ["negative", "positive"], "tag", "ct")
 
 
-def terms_by_sentiment(labelled: DataFrame, stop_words: list[str], k: int = 200) -> DataFrame:
-    """Per label, the ``k`` most frequent non-stop words (count desc, word asc) with their rank.
+def terms_by_sentiment(labelled: DataFrame, stop_words: DataFrame, k: int = 200) -> DataFrame:
+    """Per label, the ``k`` most frequent words outside ``stop_words(term)``
+    (count desc, word asc) with their rank.
 
     ``row_number() <= k`` plans as a WindowGroupLimit, so every task forwards
     only its local top ``k`` per label to the shuffle.
@@ -187,9 +188,11 @@ def terms_by_sentiment(labelled: DataFrame, stop_words: list[str], k: int = 200)
             F.col("sentiment_description").alias("label"),
             F.explode(F.split("tweet_txt", " ")).alias("word"),
         )
-        .where((F.col("word") != "") & ~F.col("word").isin(list(stop_words)))
+        .where(F.col("word") != "")
         .groupBy("label", "word")
         .agg(F.count(F.lit(1)).alias("count"))
+        .join(stop_words.select(F.col("term").alias("word")), "word", "left_anti")
+        .select("label", "word", "count")
     )
     w = Window.partitionBy("label").orderBy(F.desc("count"), F.asc("word"))
     return words.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

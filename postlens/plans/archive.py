@@ -108,17 +108,15 @@ def political_feature_file(spark: SparkSession, data_dir: str, single_file: bool
 KEYWORD_RELAY_FEED_SQL = KEYWORD_RELAY_FEED_RECORDS_SQL
 
 
-def keyword_relay_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_relay_feed(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Wire records of keyword posts, written as line files for a file-stream consumer.
 
-    Returns the written records (id and wire value), read back.
+    The files hold the bare records, one per line. Returned are the records with their post ids.
     """
     ensure_utc(spark)
-    records = FL.keyword_relay_feed(tables.tweets(spark, data_dir))
-    path = work_path(spark, "relay_feed")
-    # JSON lines keep the post id beside the record; a file stream reads them as they land.
-    W.write_json_lines(records, path)
-    return spark.read.schema("id bigint, value string").json(path)
+    records = W.write_table(FL.keyword_relay_feed(tables.tweets(spark, data_dir)), work_path(spark, "relay_records"))
+    W.write_text_lines(records, path or work_path(spark, "relay_feed"))
+    return records
 
 
 # ------------------------------------------------------------------ upsert

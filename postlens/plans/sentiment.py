@@ -271,12 +271,16 @@ def polarity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 SENTIMENT_CORPUS_LABELLING_SQL = LABELLED_CORPUS_QUERY
 
 
-def sentiment_corpus_labelling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label the corpus, write it as a parquet table and return the written table."""
-    from postlens.sources.writers import write_table
+def sentiment_corpus_labelling(spark: SparkSession, data_dir: str, balance_path: str | None = None) -> DataFrame:
+    """Label the corpus, write it as a parquet table and return the written table.
 
-    path = work_path(spark, "labelled_corpus")
-    written = write_table(labelled_corpus(spark, data_dir), path)
+    The rows per label are reported as JSON lines in ``balance_path``.
+    """
+    from postlens.sources.writers import write_report_json, write_table
+
+    written = write_table(labelled_corpus(spark, data_dir), work_path(spark, "labelled_corpus"))
+    balance = S.polarity_counts(written)
+    write_report_json(balance, balance_path or work_path(spark, "class_balance"), ["sentiment_score"], single_file=True)
     return written
 
 
@@ -293,7 +297,7 @@ SELECT label, word, count, rank FROM r WHERE rank <= 200
 
 def terms_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 200 non-stop words of each sentiment class."""
-    return S.terms_by_sentiment(labelled_corpus(spark, data_dir), load_stop_words(spark, data_dir))
+    return S.terms_by_sentiment(labelled_corpus(spark, data_dir), tables.term_list(spark, data_dir, "stop"))
 
 
 # ------------------------------------------------------------------ relay lines

@@ -53,13 +53,13 @@ FROM raw
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted vocabulary with each term's training document frequency."""
     rows = MS.with_split(labelled_corpus(spark, data_dir))
-    return MS.vocabulary(rows, load_stop_words(spark, data_dir))
+    return MS.vocabulary(rows, tables.term_list(spark, data_dir, "stop"))
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights per post and vocabulary term, document frequencies from train rows."""
     rows = _split_rows(spark, data_dir)
-    return MS.tfidf_long(rows, load_stop_words(spark, data_dir))
+    return MS.tfidf_long(rows, tables.term_list(spark, data_dir, "stop"))
 
 
 def _holdout(spark: SparkSession, data_dir: str, name: str, **kw) -> DataFrame:

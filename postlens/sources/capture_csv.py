@@ -9,11 +9,15 @@ CAPTURE_SCHEMA = "_1 string"
 
 def read_capture_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Every CSV file under ``path`` (header ``_1``, quoted values with backslash escapes)
-    as one ``tweet_txt`` column; malformed records are dropped."""
+    as one ``tweet_txt`` column; malformed records are dropped.
+
+    Values may hold line breaks, so a file is read by one task: keep files to some hundred MB.
+    """
     return (
         spark.read.schema(CAPTURE_SCHEMA)
         .option("header", True)
         .option("encoding", encoding)
+        .option("multiLine", True)
         .option("quote", '"')
         .option("escape", "\\")
         .option("mode", "DROPMALFORMED")

@@ -21,9 +21,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
 
 def write_report_json(df: DataFrame, path: str, order_by, single_file: bool = False) -> None:
     """Write a whole report as JSON lines in report order."""
-    out = df.orderBy(*order_by)
-    if single_file:
-        out = out.coalesce(1)
+    out = df.repartition(1).sortWithinPartitions(*order_by) if single_file else df.orderBy(*order_by)
     out.write.mode("errorifexists").json(path)
 
 
@@ -38,11 +36,9 @@ def write_counts_tsv(
 
     Lines are assembled as text so that keys are written exactly, with no CSV quoting.
     """
-    out = df.orderBy(F.desc(count), F.asc(key)).select(
-        F.concat_ws("\t", F.col(key), F.col(count).cast("string")).alias("value")
-    )
-    if single_file:
-        out = out.coalesce(1)
+    order = [F.desc(count), F.asc(key)]
+    out = df.repartition(1).sortWithinPartitions(*order) if single_file else df.orderBy(*order)
+    out = out.select(F.concat_ws("\t", F.col(key), F.col(count).cast("string")).alias("value"))
     out.write.mode("errorifexists").text(path)
 
 

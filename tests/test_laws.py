@@ -119,7 +119,7 @@ def test_tsv_and_json_round_trips(spark, sf001, scratch_dir):
 def test_capture_csv_round_trip(spark, scratch_dir):
     # Made-up capture lines with quotes, backslashes, padding and non-ASCII text.
     rows = [(1, "f1", 'say "hi" \\o/ '), (2, "f1", "  café ~@ none"), (3, "f2", ""), (4, "f2", None),
-            (5, "f2", 'a,b "c"')]
+            (5, "f2", 'a,b "c"'), (6, "f2", "two\nlines"), (7, "f1", "a\rb\r\nc\n")]
     df = spark.createDataFrame(rows, "post_id long, capture_file string, tweet_txt string")
     path = os.path.join(scratch_dir, "csv")
     write_capture_csv(df, path, "tweet_txt", "capture_file")
