@@ -16,6 +16,7 @@ from postlens.session import checkpointed
 
 from postlens.functions import lexicon as LX
 from postlens.functions import text as T
+from postlens.functions.time import parse_post_time, utc_date
 
 VALENCE_CLASSES = ("Positive", "Negative", "Neutral")
 
@@ -198,6 +199,29 @@ def terms_by_sentiment(labelled: DataFrame, stop_words: DataFrame, k: int = 200)
     return words.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def daily_mood(scored: DataFrame) -> DataFrame:
+    """Per calendar day from the first to the last post: ``posts``, ``mean_score`` and ``week_score``.
+
+    The latter is the mean over all posts of the day and the six days before. Days
+    without posts are included; a mean over no posts is null.
+    """
+    daily = (
+        scored.select(utc_date(parse_post_time("created_at")).alias("day"), "score").where("day IS NOT NULL")
+        .groupBy("day").agg(F.count(F.lit(1)).alias("posts"), F.sum("score").alias("total"))
+    )
+    calendar = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).select(
+        F.explode(F.sequence("first", "last")).alias("day")
+    )
+    # A day counts towards its own week and those that end on the six days after it.
+    weekly = (
+        daily.select(F.explode(F.sequence("day", F.date_add("day", 6))).alias("day"), "posts", "total")
+        .groupBy("day").agg((F.sum("total") / F.sum("posts")).alias("week_score"))
+    )
+    return calendar.join(daily, "day", "left").join(weekly, "day", "left").select(
+        "day", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"), (F.col("total") / F.col("posts")).alias("mean_score"), "week_score"
+    )
+
+
 # ------------------------------------------------------------------ lexicons beyond the inline bound
 
 def _with_row_ids(df: DataFrame) -> DataFrame:

@@ -468,3 +468,26 @@ WHERE user_id_str IS NOT NULL AND hour IS NOT NULL GROUP BY 1
 def author_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author: posts and distinct UTC hours of day posted in."""
     return R.author_hour_profile(_tweets(spark, data_dir))
+
+
+VERIFIED_HASHTAGS_BY_COUNTRY = """
+SELECT place.country_code, hashtag, count(DISTINCT `user`.id_str) AS authors
+FROM `table` LATERAL VIEW explode(entities.hashtags.text) AS hashtag
+WHERE `user`.verified AND place.country_code IS NOT NULL AND hashtag IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SQL_OVER_POSTS_SQL = """
+WITH h AS (SELECT t.place.country_code AS country_code, t."user".id_str AS author, unnest(t.entities.hashtags) AS tag
+           FROM tweets t WHERE t."user".verified)
+SELECT country_code, tag.text AS hashtag, count(DISTINCT author) AS authors
+FROM h WHERE country_code IS NOT NULL AND tag.text IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def sql_over_posts(spark: SparkSession, data_dir: str, statement: str = VERIFIED_HASHTAGS_BY_COUNTRY) -> DataFrame:
+    """Answer an ad hoc SQL statement over the posts, named ``table`` in it.
+
+    By default: how many verified authors use each hashtag in each country.
+    """
+    return tables.query_view(tables.tweets(spark, data_dir), "table", statement)

@@ -365,3 +365,20 @@ def political_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     flagged = flag_political(spark, data_dir, tables.spread(tables.tweets(spark, data_dir)))
     return P.political_share_by_day(flagged)
+
+
+DAILY_MOOD_SQL = f"""
+WITH s AS (SELECT CAST({POST_TIME_EXPR.format(c='t.created_at')} AS DATE) AS day, score FROM ({_VALENCE_ROWS_SQL}) t),
+d AS (SELECT day, count(*) AS posts, sum(score) AS total FROM s WHERE day IS NOT NULL GROUP BY day),
+c AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d),
+w AS (SELECT c.day, sum(d.total) / sum(d.posts) AS week_score
+      FROM c LEFT JOIN d ON d.day BETWEEN c.day - 6 AND c.day GROUP BY c.day)
+SELECT w.day, coalesce(d.posts, 0) AS posts, d.total / d.posts AS mean_score, w.week_score
+FROM w LEFT JOIN d USING (day)
+"""
+
+
+def daily_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean valence of each calendar day's posts, and over the week that ends with it."""
+    ensure_utc(spark)
+    return S.daily_mood(_valence_scored(spark, data_dir))
