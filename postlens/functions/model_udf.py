@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
@@ -43,41 +44,30 @@ def model_weights(model: PipelineModel) -> dict:
         raise ValueError("not a TF-IDF logistic sentiment model")
     if len(vocab) > MAX_BROADCAST_TERMS:
         raise ValueError(f"vocabulary of {len(vocab)} terms is too large to broadcast")
+    kept = [i for i, term in enumerate(vocab) if term not in stops]
     return {
-        "index": {t: i for i, t in enumerate(vocab)},
-        "scale": scale,
-        "coef": coef,
+        "terms": pd.Index([vocab[i] for i in kept], dtype=object),
+        "scale": np.array(scale)[kept],
+        "coef": np.array(coef)[kept],
         "intercept": intercept,
-        "stops": stops,
     }
 
 
-def label_text(text, w: dict):
-    """'negative' or 'positive' for one raw text; None for None."""
-    if text is None:
-        return None
-    cleaned = _NON_LETTERS.sub(" ", text).lower().strip(" ")
-    counts: dict[int, float] = {}
-    index = w["index"]
-    for term in _TERMS.findall(cleaned):
-        if term in w["stops"]:
-            continue
-        i = index.get(term)
-        if i is not None:
-            counts[i] = counts.get(i, 0.0) + 1.0
-    idx = sorted(counts)
-    values = [counts[i] * w["scale"][i] for i in idx]
-    sq = 0.0
-    for v in values:
-        sq += v * v
-    norm = sq ** 0.5
-    if norm != 0.0:
-        values = [v / norm for v in values]
-    dot = 0.0
-    for i, v in zip(idx, values):
-        dot += v * w["coef"][i]
-    margin = dot + w["intercept"]
-    return "positive" if margin > 0.0 else "negative"
+def label_texts(texts: pd.Series, w: dict) -> pd.Series:
+    """'negative' or 'positive' for each raw text; None for None."""
+    cleaned = texts.fillna("").astype(object).reset_index(drop=True).str.replace(_NON_LETTERS, " ", regex=True).str.lower()
+    found = cleaned.str.findall(_TERMS).explode()
+    term = w["terms"].get_indexer(found)
+    known = term >= 0
+    width = max(len(w["terms"]), 1)
+    cell, count = np.unique(found.index.to_numpy()[known] * width + term[known], return_counts=True)
+    row, term = cell // width, cell % width
+    value = count * w["scale"][term]
+    norm = np.sqrt(np.bincount(row, value * value, len(texts)))
+    value /= np.where(norm > 0, norm, 1.0)[row]
+    margin = np.bincount(row, value * w["coef"][term], len(texts)) + w["intercept"]
+    labels = pd.Series(np.where(margin > 0, "positive", "negative"), dtype=object)
+    return labels.where(texts.notna().to_numpy(), None)
 
 
 def register_predict_sentiment(spark: SparkSession, model_path: str, name: str = "predict_sentiment") -> str:
@@ -86,8 +76,7 @@ def register_predict_sentiment(spark: SparkSession, model_path: str, name: str =
 
     @pandas_udf("string")
     def predict(texts: pd.Series) -> pd.Series:
-        w = weights.value
-        return pd.Series([label_text(t, w) for t in texts], dtype=object)
+        return label_texts(texts, weights.value)
 
     spark.udf.register(name, predict)
     return name
