@@ -86,9 +86,12 @@ def format_conversations(messages: DataFrame, best: int = 1, learned_role: str =
     ``role``, ``text`` and ``score``. Branches rank by the sum of their scores, then by
     their last message; a null score is 0, null roles and texts are empty, and a message
     whose parent is missing starts a tree. Messages that answer each other in a circle are
-    left out. ``loss_spans`` gives start (from 0) and length, in characters of
+    left out. Null is a ``conv_id`` like any other: its messages form one conversation.
+    ``loss_spans`` gives start (from 0) and length, in characters of
     ``formatted``, of the texts to learn: those of ``learned_role``.
     """
+    # Joins match a struct that holds null, but not null itself.
+    messages = messages.withColumn("conv_id", F.struct("conv_id"))
     role, text = (escape(F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in ("role", "text"))
     head = F.concat(F.lit("<turn "), role, F.lit(">"))
     parts = messages.select("conv_id", "message_id", head.alias("head"), text.alias("body"), F.coalesce(F.col("role") == learned_role, F.lit(False)).alias("learned"))
@@ -98,7 +101,7 @@ def format_conversations(messages: DataFrame, best: int = 1, learned_role: str =
     row = F.struct("depth", "turn", "learned", "start", F.char_length("body").cast("long").alias("length"))
     ordered = placed.groupBy("conv_id", "leaf_id").agg(F.sort_array(F.collect_list(row)).alias("turns"))
     return ordered.select(
-        "conv_id", "leaf_id",
+        "conv_id.conv_id", "leaf_id",
         F.array_join("turns.turn", "").alias("formatted"),
         F.transform(F.filter("turns", lambda x: x.learned), lambda x: F.struct(x.start.alias("start"), x.length.alias("length"))).alias("loss_spans"),
     )

@@ -130,3 +130,11 @@ def test_best_branches_read_back_unchanged(spark):
     assert format_conversations(messages, best=2).count() == 3
     turns = spark.createDataFrame([(5, k, "user", str(k)) for k in range(30)], "conv_id long, turn long, role string, text string")
     assert [x.text for x in read_back(format_conversations(linear_messages(turns))).first().turns] == list(map(str, range(30)))
+
+
+def test_messages_without_a_conversation_id_form_one_conversation(spark):
+    # Made-up chat turns.
+    rows = [(None, 0, "user", "hi"), (None, 1, "assistant", "hello"), (None, 2, "user", "bye"), (0, 0, "user", "other")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {x.conv_id: [t.text for t in x.turns] for x in read_back(format_conversations(linear_messages(turns))).collect()}
+    assert found == {None: ["hi", "hello", "bye"], 0: ["other"]}
