@@ -12,7 +12,7 @@ from postlens.llm.lines import drop_recurring_lines
 from postlens.llm.near_duplicates import near_duplicates
 from postlens.llm.repeated_text import remove_repeats
 from postlens.llm.vector_links import link_vectors
-from tests.llm.corpus import documents, table
+from tests.llm.corpus import documents, table, words
 
 
 def grouped(ids, linked):
@@ -94,6 +94,18 @@ def test_lines_of_one_template_go_but_for_the_first(spark):
     assert (found[9].text, found[9].n_lines, found[10].text, found[10].n_lines) == (None, 0, "", 1)
 
 
+def lines_left(spark, texts):
+    """The lines that remain of each text; a text's number is its id."""
+    found = drop_recurring_lines(table(spark, [(k, text, *[None] * 5) for k, text in enumerate(texts)])).collect()
+    return [x.text.split("\n") if x.text else [] for x in sorted(found, key=lambda x: x.doc_id)]
+
+
+def test_a_long_line_goes_from_the_second_document_on(spark):
+    passage, brief = " ".join(words(1, 51)), " ".join(words(2, 8))
+    own = [" ".join(words(k, 30)) for k in (3, 4)]
+    assert lines_left(spark, [f"{x}\n{passage}\n{brief}" for x in own]) == [[own[0], passage, brief], [own[1], brief]]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {x.node: x.component for x in connected_components(edges).collect()}
