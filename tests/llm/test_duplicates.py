@@ -106,6 +106,19 @@ def test_a_long_line_goes_from_the_second_document_on(spark):
     assert lines_left(spark, [f"{x}\n{passage}\n{brief}" for x in own]) == [[own[0], passage, brief], [own[1], brief]]
 
 
+def test_short_lines_go_when_many_documents_hold_them(spark):
+    own = [" ".join(words(k, 30 + k)) for k in range(12)]
+    passage = "".join(chr(0x4E00 + 37 * k) for k in range(120))
+    found = lines_left(spark, [f"{x}\nAll rights reserved.\n---" + "\nContents" * (k < 9) + f"\n{passage}" * (k < 2) for k, x in enumerate(own)])
+    assert found[0] == [own[0], "All rights reserved.", "---", "Contents", passage]
+    assert found[1:] == [[x, "---"] + ["Contents"] * (k < 9) for k, x in enumerate(own) if k]
+
+
+def test_copies_of_a_document_leave_no_short_lines(spark):
+    text = " ".join(words(5, 60)) + "\nThe end"
+    assert lines_left(spark, [text, text, "The end"]) == [text.split("\n"), [], ["The end"]]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {x.node: x.component for x in connected_components(edges).collect()}
