@@ -119,6 +119,18 @@ def test_copies_of_a_document_leave_no_short_lines(spark):
     assert lines_left(spark, [text, text, "The end"]) == [text.split("\n"), [], ["The end"]]
 
 
+@pytest.mark.parametrize("line", ["{} wrote this piece for the paper", "this piece for the paper was written by {}", "it was sold by {} in the market hall of the old town to {} for little money"])
+def test_lines_that_differ_in_names_share_a_template(spark, line):
+    lines = [line.format(name, name[::-1]) for name in ("anna", "paul", "maria", "john")]
+    assert lines_left(spark, lines) == [[lines[0]], [], [], []]
+
+
+def test_lines_with_equal_ends_only_stay(spark):
+    plain = [re.sub("[0-9]", "", " ".join(words(k, 30))) for k in range(5)]
+    lines = [f"it was said that {x} and so it ended" for x in plain] + [f"{k} {k + 1} {k + 2} {k + 3} {k + 4}" for k in range(5)]
+    assert lines_left(spark, lines) == [[x] for x in lines]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {x.node: x.component for x in connected_components(edges).collect()}
