@@ -32,10 +32,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without recurring lines; those that consisted of nothing else go."""
-    found = drop_recurring_lines(docs).select("doc_id", F.col("text").alias("rest"), "n_dropped").hint("merge")
-    left = docs.join(found, "doc_id").where("n_dropped = 0 or trim(rest) != ''")
-    changed = left.withColumn("text", F.col("rest")).withColumn("n_chars", F.char_length("rest").cast("long"))
-    return changed.select(docs.columns)
+    left = drop_recurring_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

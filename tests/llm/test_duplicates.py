@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_lines
 from postlens.llm.graph import connected_components
 from postlens.llm.lines import drop_recurring_lines
 from postlens.llm.near_duplicates import near_duplicates
@@ -131,6 +132,14 @@ def test_lines_with_equal_ends_only_stay(spark):
     assert lines_left(spark, lines) == [[x] for x in lines]
 
 
+def test_line_stage_keeps_rows_without_an_id_or_with_the_same_one(spark):
+    texts = [" ".join(words(k, 30 + k)) for k in range(5)]
+    rows = [(doc_id, text, "en", "s", None, "x", None) for doc_id, text in zip((None, None, 1, 1, 2), texts)]
+    left = drop_lines(spark, table(spark, [*rows, rows[3]]), "").collect()
+    assert sorted(x.text for x in left) == sorted([*texts, texts[3]])
+    assert {x.doc_id for x in left if x.text in texts[:2]} == {None}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {x.node: x.component for x in connected_components(edges).collect()}
