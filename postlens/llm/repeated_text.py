@@ -10,6 +10,9 @@ In a task, segments are sorted in small shards, each giving a Burrows-Wheeler tr
 The transforms are merged by refining their interleaving: every pass over it compares eight
 more bytes of all suffixes at once, by a stable counting sort of the bytes before them.
 When ``length`` bytes are compared, suffixes that are still together are the repeats.
+
+An anchor that very many documents share has more segments than a task can merge. Their
+strings are told apart by a hash of their own bytes instead, in a shuffle over all tasks.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from postlens.sources.tables import read_table
 ANCHOR = 16
 #: Bytes of segments merged at once, and of a shard.
 MERGE_BYTES, SHARD_BYTES = 1 << 19, 1 << 13
+#: Anchors with more bytes of segments than this are not merged.
+LARGE_BYTES = 1 << 21
 #: Bytes that a pass over an interleaving compares.
 SYMBOL = 8
 
@@ -129,6 +134,18 @@ def repeats(data: np.ndarray, bounds: np.ndarray, documents: np.ndarray, length:
     return row[begins], start[begins], start[ends] + length
 
 
+def single_strings(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """Every string of ``length`` bytes in segments, with a hash of its bytes."""
+    data, bounds = text_bytes(batch.column("segment"))
+    number = np.diff(bounds) - length + 1
+    row = np.repeat(np.arange(len(number)), number)
+    start = np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number)
+    hashes = hash_spans(data, bounds[row] + start, bounds[row] + start + length)
+    at = batch.column("start").to_numpy()[row] + start
+    columns = [batch.column("doc_id").take(pa.array(row)), pa.array(at.astype(np.int32)), pa.array((at + length).astype(np.int32)), pa.array(hashes.view(np.int64))]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "stop", "string"])
+
+
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """``docs(doc_id, text)`` without the bytes of strings that a document with a smaller id holds, too.
 
@@ -157,9 +174,16 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             documents = table["doc_id"].to_numpy()
             row, start, stop = repeats(data, bounds, documents, length)
             at = table["start"].to_numpy()[row]
-            yield pa.RecordBatch.from_arrays([pa.array(documents[row]), pa.array((at + start).astype(np.int32)), pa.array((at + stop).astype(np.int32))], ["doc_id", "start", "stop"])
+            yield pa.RecordBatch.from_arrays([pa.array(documents[row]), pa.array((at + start).astype(np.int32)), pa.array((at + stop).astype(np.int32)), pa.nulls(len(row), pa.int64())], ["doc_id", "start", "stop", "string"])
 
         for batch in batches:
+            large = batch.column("anchor").is_null()
+            if large.true_count:
+                for part in by_size(iter([batch.filter(large)]), "segment"):
+                    yield single_strings(part, length)
+                batch = batch.filter(pc.invert(large))
+                if not len(batch):
+                    continue
             anchors = batch.column("anchor").to_numpy()
             cuts = np.concatenate(([0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, [len(batch)]))
             taken = 0
@@ -200,11 +224,12 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         docs.mapInArrow(find, "anchor long, content long, doc_id long, start int, size int")
         .withColumn("first", F.min("doc_id").over(equal))
         .withColumn("low", F.min("content").over(by_anchor)).withColumn("high", F.max("content").over(by_anchor))
+        .withColumn("bytes", F.sum(F.when(~copied, F.col("size").cast("long"))).over(by_anchor))
         .where(copied | compared)
     )
     shared = saved(found.groupBy("doc_id").agg(
         F.collect_list(F.when(copied, F.struct("start", (F.col("start") + F.col("size")).alias("stop")))).alias("copies"),
-        F.collect_list(F.when(compared, F.struct("anchor", "start", "size"))).alias("places"),
+        F.collect_list(F.when(compared, F.struct(F.when(F.col("bytes") <= LARGE_BYTES, F.col("anchor")).alias("anchor"), "start", "size"))).alias("places"),
     ), "shared-anchors")
     places = shared.where(F.size("places") > 0).select("doc_id", "places")
     own = F.encode("text", "UTF-8")
@@ -212,10 +237,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     work = (
         docs.join(places.hint("merge"), "doc_id").select("doc_id", own.alias("data"), "places")
         .select("doc_id", F.explode(pieces).alias("piece")).select("doc_id", "piece.*")
-        .repartition("anchor").sortWithinPartitions("anchor")
+        .repartition(F.coalesce("anchor", F.xxhash64("doc_id"))).sortWithinPartitions("anchor")
     )
-    runs = saved(work.mapInArrow(merge, "doc_id long, start int, stop int"), "repeats")
-    runs = runs.union(shared.select("doc_id", F.inline("copies")))
+    merged = saved(work.mapInArrow(merge, "doc_id long, start int, stop int, string long"), "repeats")
+    strings = merged.where("string is not null")
+    earliest = strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
+    again = strings.join(earliest.hint("merge"), "string").where("doc_id > first")
+    runs = merged.where("string is null").select("doc_id", "start", "stop").union(again.select("doc_id", "start", "stop")).union(shared.select("doc_id", F.inline("copies")))
     by_document = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary"
     return docs.join(by_document.hint("merge"), "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(cut, schema)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import drop_lines
+from postlens.llm import repeated_text
 from postlens.llm.graph import connected_components
 from postlens.llm.lines import drop_recurring_lines
 from postlens.llm.near_duplicates import near_duplicates
@@ -50,17 +51,21 @@ def test_near_duplicates_equal_brute_force(spark, size, percent):
     assert len(set(expected.values())) < len(expected) - 2
 
 
-def test_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("large_bytes", [repeated_text.LARGE_BYTES, 150])
+def test_repeats_equal_brute_force(spark, monkeypatch, large_bytes):
+    monkeypatch.setattr(repeated_text, "LARGE_BYTES", large_bytes)
+    shared = " ".join(words(70, 20))
+    rows = [*documents(), *((100 + k, f"{' '.join(words(k, 9))} {shared} {' '.join(words(k + 50, 9))}", *[None] * 5) for k in range(20))]
     seen: dict[bytes, int] = {}
     expected = {}
-    for doc_id, text, *_ in documents():
+    for doc_id, text, *_ in rows:
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
         for k in range(len(data) - 49):
             if seen.setdefault(data[k : k + 50], doc_id) < doc_id:
                 gone[k : k + 50] = True
         expected[doc_id] = (len(data), np.frombuffer(data, np.uint8)[~gone].tobytes())
-    found = remove_repeats(table(spark)).collect()
+    found = remove_repeats(table(spark, rows)).collect()
     assert {x.doc_id: (x.n_bytes, bytes(x.kept)) for x in found} == expected
     assert sum(len(x.removed) for x in found) >= 3
 
