@@ -65,7 +65,8 @@ def apply_changes(changes: DataFrame, store: str, batch: str, tokenizer_path: st
 
     Each row is the state of a document after the change: its text and group, or
     ``deleted``. Documents that the store knows are revised, others are added; deleting an
-    unknown one does nothing. Of several rows for a document in a batch, a deletion wins,
+    unknown one does nothing. A deletion holds for the totals of every tokenizer version,
+    a revision for those of this one. Of several rows for a document in a batch, a deletion wins,
     then the highest token count. Null is an id, a source and a language like any other,
     a null text has no tokens, and a null ``deleted`` is false.
     """
@@ -79,10 +80,11 @@ def apply_changes(changes: DataFrame, store: str, batch: str, tokenizer_path: st
         "doc_id", "new.source", "new.lang", version.alias("tokenizer"), F.lit(1).cast("long").alias("n_docs"), "new.n_tokens"
     )
     if committed_batches(spark, store):
-        known = _read(spark, store, "ledger", _LEDGER).where(F.col("tokenizer") == version).alias("known")
-        touched = changes.select(F.col("doc_id").alias("touched")).distinct()
+        known = _read(spark, store, "ledger", _LEDGER).alias("known")
+        touched = changes.groupBy(F.col("doc_id").alias("touched")).agg(F.max(F.coalesce("deleted", F.lit(False))).alias("gone"))
+        concerned = F.col("known.doc_id").eqNullSafe(F.col("touched")) & (F.col("gone") | (F.col("tokenizer") == version))
         retracted = (
-            known.join(touched, F.col("known.doc_id").eqNullSafe(F.col("touched")), "left_semi")
+            known.join(touched, concerned, "left_semi")
             .groupBy("doc_id", *GROUP)
             .agg(F.sum(-F.col("n_docs")).alias("n_docs"), F.sum(-F.col("n_tokens")).alias("n_tokens"))
             .where("n_docs != 0")

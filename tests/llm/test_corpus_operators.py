@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 
 import numpy as np
 import pytest
@@ -58,6 +59,15 @@ def test_totals_follow_changes_and_ignore_replays(spark, scratch_dir):
     assert change(second, "2") == after
 
 
+def test_deleted_documents_leave_the_totals_of_every_tokenizer(spark, scratch_dir):
+    other = shutil.copy(default_tokenizer(), f"{scratch_dir}/other.json")
+    schema = "doc_id long, source string, lang string, text string, deleted boolean"
+    batches = [([(1, "a", "en", "one", False), (2, "a", "en", "two", False)], default_tokenizer()), ([(1, "a", "en", None, True), (2, "a", "en", "two", False)], other)]
+    for k, (rows, tokenizer) in enumerate(batches):
+        apply_changes(spark.createDataFrame(rows, schema), f"{scratch_dir}/store", str(k), tokenizer)
+    assert [x.n_docs for x in totals(spark, f"{scratch_dir}/store").collect()] == [1, 1]
+
+
 def test_contamination_equals_brute_force(spark):
     def split(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
