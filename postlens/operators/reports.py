@@ -10,10 +10,13 @@ it is exchanged. Top-k reports end in ``orderBy().limit()``, which plans as
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.session import checkpointed
+from postlens.session import checkpointed, work_path
+from postlens.sources.writers import write_table
 
 from postlens.functions import text as T
 from postlens.functions import time as TM
@@ -124,6 +127,65 @@ def hashtag_counts(tweets: DataFrame) -> DataFrame:
     return hashtag_occurrences(tweets).groupBy("hashtag").agg(F.count(F.lit(1)).alias("count"))
 
 
+def hashtag_associations(tweets: DataFrame) -> DataFrame:
+    """Pairs of hashtags that stand together in a row, with the rows holding both and their lift.
+
+    Lift is how many times more rows hold both than if the two were used independently. Rows
+    are counted by their set of hashtags first: captures and retweets repeat the same sets, so
+    a popular set is turned into pairs once, however many rows hold it. A row with very many
+    hashtags gives its pairs one by one.
+    """
+    tags = F.array_sort(F.array_distinct(F.array_compact(F.col("entities.hashtags.text"))))
+    sets = write_table(
+        tweets.select(tags.alias("tags")).where(F.size("tags") > 0).groupBy("tags").agg(F.count("*").alias("posts")),
+        work_path(tweets.sparkSession, "hashtag_sets"),
+    )
+    holding = sets.select(F.explode("tags").alias("tag"), "posts").groupBy("tag").agg(F.sum("posts").alias("held"))
+    pairs = (
+        sets.where(F.size("tags") > 1)
+        .select("posts", "tags", F.posexplode("tags").alias("at", "tag_a"))
+        .select("posts", "tag_a", F.explode(F.expr("slice(tags, at + 2, size(tags))")).alias("tag_b"))
+        .groupBy("tag_a", "tag_b").agg(F.sum("posts").alias("posts"))
+    )
+    everything = sets.select(F.sum("posts").cast("double")).scalar()
+    first, second = (holding.select(F.col("tag").alias(f"tag_{x}"), F.col("held").alias(f"held_{x}")) for x in "ab")
+    lift = F.col("posts") * everything / (F.col("held_a").cast("double") * F.col("held_b"))
+    return pairs.join(first, "tag_a").join(second, "tag_b").select("tag_a", "tag_b", "posts", lift.alias("lift"))
+
+
+def all_reports(scored: DataFrame, location: str = "USA", min_per_minute: int = 3) -> DataFrame:
+    """Every descriptive report of posts with a valence ``score``, from one scan: ``report``, ``item``, ``count``.
+
+    Each post is turned into the items it counts for in all reports, and one aggregation
+    counts them; counts are added up within each task first. For ``friends``, time and number
+    of friends make one number, whose largest value belongs to the author's latest post.
+    """
+    def item(report: str, value: Column, counts: Column | None = None) -> Column:
+        known = value.isNotNull() if counts is None else counts
+        return F.when(known, F.struct(F.lit(report).alias("report"), value.cast("string").alias("item")))
+
+    place, author, posted = F.col("user.location"), F.col("user.id_str"), TM.parse_post_time("created_at")
+    items = F.array_compact(F.array(
+        item("langs", F.col("lang")), item("country", F.col("place.country_code")), item("usa", place, place.contains(location)),
+        item("authors", author), item("devices", F.col("source")),
+        item("minutes", F.substring("created_at", 12, 5), F.lit(True)), item("verified", F.col("user.verified"), F.lit(True)),
+        item("sentiment", F.when(F.col("score") > 0, "Positive").when(F.col("score") < 0, "Negative").otherwise("Neutral")),
+        item("friends", author, author.isNotNull() & posted.isNotNull()),
+    ))
+    tags = F.transform(F.array_compact(F.col("entities.hashtags.text")), lambda tag: F.struct(F.lit("hashtags").alias("report"), tag.alias("item")))
+    # Above all friend counts; unknown ones count as 0 and known ones from 1.
+    step = F.lit(Decimal(10**19))
+    latest = F.unix_seconds(posted) * step + F.coalesce(F.col("user.friends_count") + 1, F.lit(0))
+    rows = scored.select(
+        F.explode(F.concat(items, F.coalesce(tags, F.array()))).alias("at"), latest.cast("decimal(38,0)").alias("latest"), F.lit(1).alias("n")
+    ).select("at.*", "latest", "n")
+    zeros = scored.sparkSession.createDataFrame([("sentiment", x, None, 0) for x in ("Positive", "Negative", "Neutral")], rows.schema)
+    counted = rows.union(zeros).groupBy("report", "item").agg(F.sum("n").alias("n"), F.max(F.when(F.col("report") == "friends", F.col("latest"))).alias("latest"))
+    friends = F.nullif(F.pmod("latest", step), F.lit(0)).cast("bigint") - 1
+    return counted.where((F.col("report") != "minutes") | (F.col("n") >= min_per_minute)).select(
+        "report", "item", F.when(F.col("report") == "friends", friends).otherwise(F.col("n")).alias("count"))
+
+
 def top_k(df: DataFrame, by: str, key: str, k: int = 10) -> DataFrame:
     """First ``k`` rows by ``by`` descending, then ``key`` ascending."""
     return df.orderBy(F.desc(by), F.asc(key)).limit(k)

@@ -21,6 +21,7 @@ from postlens.plans.reports import COUNTRY_COUNTS_SQL, HASHTAG_COUNTS_SQL, KEYWO
 from postlens.session import ensure_utc, work_path
 from postlens.sources import tables
 from postlens.sources import writers as W
+from postlens.sources.json_archive import allow_repeated_keys, line_fault
 from postlens.sources.json_archive import parse_tweet_lines as parse_lines_op
 
 
@@ -198,6 +199,42 @@ def merge_archive_into_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------ load with quarantine
+
+def load_archive(lines: DataFrame, posts_path: str, quarantine_path: str) -> None:
+    """Write the usable posts of ``lines(archive_file, line_id, line)`` and set all other lines aside.
+
+    The post table holds one row per id, from the line with the smallest ``line_id``. The
+    quarantine table holds every other line unchanged, with its ``status``: a fault of the
+    line itself, or ``repeated``. Lines are judged once, in a table of their own.
+    """
+    spark = lines.sparkSession
+    allow_repeated_keys(spark)
+    post_id = F.try_variant_get(F.try_parse_json("line"), "$.id", "bigint")
+    judged = W.write_table(
+        lines.select("archive_file", "line_id", "line", line_fault(F.col("line")).alias("status"))
+        .withColumn("post_id", F.when(F.col("status").isNull(), post_id)),
+        work_path(spark, "judged_lines"),
+    )
+    usable = judged.where("status is null")
+    # The line id takes part in both joins, so a post repeated very often does not meet in one task.
+    first = usable.groupBy("post_id").agg(F.min("line_id").alias("line_id"))
+    kept = usable.join(first, ["post_id", "line_id"], "left_semi")
+    parse_lines_op(kept.select("archive_file", "line_id", "line")).write.parquet(posts_path)
+    repeated = usable.join(first, ["post_id", "line_id"], "left_anti").withColumn("status", F.lit("repeated"))
+    columns = ["archive_file", "line_id", "line", "status"]
+    judged.where("status is not null").select(columns).union(repeated.select(columns)).write.parquet(quarantine_path)
+
+
+def archive_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each archive file by what became of them, counted in the tables that the load wrote."""
+    posts, quarantine = work_path(spark, "loaded_posts"), work_path(spark, "quarantine")
+    load_archive(tables.archive_lines(spark, data_dir), posts, quarantine)
+    loaded = spark.read.parquet(posts).select("archive_file", F.lit("loaded").alias("status"))
+    outcomes = loaded.union(spark.read.parquet(quarantine).select("archive_file", "status"))
+    return outcomes.groupBy("archive_file", "status").agg(F.count("*").alias("lines"))
+
+
 # ------------------------------------------------------------------ collector
 
 def _read_cursor(spark: SparkSession, archive_dir: str, default: int) -> int:

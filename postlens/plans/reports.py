@@ -106,6 +106,21 @@ def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.hashtag_counts(_tweets(spark, data_dir))
 
 
+HASHTAG_ASSOCIATIONS_SQL = """
+WITH s AS (SELECT row_number() OVER () AS row_id, list_distinct(list_transform(entities.hashtags, lambda h: h.text)) AS tags FROM tweets),
+t AS (SELECT row_id, tag FROM (SELECT row_id, unnest(tags) AS tag FROM s) WHERE tag IS NOT NULL),
+h AS (SELECT tag, count(*) AS held FROM t GROUP BY tag),
+p AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts FROM t a JOIN t b ON a.row_id = b.row_id AND a.tag < b.tag GROUP BY 1, 2)
+SELECT tag_a, tag_b, posts, posts * (SELECT count(DISTINCT row_id) FROM t)::DOUBLE / (x.held::DOUBLE * y.held) AS lift
+FROM p JOIN h x ON x.tag = tag_a JOIN h y ON y.tag = tag_b
+"""
+
+
+def hashtag_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags used together, and how much more often than chance."""
+    return R.hashtag_associations(_tweets(spark, data_dir))
+
+
 TOP_HASHTAGS_SQL = f"""
 SELECT hashtag, count FROM ({HASHTAG_COUNTS_SQL}) ORDER BY count DESC, hashtag LIMIT 10
 """

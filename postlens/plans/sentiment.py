@@ -10,7 +10,10 @@ from postlens.functions import lexicon as LX
 from postlens.functions import sql as SQLF
 from postlens.functions import text as T
 from postlens.operators import political as P
+from postlens.plans import reports as PR
 from postlens.plans.reports import POST_TIME_EXPR
+from postlens.ml import topics as TP
+from postlens.operators import reports as R
 from postlens.operators import sentiment as S
 from postlens.session import ensure_utc, work_path
 from postlens.sources import tables
@@ -103,6 +106,35 @@ def valence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.valence_counts(_valence_scored(spark, data_dir))
 
 
+_SIMPLE_REPORTS = {
+    "langs": PR.LANGUAGE_COUNTS_SQL, "country": PR.COUNTRY_COUNTS_SQL, "usa": PR.LOCATION_COUNTS_SQL, "authors": PR.USER_POST_COUNTS_SQL,
+    "hashtags": PR.HASHTAG_COUNTS_SQL, "verified": PR.VERIFIED_COUNTS_SQL, "sentiment": VALENCE_COUNTS_SQL,
+    "devices": "SELECT source, count(*) FROM tweets WHERE source IS NOT NULL GROUP BY 1",
+    "minutes": "SELECT substr(created_at, 12, 5), count(*) FROM tweets GROUP BY 1 HAVING count(*) >= 3",
+    "friends": f"""WITH r AS (SELECT "user".id_str AS id, "user".friends_count AS friends, {POST_TIME_EXPR.format(c='created_at')} AS t FROM tweets),
+                   m AS (SELECT id, max(t) AS t FROM r GROUP BY id)
+                   SELECT r.id, max(r.friends) FROM r JOIN m ON r.id = m.id AND r.t = m.t GROUP BY r.id""",
+}
+
+ARCHIVE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, CAST(item AS VARCHAR) AS item, count FROM ({sql}) r(item, count)" for name, sql in _SIMPLE_REPORTS.items()
+)
+
+
+def archive_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """All descriptive reports of the post archive, each saved whole in a folder of its own under ``path``."""
+    path = path or work_path(spark, "archive_report")
+    reports = R.all_reports(_valence_scored(spark, data_dir))
+    reports.write.partitionBy("report").parquet(path)
+    return spark.read.schema(reports.schema).parquet(path).select("report", "item", "count")
+
+
+def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten topics of the English posts, each with its ten weightiest words."""
+    posts = tables.tweets(spark, data_dir).where("lang = 'en'")
+    return TP.post_topics(posts, tables.term_list(spark, data_dir, "stop"))
+
+
 HASHTAG_VALENCE_SUMMARY_SQL = f"""
 WITH r AS ({_VALENCE_ROWS_SQL}),
 h AS (SELECT DISTINCT rid, unnest(list_transform(entities.hashtags, lambda x: x.text)) AS hashtag, score FROM r)

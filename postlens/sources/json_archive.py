@@ -70,30 +70,39 @@ def _typed(value: Column, t: T.DataType) -> Column:
 # Columns that the archive readers return.
 FLAT_COLUMNS = ("id", "created_at", "full_text", "lang", "retweet_count", "user_id_str", "hashtags")
 
+#: Why a line is not loaded; the first reason that fits counts.
+LINE_FAULTS = ("blank", "malformed", "not_object", "no_id", "no_text")
+
 
 def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
 
 
-def is_json_object(line: Column, parsed: Column) -> Column:
-    """True when ``line`` is one JSON object.
+def is_json_value(line: Column) -> Column:
+    """True when the whole line is one valid JSON value.
 
-    ``parsed`` is ``from_json`` of the line with a corrupt-record field. A clean
-    parse of a line that starts with '{' and ends with '}' is an object; a line flagged corrupt is
-    re-checked with ``json_object_keys`` (null for invalid JSON or non-objects),
-    since a type mismatch in one field also flags the record.
+    The parser stops after the first value. As the only element of an array and as the only
+    field of an object, the line must be one value from its first to its last character: no
+    text can close both and go on.
     """
-    # The parser stops after the first value and forgives single quotes. As the only
-    # element of an array, the line must be one valid value from its first to its last character.
     listed = F.concat(F.lit("["), line, F.lit("]"))
-    whole = line.rlike("^\\s*\\{") & F.try_parse_json(listed).isNotNull() & (F.json_array_length(listed) == 1)
+    named = F.concat(F.lit('{"value":'), line, F.lit("}"))
     return F.coalesce(
-        whole
-        & (parsed[CORRUPT].isNull() | F.json_object_keys(line).isNotNull()),
+        F.try_parse_json(listed).isNotNull() & (F.json_array_length(listed) == 1) & F.try_parse_json(named).isNotNull(),
         F.lit(False),
     )
 
 
+def is_json_object(line: Column) -> Column:
+    """True when the whole line is one JSON object."""
+    return is_json_value(line) & line.rlike("\\A[ \\t\\r\\n]*\\{")
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """An object that repeats a key is valid JSON; the session's VARIANT parser has to be told."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line", schema: T.StructType = POST_SCHEMA) -> DataFrame:
     """Adds ``_post`` (the parsed struct, null for non-objects) and ``_is_post``.
 
@@ -101,18 +110,33 @@ def parse_lines(lines: DataFrame, line_col: str = "line", schema: T.StructType =
     string: Spark's JSON reader would otherwise turn a number or an object in a
     string field into its text.
     """
-    # An object that repeats a key is valid JSON.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_keys(lines.sparkSession)
     raw_schema = _with_corrupt(_variant_strings(schema))
     parsed = F.from_json(F.col(line_col), raw_schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     with_parsed = lines.withColumn("_parsed", parsed)
-    ok = is_json_object(F.col(line_col), F.col("_parsed"))
+    ok = is_json_object(F.col(line_col))
     post = F.struct(*[_typed(F.col("_parsed")[f.name], f.dataType).alias(f.name) for f in schema.fields])
     return with_parsed.withColumn("_is_post", ok).withColumn(
         "_post", F.when(F.col("_is_post"), post)
     ).drop("_parsed")
 
 
+def line_fault(line: Column) -> Column:
+    """The first of ``LINE_FAULTS`` that a raw line has; null for a post with a 64-bit ``id`` and a ``full_text``."""
+    value = F.try_parse_json(line)
+
+    def kind(path: str) -> Column:
+        return F.coalesce(F.schema_of_variant(F.variant_get(value, path, "variant")), F.lit(""))
+
+    return (
+        F.when(F.coalesce(line.rlike("\\A[ \\t\\r\\n]*\\z"), F.lit(True)), "blank")
+        .when(~is_json_value(line), "malformed")
+        .when(~is_json_object(line), "not_object")
+        .when(kind("$.id") != "BIGINT", "no_id")
+        .when(kind("$.full_text") != "STRING", "no_text")
+    )
+
+
 def flatten_post(post: Column) -> list[Column]:
     return [
         post["id"].alias("id"),
