@@ -18,8 +18,10 @@ SEED = 2020
 MAX_WORDS = 1 << 18
 ROWS_PER_PARTITION = 10_000
 #: Passes over small samples of the posts, each large enough to see every topic.
-STEPS = 40
+STEPS = 20
 SAMPLE = 0.1
+#: Steps whose samples weigh about the same; the default of 1,024 suits far longer training.
+WARM_UP = 10
 
 
 def post_topics(posts: DataFrame, stop_words: DataFrame, topics: int = 10, terms: int = 10, seed: int = SEED) -> DataFrame:
@@ -47,7 +49,7 @@ def post_topics(posts: DataFrame, stop_words: DataFrame, topics: int = 10, terms
         documents.repartition(parts, F.xxhash64("id", "words")).sortWithinPartitions("id", "words")
     ).select("features").persist()
     try:
-        model = LDA(k=topics, seed=seed, maxIter=STEPS, subsamplingRate=SAMPLE, optimizer="online").fit(vectors)
+        model = LDA(k=topics, seed=seed, maxIter=STEPS, subsamplingRate=SAMPLE, learningOffset=WARM_UP, optimizer="online").fit(vectors)
     finally:
         vectors.unpersist()
     weights = model.describeTopics(min(terms, len(vocabulary)))

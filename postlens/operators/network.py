@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from postlens.functions import text as T
 from postlens.operators.graph import connected_groups, influence
+from postlens.session import work_path
+from postlens.sources.writers import write_table
 
 RETWEETED_NAME = "^RT @([A-Za-z0-9_]+):"
 #: Two authors are linked when they post the same words at most this many seconds apart.
@@ -62,7 +64,10 @@ def coordinated_groups(posts: DataFrame, seconds: int = CAMPAIGN_SECONDS) -> Dat
     """
     micros = F.unix_micros("arrival_ts")
     length = seconds * 1_000_000
-    slots = posts.select("author_id", micros.alias("at"), F.floor(micros / F.lit(length)).alias("slot"), F.sha2("words", 256).alias("text"))
+    slots = write_table(
+        posts.select("author_id", micros.alias("at"), F.floor(micros / F.lit(length)).alias("slot"), F.sha2("words", 256).alias("text")),
+        work_path(posts.sparkSession, "campaign_slots"),
+    )
     # Slots sort behind all authors, so a group's smallest node is an author.
     name = F.concat_ws(" ", F.lit("slot"), "text", "slot")
     members = slots.select(F.col("author_id").alias("a"), name.alias("b")).distinct()

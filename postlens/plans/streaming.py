@@ -5,12 +5,16 @@ the query's sink back as a table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.functions import lexicon as LX
 from postlens.plans.sentiment_model import saved_model
 from postlens.session import ensure_utc, work_path
 from postlens.sources import tables
+from postlens.streaming import boards as BD
 from postlens.streaming import relay as RL
 
 LATEST_WINDOW_VIEW = "latest_hashtag_window"
@@ -196,17 +200,50 @@ def stream_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_latest(session: SparkSession, sink: str) -> None:
-    counts = RL.latest_versions(session, sink, ["window_start", "tag"], ["count"])
-    RL.latest_window_ranking(counts).createOrReplaceGlobalTempView(LATEST_WINDOW_VIEW)
+    tags = BD.read_boards(session, sink).select("window_start", F.col("item").alias("tag"), "count")
+    RL.latest_window_ranking(tags).createOrReplaceGlobalTempView(LATEST_WINDOW_VIEW)
 
 
 def stream_latest_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest window's hashtag ranking, read through its fixed SQL name."""
-    _run_versioned(spark, data_dir, "latest_window", RL.hashtag_counts, ["window_start", "tag"], ["count"],
-                   after=_publish_latest)
+    """The newest completed window's hashtag ranking, read through its fixed SQL name."""
+    ensure_utc(spark)
+    BD.replay_boards(spark, tables.stream_path(data_dir, "wire_lines"), BD.hashtag_items(),
+                     lambda counts: BD.rank_boards(counts.where("board = 'hashtags'")), work_path(spark, "latest_window"), _publish_latest)
     return spark.table(f"global_temp.{LATEST_WINDOW_VIEW}")
 
 
+LIVE_TREND_BOARDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT window_start, '{board}' AS board, item, count FROM ({sql}) r(window_start, item, count)"
+    for board, sql in (("hashtags", STREAM_TOP_HASHTAGS_SQL), ("urls", STREAM_URL_COUNTS_SQL), ("mood", STREAM_KEYWORD_SENTIMENT_SQL),
+                       ("devices", STREAM_DEVICE_COUNTS_SQL), ("locations", STREAM_LOCATION_COUNTS_SQL))
+)
+
+
+def live_trend_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All live boards of the relay from one stream, published window by window as they complete."""
+    ensure_utc(spark)
+    path = tables.stream_path(data_dir, "wire_lines")
+    BD.replay_boards(spark, path, BD.board_items(), BD.rank_boards, work_path(spark, "trend_boards"), BD.publish_boards)
+    boards = [spark.table(f"global_temp.{BD.VIEW_PREFIX}{name}").withColumn("board", F.lit(name)) for name in BD.BOARDS]
+    return reduce(DataFrame.unionByName, boards).select("window_start", "board", "item", "count")
+
+
+STREAM_AUTHOR_BURSTS_SQL = f"""
+WITH p AS (SELECT {_WS} AS window_start, string_split(value, '~@') AS pieces FROM author_lines),
+a AS (SELECT window_start, trim(pieces[len(pieces)], ' ') AS author_id FROM p WHERE len(pieces) >= 4)
+SELECT window_start, author_id, count(*) AS lines FROM a
+WHERE regexp_full_match(author_id, '[0-9]+') GROUP BY 1, 2 HAVING count(*) >= 5
+"""
+
+
+def stream_author_bursts(spark: SparkSession, data_dir: str, least: int = 5) -> DataFrame:
+    """Authors with ``least`` or more lines in one 20-second window, reported when the window is complete."""
+    ensure_utc(spark)
+    found = BD.replay_boards(spark, tables.stream_path(data_dir, "author_lines"), BD.author_items(),
+                             lambda counts: BD.bursts(counts, least), work_path(spark, "author_bursts"))
+    return found.select("window_start", F.col("item").alias("author_id"), F.col("count").alias("lines"))
+
+
 def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First ten lines of each window."""
     base = work_path(spark, "preview")

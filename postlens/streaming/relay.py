@@ -116,6 +116,11 @@ def _start_with_state_partitions(writer, spark: SparkSession, state_partitions:
         spark.conf.set(key, before)
 
 
+def start_stateful(writer, spark: SparkSession, live: bool, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a stateful query: for good when ``live``, else over all that is there, waiting for its end."""
+    return _finish(_start_with_state_partitions(_trigger(writer, live), spark, state_partitions), live)
+
+
 def start_versioned(agg: DataFrame, sink: str, checkpoint: str, live: bool = False, after=None,
                     state_partitions: int | None = None, keys=None, values=None,
                     compact_every: int = 0) -> StreamingQuery:
@@ -286,7 +291,8 @@ def preview_writer(sink: str, n: int = 10, console: bool = False):
 
     The first ``n`` lines of a window over all batches are among the union of
     the per-batch first ``n``, so the reader re-ranks that small union. With
-    ``console=True`` the preview of every window touched by the batch is shown.
+    ``console=True`` the preview of every window is shown once, whole, when lines have
+    arrived that are later than its end by the accepted lateness.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -301,16 +307,24 @@ def preview_writer(sink: str, n: int = 10, console: bool = False):
         )
         firsts.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
         if console:
-            touched = firsts.select("window_start").distinct()
-            shown = read_preview(batch.sparkSession, sink, n).join(touched, "window_start", "left_semi")
-            shown.orderBy("window_start", "position").show(n * 100, truncate=False)
+            closed = completed_previews(batch.sparkSession, sink, batch_id, n).orderBy("window_start", "position")
+            closed.show(max(1, closed.count()), truncate=False)
 
     return write
 
 
+def completed_previews(spark: SparkSession, sink: str, batch_id: int, n: int = 10) -> DataFrame:
+    """Previews of the windows that batch ``batch_id`` completed."""
+    newest = spark.read.parquet(sink).where(F.col("batch_id") <= batch_id).agg(
+        F.max("arrival_ts").alias("now"), F.max(F.when(F.col("batch_id") < batch_id, F.col("arrival_ts"))).alias("before"))
+    end = F.col("window_start") + F.expr(f"INTERVAL {WINDOW}") + F.expr(f"INTERVAL {LATENESS}")
+    done = (end <= F.col("now")) & F.coalesce(end > F.col("before"), F.lit(True))
+    return read_preview(spark, sink, n).join(F.broadcast(newest), done).drop("now", "before")
+
+
 def start_preview(lines: DataFrame, sink: str, checkpoint: str, n: int = 10, live: bool = False,
                   console: bool = False) -> StreamingQuery:
-    """Keep each window's first ``n`` lines; with ``console=True`` also print each updated window's preview."""
+    """Keep each window's first ``n`` lines; with ``console=True`` also print each completed window's preview."""
     w = lines.writeStream.foreachBatch(preview_writer(sink, n, console)).option("checkpointLocation", checkpoint)
     return _finish(_trigger(w, live).start(), live)
 

@@ -10,7 +10,7 @@ import os
 from collections import Counter
 
 TABLES = (
-    "tweets", "archive_lines", "wire_lines", "corpus_posts",
+    "tweets", "archive_lines", "wire_lines", "author_lines", "corpus_posts",
     "valence_lexicon", "polarity_lexicon", "term_lists",
 )
 

@@ -28,7 +28,9 @@ def test_cleaning_is_idempotent(spark, texts):
 @SETTINGS
 @given(TEXTS)
 def test_decode_undoes_encode(spark, texts):
-    rows = [(i, t.replace("~@", ""), f"loc{i % 3}", f"src{i}") for i, t in enumerate(texts)]
+    # Line feeds are deleted from a record's text, which must not leave a separator behind.
+    texts = [t for t in texts if "~@" not in t.replace("\n", "")]
+    rows = [(i, t, f"loc{i % 3}", f"src{i}") for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "id long, full_text string, location string, source string")
     posts = df.select("id", "full_text", "source", F.struct(F.col("location").alias("location")).alias("user"))
     wire = FL.encode_wire_records(posts)
