@@ -137,7 +137,7 @@ def _pack_shard(
                 "padded_length": padded,
                 "token_ids": np.concatenate([*parts, np.full(padded - filled, pad_id, np.uint32)]).astype("<u4").tobytes(),
                 "pieces": [
-                    {"doc_id": int(names[d]), "start": start, "length": length, "offset": int(o), "doc_tokens": int(sizes[d])}
+                    {"doc_id": names[d], "start": start, "length": length, "offset": int(o), "doc_tokens": int(sizes[d])}
                     for (d, start, length), o in zip(pieces, inside)
                 ],
             })
@@ -160,8 +160,8 @@ def pack_documents(
 
     One row per window: its id, its tokens (little-endian 32-bit ids, padded to ``window``
     unless their number is a power of two), and the pieces of documents in it. A null or
-    empty text is its end id alone; rows that repeat a document are packed again; an empty
-    table gives no windows; other columns are ignored.
+    empty text is its end id alone; a null id stays null; rows that repeat a document are
+    packed again; an empty table gives no windows; other columns are ignored.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +181,7 @@ def pack_documents(
 
         for batch in by_size(batches, "text"):
             ids, offsets = encoder.encode(batch.column("text"))
-            for part, values in zip(shard, (ids, batch.column("doc_id").to_numpy(zero_copy_only=False), np.diff(offsets))):
+            for part, values in zip(shard, (ids, np.array(batch.column("doc_id").to_pylist(), object), np.diff(offsets))):
                 part.append(values)
             held += len(ids)
             if held >= SHARD_TOKENS:
