@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_lines
 from postlens.llm import repeated_text
@@ -131,6 +132,26 @@ def test_lines_that_differ_in_names_share_a_template(spark, line):
     assert lines_left(spark, lines) == [[lines[0]], [], [], []]
 
 
+def test_an_unlike_line_does_not_hide_a_template(spark):
+    # Made-up lines: all start and end alike, and the first has other words between.
+    middle = [re.sub("[0-9]", "", " ".join(words(k, 16))) for k in (1, 2)]
+    lines = [f"it was said {middle[0]} so it ended"] + [f"it was said {name} {middle[1]} {name[::-1]} so it ended" for name in ("anna", "paul", "maria", "john")]
+    lines[0] = lines[0].replace("said", "said and also")
+    assert len({len(x.split()) for x in lines}) == 1
+    assert lines_left(spark, lines) == [[lines[0]], [lines[1]], [], [], []]
+
+
+def test_columns_named_like_added_ones_stay(spark):
+    docs = table(spark, [(k, "one long line of this text that all of them hold\nown " + "x" * k, *[None] * 5) for k in range(4)])
+    for name in ("places", "document", "n_lines", "n_dropped", "row", "a.b"):
+        docs = docs.withColumn(name, F.col("doc_id") * 7)
+    found = drop_recurring_lines(docs)
+    assert found.columns == [*docs.columns, "n_lines_", "n_dropped_"]
+    for x in found.collect():
+        assert {x[name] for name in ("places", "document", "n_lines", "n_dropped", "row", "a.b")} == {x.doc_id * 7}
+        assert x.n_dropped_ == (x.doc_id > 0)
+
+
 def test_lines_with_equal_ends_only_stay(spark):
     plain = [re.sub("[0-9]", "", " ".join(words(k, 30))) for k in range(5)]
     lines = [f"it was said that {x} and so it ended" for x in plain] + [f"{k} {k + 1} {k + 2} {k + 3} {k + 4}" for k in range(5)]
