@@ -1,51 +1,63 @@
 """The documents of a data folder made into training windows, stage by stage.
 
-Every stage takes ``(spark, docs, data_dir)`` and works on all rows that the stage before
-it kept. ``run`` writes each stage's result to the shared work folder and reads it back,
+Every stage takes ``(spark, docs, data_dir)`` with ``docs`` read from files, and works on all
+rows that the stage before it kept. Each row is judged by itself, whatever its id. ``run`` writes each stage's result to the shared work folder and reads it back,
 so a lost executor never costs more than the stage at hand.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.common import saved
 from postlens.llm.decontamination import contamination
-from postlens.llm.lines import drop_recurring_lines
+from postlens.llm.lines import drop_recurring_lines, free_name
 from postlens.llm.near_duplicates import near_duplicates
 from postlens.llm.packing import default_tokenizer, pack_documents
 from postlens.llm.quality import good_labels, resample
 from postlens.sources.tables import read_table
 
 
+def row_id() -> Column:
+    """Names a row by the file it is read from and its place there; ids may be missing or repeated."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` with an id of their own for each row."""
+    return docs.select(row_id().alias("doc_id"), "text")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for the rejected ids, which grow with the corpus and are therefore never broadcast."""
-    return docs.join(rejected.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` but for the rejected rows, which grow with the corpus and are therefore never broadcast."""
+    rows = docs.select(row_id().alias("rejected_row"), F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"))
+    gone = rejected.select(F.col("doc_id").alias("rejected_row")).hint("merge")
+    return rows.join(gone, "rejected_row", "left_anti").select("row.*")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that resemble those labelled good; the others, toxic ones among them, go."""
-    found = resample(docs, good_labels(read_table(spark, data_dir, "labels")))
-    return without(docs, found.where("not kept"))
+    labels = good_labels(read_table(spark, data_dir, "labels"))
+    labels = docs.select("doc_id", row_id().alias("labelled_row")).join(labels, "doc_id").select(F.col("labelled_row").alias("doc_id"), "good")
+    return without(docs, resample(by_row(docs), labels).where("not kept"))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without recurring lines; those that consisted of nothing else go."""
-    left = drop_recurring_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
-    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    n_dropped = F.col(free_name(docs.columns, "n_dropped"))
+    left = drop_recurring_lines(docs).where((n_dropped == 0) | F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*(F.col(f"`{name}`") for name in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    found = near_duplicates(docs)
-    return without(docs, found.where("not kept"))
+    return without(docs, near_duplicates(by_row(docs)).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that don't repeat the benchmark."""
-    found = contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return without(docs, found.where("contaminated"))
+    return without(docs, contamination(by_row(docs), read_table(spark, data_dir, "benchmark")).where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
