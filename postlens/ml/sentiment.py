@@ -14,7 +14,9 @@ DataFrame operations, for reports and checks that do not need vectors.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -37,7 +39,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.lexicon import letters_only_sql
-from postlens.ml.split import fit_partitions, settled, train_test_split
+from postlens.ml.split import fit_partitions, hash_bucket, settled, train_test_split
 
 SEED = 42
 LABELS = ["negative", "positive"]  # label index 0 and 1
@@ -119,10 +121,14 @@ def fit_featurizer(train: DataFrame, stop_words, text_col: str = "text") -> list
     return [clean, tok, stop, cv, weigh, norm]
 
 
-def classifier(name: str, n_train: int, forest_depth: int = 12):
+#: Factor on the total log loss of the logistic classifier, against |w|^2 / 2.
+LOSS_FACTOR = 5.0
+
+
+def classifier(name: str, n_train: int, forest_depth: int = 12, c: float = LOSS_FACTOR):
     if name == "logistic":
-        # |w|^2 / 2 + C * total log loss with C = 5, as a mean-loss objective.
-        return LogisticRegression(regParam=1.0 / (5.0 * max(n_train, 1)), elasticNetParam=0.0,
+        # |w|^2 / 2 + c * total log loss, as a mean-loss objective.
+        return LogisticRegression(regParam=1.0 / (c * max(n_train, 1)), elasticNetParam=0.0,
                                   maxIter=200, standardization=False, fitIntercept=True,
                                   family="binomial")
     if name == "tree":
@@ -136,17 +142,46 @@ def classifier(name: str, n_train: int, forest_depth: int = 12):
 
 
 def fit_model(train: DataFrame, stop_words, name: str = "logistic", text_col: str = "text",
-              forest_depth: int = 12) -> PipelineModel:
+              forest_depth: int = 12, c: float = LOSS_FACTOR) -> PipelineModel:
     """Fit featurizer and classifier on ``train`` (needs ``text_col`` and a 0/1 ``label``)."""
     n = train.count()
     train = settled(train, [text_col, "label"]) if name == "forest" else fit_partitions(train, n)
     stages = fit_featurizer(train, stop_words, text_col)
     features = PipelineModel(stages=stages).transform(train)
-    clf = classifier(name, n, forest_depth).fit(features)
+    clf = classifier(name, n, forest_depth, c).fit(features)
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=LABELS)
     return PipelineModel(stages=stages + [clf, decode])
 
 
+def cross_validate(rows: DataFrame, stop_words, candidates: list[float], folds: int = 5) -> list[tuple[float, int, int]]:
+    """Rows predicted and rows predicted rightly over all folds, for each loss factor of the logistic classifier.
+
+    ``rows`` need a cleaned ``text`` and a 0/1 ``label``. Equal texts share a fold, so none is both
+    trained on and tested. Each fold's vocabulary and weights come from the other folds and
+    serve all candidates, which are fitted side by side.
+    """
+    fold = F.pmod(hash_bucket("text", SEED), F.lit(folds))
+    right, total = dict.fromkeys(candidates, 0), dict.fromkeys(candidates, 0)
+    for k in range(folds):
+        train, test = rows.where(fold != k), rows.where(fold == k)
+        n = train.count()
+        stages = PipelineModel(stages=fit_featurizer(fit_partitions(train, n), stop_words))
+        seen = stages.transform(fit_partitions(train, n)).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+        unseen = stages.transform(test).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+
+        def score(c: float):
+            predicted = classifier("logistic", n, c=c).fit(seen).transform(unseen)
+            return predicted.agg(F.count("*"), F.count_if(F.col("prediction") == F.col("label"))).first()
+
+        with ThreadPoolExecutor(len(candidates)) as pool:
+            for c, (tested, hit) in zip(candidates, pool.map(score, candidates)):
+                total[c] += tested
+                right[c] += hit
+        seen.unpersist()
+        unseen.unpersist()
+    return [(c, total[c], right[c]) for c in candidates]
+
+
 def training_frame(split_rows: DataFrame) -> DataFrame:
     """Rows in the shape the model expects: post_id, text, label, split."""
     return split_rows.select("post_id", F.col("tweet_txt").alias("text"), "label",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postlens.session import checkpointed
 
 from postlens.functions import lexicon as LX
+from postlens.functions import text as T
 from postlens.functions import time as TM
 from postlens.operators.filters import complete_posts
 
@@ -90,6 +91,53 @@ def political_share_by_day(flagged: DataFrame) -> DataFrame:
     )
 
 
+def trigger_audit(tweets: DataFrame, triggers: list[str]) -> DataFrame:
+    """What each trigger does to the political flag, one row per trigger.
+
+    ``posts`` counts the posts it occurs in, ``inside_only`` those where it only occurs with a
+    letter, digit or underscore beside it, and ``alone`` those that no other trigger flags.
+    Each post is searched once; only counts are shuffled.
+    """
+    edge = "[\\p{L}\\p{Nd}_]"
+    known = F.array(*(
+        F.struct(F.lit(t).alias("term"), F.lit(f"(?<!{edge}){LX.quote_regex(t)}(?!{edge})").alias("free")) for t in triggers
+    ))
+    terms = tweets.sparkSession.createDataFrame([(t,) for t in triggers], "term string")
+    if not triggers:
+        return terms.select("term", *(F.lit(0).cast("long").alias(x) for x in ("posts", "inside_only", "alone")))
+    # The array of one element binds the cleaned text, so that it is not cleaned anew for each trigger.
+    found = F.transform(F.array(T.strip_punctuation("full_text")), lambda text: F.struct(
+        text.alias("text"), F.filter(known, lambda x: F.contains(text, x.term)).alias("hits")))
+    hits = tweets.select(F.explode(found).alias("post")).select("post.text", F.size("post.hits").alias("n"), F.explode("post.hits").alias("hit"))
+    counts = hits.groupBy("hit.term").agg(
+        F.count("*").alias("posts"),
+        F.count_if(~F.rlike("text", F.col("hit.free"))).alias("inside_only"),
+        F.count_if(F.col("n") == 1).alias("alone"),
+    )
+    return terms.join(counts, "term", "left").fillna(0)
+
+
+def political_vocabulary(tweets: DataFrame, triggers: list[str]) -> DataFrame:
+    """Words of political and other posts, scored by how far their use departs from chance.
+
+    The score is the signed root of the chi-squared statistic of word and flag: above 0 for
+    words more common in political posts, null for words that every post holds. Words that
+    contain a trigger are left out.
+    """
+    posts = political_flags(tweets.where("full_text is not null"), triggers).select(
+        "political", F.array_distinct(T.word_pieces(T.strip_punctuation("full_text"))).alias("words"))
+    # A null among the words of each post counts the posts themselves in the same pass.
+    held = posts.select("political", F.explode(F.concat(F.array(F.lit(None).cast("string")), "words")).alias("word"))
+    counts = checkpointed(held.where("word is null or word != ''").groupBy("word").agg(
+        F.sum("political").alias("political_posts"), F.sum(1 - F.col("political")).alias("other_posts")))
+    totals = counts.where("word is null").first()
+    n_political, n_other = (float(x) for x in totals[1:]) if totals else (0.0, 0.0)
+    n, a, b = n_political + n_other, F.col("political_posts"), F.col("other_posts")
+    root = F.sqrt(F.lit(n_political) * n_other * (a + b) * (n - a - b) / F.lit(max(n, 1.0)))
+    words = counts.where(F.col("word").isNotNull() & (LX.political_flag("word", triggers) == 0))
+    return words.withColumn("score", F.try_divide(a * n_other - b * n_political, F.nullif(root, F.lit(0.0))))
+
+
 def political_flags_by_join(tweets: DataFrame, triggers: DataFrame) -> DataFrame:
     """``political_flags`` for a trigger table too large to inline.
 
@@ -99,12 +147,10 @@ def political_flags_by_join(tweets: DataFrame, triggers: DataFrame) -> DataFrame
     with any hit are flagged. Exact for any number of triggers; the work grows
     with text length times the number of distinct trigger lengths.
     """
-    from postlens.functions.text import strip_punctuation
-
     rows = checkpointed(tweets.withColumn("_rid", F.monotonically_increasing_id()))
     terms = triggers.where(F.col("term").isNotNull()).select("term", F.length("term").alias("len"))
     lengths = [r.len for r in terms.select("len").distinct().collect()]
-    cleaned = rows.select("_rid", strip_punctuation("full_text").alias("_c")).where(F.col("_c").isNotNull())
+    cleaned = rows.select("_rid", T.strip_punctuation("full_text").alias("_c")).where(F.col("_c").isNotNull())
     hits = None
     for n in lengths:
         grams = cleaned.select(

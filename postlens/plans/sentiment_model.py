@@ -129,6 +129,22 @@ def sentiment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return MS.accuracy_by_split(PipelineModel.load(path), rows)
 
 
+def sentiment_model_tuning(spark: SparkSession, data_dir: str, candidates: tuple[float, ...] = (0.05, 0.5, 5.0, 50.0),
+                           path: str | None = None) -> DataFrame:
+    """Cross-validated accuracy of each loss factor; the best, fitted to all rows, is saved at ``path``.
+
+    Of equally accurate factors the smallest, which regularises most, is the best.
+    """
+    labelled = labelled_corpus(spark, data_dir).select(
+        F.col("tweet_txt").alias("text"), (F.col("sentiment_description") == "positive").cast("double").alias("label"))
+    rows, stop_words = write_table(labelled, work_path(spark, "tuning_rows")), load_stop_words(spark, data_dir)
+    found = MS.cross_validate(rows, stop_words, sorted(set(candidates)))
+    best = max(found, key=lambda x: (x[2], -x[0]))[0]
+    MS.fit_model(rows, stop_words, "logistic", c=best).write().save(path or work_path(spark, "tuned_sentiment_model"))
+    report = [(c, total, right / total if total else None, c == best) for c, total, right in found]
+    return spark.createDataFrame(report, "c double, rows bigint, accuracy double, best boolean")
+
+
 def save_load_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the fitted model and of the same model loaded back from disk."""
     rows = MS.training_frame(_split_rows(spark, data_dir))

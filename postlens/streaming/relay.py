@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions import lexicon as LX
 from postlens.functions import text as T
+from postlens.operators.network import line_author
 from postlens.operators.sentiment import NEGATIVE_KEYWORDS, POSITIVE_KEYWORDS, any_substring
 
 WIRE_SCHEMA = "wire_seq bigint, arrival_ts timestamp, value string"
@@ -370,3 +371,27 @@ def start_scoring(lines: DataFrame, model: PipelineModel, lex: LX.PolarityLexico
         "path", sink
     ).option("checkpointLocation", checkpoint)
     return _finish(_trigger(w, live).start(), live)
+
+
+BACKGROUND_SCHEMA = "wire_seq bigint, author_id string, archived_posts bigint, verified boolean, followers bigint"
+
+
+def lines_with_background(lines: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Lines that name their author, with the author's row of ``profiles``; unknown authors have 0 archived posts.
+
+    No state is kept, so a line is answered however late it comes.
+    """
+    named = lines.select("wire_seq", line_author("value").alias("author_id")).where("author_id is not null")
+    return named.join(profiles, "author_id", "left").select(
+        "wire_seq",
+        "author_id",
+        F.coalesce("archived_posts", F.lit(0)).alias("archived_posts"),
+        F.coalesce("verified", F.lit(False)).alias("verified"),
+        "followers",
+    )
+
+
+def start_backgrounds(lines: DataFrame, profiles: DataFrame, sink: str, checkpoint: str, live: bool = True) -> StreamingQuery:
+    """Append lines with their author's background to a parquet sink; the checkpoint keeps each line answered once."""
+    w = lines_with_background(lines, profiles).writeStream.format("parquet").outputMode("append")
+    return _finish(_trigger(w.option("path", sink).option("checkpointLocation", checkpoint), live).start(), live)
