@@ -1,13 +1,13 @@
 """Quality classification by importance resampling with hashed n-gram models.
 
 Two generative models give the chance that a document holds a feature: one for target
-text (labelled good), one for raw text (every labelled document). A document's importance
+text (labelled good), one for raw text (every document). A document's importance
 weight is the ratio of the two over its features. Documents are then drawn without
 replacement in proportion to their weights, by adding Gumbel noise to the log weights and
 taking the top k.
 
-Features are hashed words, their first four and six bytes, runs of punctuation, and how
-often a word follows itself.
+Features are hashed words and pairs of neighbouring words, the first four and six bytes of
+words, runs of punctuation, and how often a word follows itself.
 """
 
 from __future__ import annotations
@@ -20,14 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.common import by_size, saved
-from postlens.llm.words import ALPHANUMERIC, find_words, lower_table, mix, span_hasher
+from postlens.llm.words import ALPHANUMERIC, find_words, hash_runs, lower_table, mix, span_hasher
 from postlens.sources.tables import read_table
 
-BUCKETS = 1 << 18
-#: Labelled documents that teach the models, about this many at most; their labels are sent to every task.
+#: Bits of the buckets of features within words, and of those of pairs of words, which follow them.
+WORD_BITS, PAIR_BITS = 18, 20
+BUCKETS = (1 << WORD_BITS) + (1 << PAIR_BITS)
+#: Labelled documents that teach the target model, about this many at most; their labels are sent to every task.
 TAUGHT = 1_000_000
-#: Log ratios are moved this far towards zero: what few labelled documents tell counts for nothing.
-SHRINK = 1.0
+#: Log ratios are moved towards zero by this much, or by so many of their standard errors if that
+#: is more: what few documents tell counts for nothing. Pairs are many, and come and go with groups of copies.
+SHRINK, WORD_ERRORS, PAIR_ERRORS = 1.0, 5.0, 10.0
 #: The weights are raised to this power before sampling, so that noise decides only between like documents.
 SHARPNESS = 20.0
 _SYMBOLS = lower_table(bytes(i for i in range(256) if i >= 128 or i <= 32 or i == 127 or chr(i).isalnum()))
@@ -38,7 +41,8 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = find_words(texts, ALPHANUMERIC)
     owner = np.repeat(np.arange(len(texts)), words.counts)
     hasher = span_hasher(ALPHANUMERIC[words.data])
-    again = np.flatnonzero((words.hashes[1:] == words.hashes[:-1]) & (owner[1:] == owner[:-1]))
+    pairs = np.flatnonzero(owner[1:] == owner[:-1])
+    again = pairs[words.hashes[pairs + 1] == words.hashes[pairs]]
     repeats = np.bincount(owner[again], minlength=len(texts))
     symbols = find_words(texts, _SYMBOLS)
     found = [
@@ -47,40 +51,43 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         (np.repeat(np.arange(len(texts)), symbols.counts), symbols.hashes),
         (np.flatnonzero(repeats), mix(np.log2(repeats[repeats > 0]).astype(np.uint64))),
     ]
-    keys = np.unique(np.concatenate([(rows << 18) | (hashes >> np.uint64(46)).astype(np.int64) for rows, hashes in found]))
-    return keys >> 18, keys & (BUCKETS - 1)
+    keys = [rows * BUCKETS + (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64) for rows, hashes in found]
+    pair_buckets = (hash_runs(words.hashes, 2)[pairs] >> np.uint64(64 - PAIR_BITS)).astype(np.int64) + (1 << WORD_BITS)
+    return np.divmod(np.unique(np.concatenate([*keys, owner[pairs] * BUCKETS + pair_buckets])), BUCKETS)
 
 
-def log_ratios(good: np.ndarray, seen: np.ndarray, n_good: float, n_seen: float) -> np.ndarray:
+def log_ratios(bucket: np.ndarray, good: np.ndarray, seen: np.ndarray, n_good: float, n_seen: float) -> np.ndarray:
     """Log ratio of target to raw model for features found in ``good`` and ``seen`` documents."""
-    ratio = np.log((good + 1) / (seen * (n_good / max(n_seen, 1)) + 1))
-    return np.sign(ratio) * np.maximum(np.abs(ratio) - SHRINK, 0)
+    expected = seen * (n_good / max(n_seen, 1)) + 1
+    ratio = np.log((good + 1) / expected)
+    errors = np.where(bucket < 1 << WORD_BITS, WORD_ERRORS, PAIR_ERRORS) / np.sqrt(expected)
+    return np.sign(ratio) * np.maximum(np.abs(ratio) - np.maximum(errors, SHRINK), 0)
 
 
 def importance(docs: DataFrame, labels: DataFrame, taught_at_most: int = TAUGHT) -> DataFrame:
     """Log importance weight of every text of ``docs(doc_id, text)`` by ``labels(doc_id, good)``.
 
-    The models learn from all labelled documents, or from about ``taught_at_most`` of them,
-    chosen by a hash of their id. ``good`` is returned too, null for other documents. The
-    weight of a document that taught the models is computed as if it had not.
+    The raw model counts every document. The target model learns from the documents labelled
+    good, out of about ``taught_at_most`` labels at most, chosen by a hash of their id. ``good``
+    is returned too, null for other documents. A document is weighed as if it had taught
+    neither model.
     """
     known = labels.where("good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
     share = taught_at_most / max(known.count(), taught_at_most)
     known = F.broadcast(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < int(share * (1 << 32))))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(known, "doc_id", "left")
-    taught = docs.select("doc_id", "text").join(known, "doc_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, good = np.zeros(BUCKETS + 1, np.int64), np.zeros(BUCKETS + 1, np.int64)
         for batch in by_size(batches, "text"):
-            label = batch.column("good").to_numpy(zero_copy_only=False).astype(bool)
+            label = batch.column("good").fill_null(False).to_numpy(zero_copy_only=False)
             row, bucket = features(batch.column("text"))
             seen += np.bincount(np.append(bucket, [BUCKETS] * len(label)), minlength=BUCKETS + 1)
             good += np.bincount(np.append(bucket[label[row]], [BUCKETS] * label.sum()).astype(np.int64), minlength=BUCKETS + 1)
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used]), pa.array(good[used])], ["bucket", "seen", "good"])
 
-    counts = taught.select("text", "good").mapInArrow(count, "bucket long, seen long, good long")
+    counts = rows.select("text", "good").mapInArrow(count, "bucket long, seen long, good long")
     sums = counts.groupBy("bucket").agg(F.sum("seen").alias("seen"), F.sum("good").alias("good")).toPandas()
     seen, good = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     seen[sums["bucket"]], good[sums["bucket"]] = sums["seen"], sums["good"]
@@ -89,15 +96,10 @@ def importance(docs: DataFrame, labels: DataFrame, taught_at_most: int = TAUGHT)
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         good, seen = models.value
         totals = float(good[BUCKETS]), float(seen[BUCKETS])
-        ratios = log_ratios(good, seen, *totals)
         for batch in by_size(batches, "text"):
             row, bucket = features(batch.column("text"))
-            label = batch.column("good").to_numpy(zero_copy_only=False)
-            own = np.array([x is not None and x == x for x in label], bool)
-            value = ratios[bucket]
-            left_out = own[row]
-            mine = label[row[left_out]].astype(bool)
-            value[left_out] = log_ratios(good[bucket[left_out]] - mine, seen[bucket[left_out]] - 1, *totals)
+            label = batch.column("good").fill_null(False).to_numpy(zero_copy_only=False)
+            value = log_ratios(bucket, good[bucket] - label[row], seen[bucket] - 1, *totals)
             weights = np.bincount(row, value, minlength=len(batch))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("good"), pa.array(weights)], ["doc_id", "good", "log_weight"])
 

@@ -14,7 +14,7 @@ from postlens.llm.conversations import format_conversations, linear_messages, re
 from postlens.llm.decontamination import build_index, contamination, find_matches
 from postlens.llm.language import identify_languages
 from postlens.llm.packing import default_tokenizer, pack_documents, plan_windows
-from postlens.llm.quality import kth_largest, resample
+from postlens.llm.quality import importance, kth_largest, resample
 from postlens.llm.token_counts import apply_changes, totals
 from tests.llm.corpus import documents, table, words
 
@@ -122,6 +122,17 @@ def test_resampling_drops_what_bad_documents_share(spark):
     assert resample(table(spark, rows), labels, k=25).where("kept").count() == 25
 
 
+def test_raw_text_without_labels_and_word_pairs_count(spark):
+    # Made-up texts: the first junk comes from a source without labels, the second turns common pairs around.
+    clean = [" ".join(words(k, 40)) + " first second" for k in range(300)]
+    junk = [" ".join(words(1000 + k, 20)) + " cheap pills online casino" for k in range(60)]
+    turned = [" ".join(words(2000 + k, 40)) + " second first" for k in range(100)]
+    rows = [(k, text, *[None] * 5) for k, text in enumerate(clean + junk + turned)]
+    labels = [(k, True) for k in range(0, 300, 2)] + [(k, False) for k in range(360, 460, 2)]
+    weights = {x.doc_id: x.log_weight for x in importance(table(spark, rows), spark.createDataFrame(labels, "doc_id long, good boolean")).collect()}
+    assert min(weights[k] for k in range(300)) > max(weights[k] for k in range(300, 460))
+
+
 @pytest.mark.parametrize("k", [1, 7, 999, 1000, 2000])
 def test_kth_largest(spark, k):
     values = [(x * 37 % 1000) ** 3 / 7 for x in range(1000)]
