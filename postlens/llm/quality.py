@@ -24,7 +24,7 @@ from postlens.llm.words import ALPHANUMERIC, find_words, hash_runs, lower_table,
 from postlens.sources.tables import read_table
 
 #: Bits of the buckets of features within words, and of those of pairs of words, which follow them.
-WORD_BITS, PAIR_BITS = 18, 20
+WORD_BITS, PAIR_BITS = 18, 18
 BUCKETS = (1 << WORD_BITS) + (1 << PAIR_BITS)
 #: Labelled documents that teach the target model, about this many at most; their labels are sent to every task.
 TAUGHT = 1_000_000
@@ -88,9 +88,10 @@ def importance(docs: DataFrame, labels: DataFrame, taught_at_most: int = TAUGHT)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used]), pa.array(good[used])], ["bucket", "seen", "good"])
 
     counts = rows.select("text", "good").mapInArrow(count, "bucket long, seen long, good long")
-    sums = counts.groupBy("bucket").agg(F.sum("seen").alias("seen"), F.sum("good").alias("good")).toPandas()
+    sums = counts.groupBy("bucket").agg(F.sum("seen").alias("seen"), F.sum("good").alias("good")).toArrow()
     seen, good = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
-    seen[sums["bucket"]], good[sums["bucket"]] = sums["seen"], sums["good"]
+    buckets = sums["bucket"].to_numpy()
+    seen[buckets], good[buckets] = sums["seen"].to_numpy(), sums["good"].to_numpy()
     models = docs.sparkSession.sparkContext.broadcast((good.astype(np.float32), seen.astype(np.float32)))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -124,9 +124,9 @@ def test_resampling_drops_what_bad_documents_share(spark):
 
 def test_raw_text_without_labels_and_word_pairs_count(spark):
     # Made-up texts: the first junk comes from a source without labels, the second turns common pairs around.
-    clean = [" ".join(words(k, 40)) + " first second" for k in range(300)]
+    clean = [" ".join(words(k, 40)) + " first second third fourth" for k in range(300)]
     junk = [" ".join(words(1000 + k, 20)) + " cheap pills online casino" for k in range(60)]
-    turned = [" ".join(words(2000 + k, 40)) + " second first" for k in range(100)]
+    turned = [" ".join(words(2000 + k, 40)) + " fourth third second first" for k in range(100)]
     rows = [(k, text, *[None] * 5) for k, text in enumerate(clean + junk + turned)]
     labels = [(k, True) for k in range(0, 300, 2)] + [(k, False) for k in range(360, 460, 2)]
     weights = {x.doc_id: x.log_weight for x in importance(table(spark, rows), spark.createDataFrame(labels, "doc_id long, good boolean")).collect()}
