@@ -1,4 +1,4 @@
-"""Removal of long byte strings that documents repeat, by merging Burrows-Wheeler transforms.
+"""Removal of long byte strings that documents repeat, with suffix arrays of text segments.
 
 Equal strings have to meet in one task. Each string of ``length`` bytes is therefore filed
 under its anchor, the smallest hash among the short byte runs inside it; neighbouring
@@ -6,12 +6,11 @@ strings with one anchor form a segment. Of equal segments, only that of the smal
 document takes part in the comparison, as the others repeat it whole; and only those whose
 anchor also occurs in a different segment have anything to be compared with.
 
-In a task, segments are sorted in small shards, each giving a Burrows-Wheeler transform.
-The transforms are merged by refining their interleaving: every pass over it compares eight
-more bytes of all suffixes at once, by a stable counting sort of the bytes before them.
-When ``length`` bytes are compared, suffixes that are still together are the repeats.
+In a task, a suffix array orders the strings inside the segments. It is built by prefix
+doubling: ranks of all runs of 8 bytes, taken in pairs, give those of 16 bytes, and so on up to
+``length``. Only runs that lie inside a segment are ranked. Strings of one rank are the repeats.
 
-An anchor that very many documents share has more segments than a task can merge. Their
+An anchor that very many documents share has more segments than a task can sort. Their
 strings are told apart by a hash of their own bytes instead, in a shuffle over all tasks.
 """
 
@@ -31,12 +30,10 @@ from postlens.sources.tables import read_table
 
 #: Bytes that an anchor's hash covers.
 ANCHOR = 16
-#: Bytes of segments merged at once, and of a shard.
-MERGE_BYTES, SHARD_BYTES = 1 << 19, 1 << 13
-#: Anchors with more bytes of segments than this are not merged.
+#: Bytes of segments sorted at once.
+SORTED_BYTES = 1 << 19
+#: Anchors with more bytes of segments than this are not sorted.
 LARGE_BYTES = 1 << 21
-#: Bytes that a pass over an interleaving compares.
-SYMBOL = 8
 
 
 def segments(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -61,47 +58,30 @@ def segments(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return least[first], hashes(first, first + size + length - 1), row[first], first - offsets[row[first]], size
 
 
-def merge_transforms(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """All rotations of the strings ``data[bounds[i]:bounds[i + 1]]``, grouped by their first ``length`` bytes.
+def suffix_array(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all strings of ``length`` bytes inside the segments ``data[bounds[i]:bounds[i + 1]]``, sorted by their bytes.
 
-    Returns their positions in ``data``, in sorted order, and a number for each group.
-    No string is shorter than ``length``.
+    With them comes whether each differs from the one before it. ``length`` is at least 8.
     """
-    total, sizes = len(data), np.diff(bounds)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    around = np.insert(data, np.repeat(bounds[1:], length - 1), data[(bounds[:-1, None] + np.arange(length - 1)).ravel()])
-    position = np.arange(total) + owner * (length - 1)
-    shard = np.minimum(bounds[owner] // SHARD_BYTES, 255).astype(np.uint8)
-    cuts = np.concatenate((np.flatnonzero(np.concatenate(([True], shard[1:] != shard[:-1]))), [total]))
-    windows = np.lib.stride_tricks.sliding_window_view(around, length)
-    sorted_rotations = []
-    for start, stop in zip(cuts[:-1], cuts[1:]):
-        rotations = np.ascontiguousarray(windows[position[start:stop]]).view(f"S{length}").ravel()
-        sorted_rotations.append(start + np.argsort(rotations, kind="stable"))
-    rotation = np.concatenate(sorted_rotations)
-
-    packed = np.concatenate((around, np.zeros(SYMBOL - 1, np.uint8))).astype(np.uint64)
+    left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
+    keys = np.concatenate((data, np.zeros(7, np.uint8))).astype(np.uint64)
     for step in (1, 2, 4):
-        packed = packed[:-step] << np.uint64(8 * step) | packed[step:]
-    packed = packed[position]
-
-    def before(width: int) -> np.ndarray:
-        """Ranks of the ``width`` bytes before each rotation, in the order of the shards' transforms."""
-        begin = np.arange(total) - width
-        begin += np.where(begin < bounds[owner], sizes[owner], 0)
-        return np.unique(packed[begin] >> np.uint64(64 - 8 * width), return_inverse=True)[1][rotation].astype(np.uint32)
-
-    place, group = np.arange(total, dtype=np.int32), np.zeros(total, np.int32)
-    for width, passes in ((length % SYMBOL or SYMBOL, 1), (SYMBOL, (length - 1) // SYMBOL)):
-        symbols = before(width)
-        for _ in range(passes):
-            symbol = symbols[place]
-            order = np.argsort(symbol.astype(np.uint16), kind="stable")
-            order = order[np.argsort((symbol >> 16).astype(np.uint16)[order], kind="stable")]
-            place, group, shard, symbol = place[order], group[order], shard[order], symbol[order]
-            group = np.cumsum(np.concatenate(([False], (symbol[1:] != symbol[:-1]) | (group[1:] != group[:-1]))), dtype=np.int32)
-            place[np.argsort(shard, kind="stable")] = np.arange(total, dtype=np.int32)
-    return rotation[place], group
+        keys = keys[:-step] << np.uint64(8 * step) | keys[step:]
+    width = 8
+    start = np.flatnonzero(left >= width)
+    keys = keys[start]
+    while True:
+        order = np.argsort(keys)
+        keys = keys[order]
+        fresh = np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)]
+        if width == length:
+            return start[order], fresh
+        rank = np.zeros(len(data), np.uint64)
+        rank[start[order]] = np.cumsum(fresh)
+        step = min(width, length - width)
+        width += step
+        start = np.flatnonzero(left >= width)
+        keys = rank[start] << np.uint64(32) | rank[start + step]
 
 
 def repeats(data: np.ndarray, bounds: np.ndarray, documents: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,14 +95,11 @@ def repeats(data: np.ndarray, bounds: np.ndarray, documents: np.ndarray, length:
     sizes = np.diff(bounds)[distinct]
     own_bounds = np.concatenate(([0], np.cumsum(sizes)))
     own = data[np.repeat(bounds[distinct] - own_bounds[:-1], sizes) + np.arange(own_bounds[-1])]
-    position, group = merge_transforms(own, own_bounds, length)
-
-    segment = np.repeat(np.arange(len(distinct)), sizes)[position]
-    whole = position <= own_bounds[segment + 1] - length
-    first = np.where(whole, documents[distinct][segment], np.iinfo(np.int64).max)
-    starts = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
-    lowest = np.empty(len(position), np.int64)
-    lowest[position] = np.repeat(np.minimum.reduceat(first, starts), np.diff(np.concatenate((starts, [len(group)]))))
+    position, fresh = suffix_array(own, own_bounds, length)
+    starts = np.flatnonzero(fresh)
+    holder = np.repeat(documents[distinct], sizes)[position]
+    lowest = np.empty(len(own), np.int64)
+    lowest[position] = np.repeat(np.minimum.reduceat(holder, starts), np.diff(np.concatenate((starts, [len(position)]))))
 
     number = np.diff(bounds) - length + 1
     row = np.repeat(np.arange(len(number)), number)
@@ -190,7 +167,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             sizes = np.concatenate(([0], np.cumsum(pc.binary_length(batch.column("segment")).to_numpy())))
             for cut in cuts[:-1]:
                 previous = anchors[cut - 1] if cut else held[-1].column("anchor")[-1].as_py() if held else None
-                if size + sizes[cut] - sizes[taken] >= MERGE_BYTES and anchors[cut] != previous:
+                if size + sizes[cut] - sizes[taken] >= SORTED_BYTES and anchors[cut] != previous:
                     if cut > taken:
                         held.append(batch.slice(taken, cut - taken))
                     yield from found()
@@ -204,18 +181,19 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text"):
-            rows = []
-            for name, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "runs"))):
-                whole, joined = text.encode(), []
+            texts, removed, kept = batch.column("text").cast(pa.binary()), [], []
+            for whole, runs in zip(texts.to_pylist(), batch.column("runs").to_pylist()):
+                joined = []
                 for run in sorted((x["start"], x["stop"]) for x in runs or ()):
                     if joined and run[0] <= joined[-1][1]:
                         joined[-1] = (joined[-1][0], max(run[1], joined[-1][1]))
                     else:
                         joined.append(run)
                 edges = [0, *(x for run in joined for x in run), len(whole)]
-                kept = b"".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append({"doc_id": name, "n_bytes": len(whole), "removed": [{"start": a, "stop": b} for a, b in joined], "kept": kept})
-            yield pa.RecordBatch.from_pylist(rows, schema=_KEPT)
+                kept.append(b"".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2])) if joined else whole)
+                removed.append([{"start": a, "stop": b} for a, b in joined])
+            columns = [batch.column("doc_id"), pc.binary_length(texts).cast(pa.int64()), pa.array(removed, _KEPT.field("removed").type), pa.array(kept, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, schema=_KEPT)
 
     equal, by_anchor = Window.partitionBy("anchor", "content"), Window.partitionBy("anchor")
     copied = F.col("doc_id") > F.col("first")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -13,7 +14,7 @@ from postlens.llm import repeated_text
 from postlens.llm.graph import connected_components
 from postlens.llm.lines import drop_recurring_lines
 from postlens.llm.near_duplicates import near_duplicates
-from postlens.llm.repeated_text import remove_repeats
+from postlens.llm.repeated_text import remove_repeats, suffix_array
 from postlens.llm.vector_links import link_vectors
 from tests.llm.corpus import documents, table, words
 
@@ -71,6 +72,20 @@ def test_repeats_equal_brute_force(spark, monkeypatch, large_bytes):
     assert sum(len(x.removed) for x in found) >= 3
 
 
+@pytest.mark.parametrize("length", [8, 32, 50])
+def test_suffix_array_sorts_the_strings_inside_segments(length):
+    draw = random.Random(length)
+    segments = [bytes(draw.choice(b"ab\xff\0") for _ in range(draw.randrange(length, 3 * length))) for _ in range(40)]
+    segments += segments[:5] + [b"a" * 3 * length]
+    bounds = np.cumsum([0, *map(len, segments)])
+    data = b"".join(segments)
+    start, fresh = suffix_array(np.frombuffer(data, np.uint8), bounds, length)
+    strings = [data[k : k + length] for k in start]
+    assert sorted(start) == [k for a, b in zip(bounds[:-1], bounds[1:]) for k in range(a, b - length + 1)]
+    assert strings == sorted(strings)
+    assert list(fresh) == [k == 0 or x != strings[k - 1] for k, x in enumerate(strings)]
+
+
 def test_vector_links_equal_brute_force(spark):
     random = np.random.default_rng(3)
     crowd = random.normal(size=16)
