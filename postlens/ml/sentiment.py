@@ -7,23 +7,20 @@ with the fitted IDF vector plus one, then a ``Normalizer`` scales each row. The
 saved model is one ``PipelineModel``: text cleaning, tokenizer, stop-word
 removal, vocabulary, weighting, normalisation, classifier and label decoding.
 
+Trees are grown by ``term_trees`` from the terms that each row has, as Spark's own trees hold a
+number for every term of the vocabulary in each row and node.
+
 The long form of the weights (one row per post and term) is computed with
 DataFrame operations, for reports and checks that do not need vectors.
 """
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
     IDF,
     CountVectorizer,
@@ -39,7 +36,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.lexicon import letters_only_sql
+from postlens.ml import term_trees as TT
 from postlens.ml.split import fit_partitions, hash_bucket, settled, train_test_split
+from postlens.session import work_path
+from postlens.sources.writers import write_table
 
 SEED = 42
 LABELS = ["negative", "positive"]  # label index 0 and 1
@@ -125,34 +125,59 @@ def fit_featurizer(train: DataFrame, stop_words, text_col: str = "text") -> list
 LOSS_FACTOR = 5.0
 
 
-def classifier(name: str, n_train: int, forest_depth: int = 12, c: float = LOSS_FACTOR):
-    if name == "logistic":
-        # |w|^2 / 2 + c * total log loss, as a mean-loss objective.
-        return LogisticRegression(regParam=1.0 / (c * max(n_train, 1)), elasticNetParam=0.0,
-                                  maxIter=200, standardization=False, fitIntercept=True,
-                                  family="binomial")
-    if name == "tree":
-        return DecisionTreeClassifier(maxDepth=30, minInstancesPerNode=1, impurity="gini", seed=SEED)
-    if name == "forest":
-        return RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", impurity="gini",
-                                      maxDepth=forest_depth, seed=SEED)
-    if name == "boosted":
-        return GBTClassifier(maxIter=100, stepSize=0.3, maxDepth=3, lossType="logistic", seed=SEED)
-    raise ValueError(f"unknown classifier {name}")
+def classifier(n_train: int, c: float = LOSS_FACTOR) -> LogisticRegression:
+    """|w|^2 / 2 + c * total log loss, as a mean-loss objective."""
+    return LogisticRegression(regParam=1.0 / (c * max(n_train, 1)), elasticNetParam=0.0,
+                              maxIter=200, standardization=False, fitIntercept=True,
+                              family="binomial")
 
 
-def fit_model(train: DataFrame, stop_words, name: str = "logistic", text_col: str = "text",
-              forest_depth: int = 12, c: float = LOSS_FACTOR) -> PipelineModel:
-    """Fit featurizer and classifier on ``train`` (needs ``text_col`` and a 0/1 ``label``)."""
+def fit_model(train: DataFrame, stop_words, text_col: str = "text", c: float = LOSS_FACTOR) -> PipelineModel:
+    """Fit featurizer and logistic classifier on ``train`` (needs ``text_col`` and a 0/1 ``label``)."""
     n = train.count()
-    train = settled(train, [text_col, "label"]) if name == "forest" else fit_partitions(train, n)
+    train = fit_partitions(train, n)
     stages = fit_featurizer(train, stop_words, text_col)
     features = PipelineModel(stages=stages).transform(train)
-    clf = classifier(name, n, forest_depth, c).fit(features)
+    clf = classifier(n, c).fit(features)
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=LABELS)
     return PipelineModel(stages=stages + [clf, decode])
 
 
+#: Rows of a file of term weights.
+ROWS_PER_FILE = 50_000
+
+
+def term_weights(rows: DataFrame, stop_words) -> tuple[DataFrame, list[str]]:
+    """``rows`` of ``training_frame`` with their ``terms`` and weights in ``steps``, and the vocabulary of the train rows.
+
+    ``key`` differs between rows and depends on their values alone.
+    """
+    spark = rows.sparkSession
+    stages = fit_featurizer(settled(rows.where("split = 'train'"), ["text", "label"]), stop_words)
+    copy = F.row_number().over(Window.partitionBy("post_id", "text").orderBy("label"))
+    files = max(spark.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_FILE))
+    keyed = rows.withColumn("key", F.xxhash64("post_id", "text", copy)).repartition(files, "key")
+    vector = F.unwrap_udt("features")
+    weights = PipelineModel(stages=stages).transform(keyed).select(
+        "post_id", "sentiment_description", "split", "key", F.col("label").cast("int").alias("label"),
+        vector["indices"].alias("terms"), F.transform(vector["values"], lambda x: F.ceil(x * TT.STEPS).cast("int")).alias("steps"))
+    return write_table(weights, work_path(spark, "term_weights")), next(x.vocabulary for x in stages if hasattr(x, "vocabulary"))
+
+
+def fit_trees(train: DataFrame, terms: int, name: str, forest_depth: int = 12) -> tuple[TT.Trees, list[float], float]:
+    """Trees on ``term_weights``, the weight of each, and the score above which a row is positive."""
+    train, trees = train.select("key", "label", "terms", "steps"), TT.Trees()
+    if name == "tree":
+        TT.grow(train, trees, 1, depth=30)
+        return trees, [1.0], 0.5
+    if name == "forest":
+        TT.grow(train, trees, 100, forest_depth, terms=terms, seed=SEED)
+        return trees, [0.01] * 100, 0.5
+    if name == "boosted":
+        return *TT.boost(train, rounds=100, depth=3, rate=0.3), 0.0
+    raise ValueError(f"unknown classifier {name}")
+
+
 def cross_validate(rows: DataFrame, stop_words, candidates: list[float], folds: int = 5) -> list[tuple[float, int, int]]:
     """Rows predicted and rows predicted rightly over all folds, for each loss factor of the logistic classifier.
 
@@ -170,7 +195,7 @@ def cross_validate(rows: DataFrame, stop_words, candidates: list[float], folds:
         unseen = stages.transform(test).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
 
         def score(c: float):
-            predicted = classifier("logistic", n, c=c).fit(seen).transform(unseen)
+            predicted = classifier(n, c).fit(seen).transform(unseen)
             return predicted.agg(F.count("*"), F.count_if(F.col("prediction") == F.col("label"))).first()
 
         with ThreadPoolExecutor(len(candidates)) as pool:
@@ -200,19 +225,3 @@ def accuracy_by_split(model: PipelineModel, rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.avg((F.col("predicted_label") == F.col("sentiment_description")).cast("double")).alias("accuracy"),
     )
-
-
-def vocabulary_terms(model: PipelineModel) -> list[str]:
-    for st in model.stages:
-        if hasattr(st, "vocabulary"):
-            return list(st.vocabulary)
-    raise ValueError("model has no vocabulary stage")
-
-
-def term_importances(model: PipelineModel):
-    """(term, importance) pairs of a tree-ensemble model, importances summing to 1."""
-    clf = model.stages[-2]
-    imp = clf.featureImportances.toArray()
-    terms = vocabulary_terms(model)
-    total = float(sum(imp))
-    return [(t, float(v) / total if total > 0 and not math.isnan(total) else 0.0) for t, v in zip(terms, imp)]

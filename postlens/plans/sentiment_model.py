@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.ml import sentiment as MS
+from postlens.ml import term_trees as TT
 from postlens.plans.sentiment import LABELLED_CORPUS_QUERY, load_stop_words, labelled_corpus
 from postlens.session import ensure_utc, work_path
 from postlens.sources import tables
@@ -62,9 +63,10 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return MS.tfidf_long(rows, tables.term_list(spark, data_dir, "stop"))
 
 
-def _holdout(spark: SparkSession, data_dir: str, name: str, **kw) -> DataFrame:
+def sentiment_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression (C = 5) hold-out predictions."""
     rows = MS.training_frame(_split_rows(spark, data_dir))
-    model = MS.fit_model(rows.where("split = 'train'"), load_stop_words(spark, data_dir), name, **kw)
+    model = MS.fit_model(rows.where("split = 'train'"), load_stop_words(spark, data_dir))
     pred = MS.predict(model, rows.where("split = 'test'"))
     return pred.select(
         "post_id",
@@ -73,9 +75,13 @@ def _holdout(spark: SparkSession, data_dir: str, name: str, **kw) -> DataFrame:
     )
 
 
-def sentiment_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic regression (C = 5) hold-out predictions."""
-    return _holdout(spark, data_dir, "logistic")
+def _holdout(spark: SparkSession, data_dir: str, name: str, **kw) -> DataFrame:
+    """Hold-out predictions of trees."""
+    rows, terms = MS.term_weights(MS.training_frame(_split_rows(spark, data_dir)), load_stop_words(spark, data_dir))
+    trees, shares, least = MS.fit_trees(rows.where("split = 'train'"), len(terms), name, **kw)
+    test = rows.where("split = 'test'").select("post_id", F.col("sentiment_description").alias("label"), "terms", "steps")
+    return TT.scored(test, trees, shares).select(
+        "post_id", "label", F.when(F.col("score") > least, "positive").otherwise("negative").alias("prediction"))
 
 
 def sentiment_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +109,7 @@ _SAVED_MODELS: dict[tuple[str, str], str] = {}
 def train_and_save(spark: SparkSession, data_dir: str, path: str | None = None):
     """Fit the logistic sentiment model on the train rows and save it; returns (path, rows)."""
     rows = MS.training_frame(_split_rows(spark, data_dir))
-    model = MS.fit_model(rows.where("split = 'train'"), load_stop_words(spark, data_dir), "logistic")
+    model = MS.fit_model(rows.where("split = 'train'"), load_stop_words(spark, data_dir))
     path = path or work_path(spark, "sentiment_model")
     model.write().overwrite().save(path)
     _SAVED_MODELS[(spark.sparkContext.applicationId, data_dir)] = path
@@ -140,7 +146,7 @@ def sentiment_model_tuning(spark: SparkSession, data_dir: str, candidates: tuple
     rows, stop_words = write_table(labelled, work_path(spark, "tuning_rows")), load_stop_words(spark, data_dir)
     found = MS.cross_validate(rows, stop_words, sorted(set(candidates)))
     best = max(found, key=lambda x: (x[2], -x[0]))[0]
-    MS.fit_model(rows, stop_words, "logistic", c=best).write().save(path or work_path(spark, "tuned_sentiment_model"))
+    MS.fit_model(rows, stop_words, c=best).write().save(path or work_path(spark, "tuned_sentiment_model"))
     report = [(c, total, right / total if total else None, c == best) for c, total, right in found]
     return spark.createDataFrame(report, "c double, rows bigint, accuracy double, best boolean")
 
@@ -148,7 +154,7 @@ def sentiment_model_tuning(spark: SparkSession, data_dir: str, candidates: tuple
 def save_load_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the fitted model and of the same model loaded back from disk."""
     rows = MS.training_frame(_split_rows(spark, data_dir))
-    model = MS.fit_model(rows.where("split = 'train'"), load_stop_words(spark, data_dir), "logistic")
+    model = MS.fit_model(rows.where("split = 'train'"), load_stop_words(spark, data_dir))
     path = work_path(spark, "sentiment_model")
     model.write().save(path)
     reloaded = PipelineModel.load(path)
@@ -185,11 +191,13 @@ def sql_predict_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forest_importances(spark: SparkSession, data_dir: str, max_depth: int = 12) -> DataFrame:
-    rows = MS.training_frame(_split_rows(spark, data_dir))
-    model = MS.fit_model(rows.where("split = 'train'"), load_stop_words(spark, data_dir), "forest",
-                         forest_depth=max_depth)
-    pairs = MS.term_importances(model)
-    return spark.createDataFrame(pairs, "word string, importance double")
+    """``word`` and ``importance`` of the whole vocabulary, 0 for terms that the forest never uses."""
+    split_rows = _split_rows(spark, data_dir)
+    rows, terms = MS.term_weights(MS.training_frame(split_rows), load_stop_words(spark, data_dir))
+    trees, *_ = MS.fit_trees(rows.where("split = 'train'"), len(terms), "forest", forest_depth=max_depth)
+    used = spark.createDataFrame([(terms[k], x) for k, x in TT.importances(trees).items()], "term string, importance double")
+    words = MS.vocabulary(split_rows, tables.term_list(spark, data_dir, "stop"))
+    return words.join(used, "term", "left").select(F.col("term").alias("word"), F.coalesce("importance", F.lit(0.0)).alias("importance"))
 
 
 def top_term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
