@@ -14,6 +14,7 @@ them independently. A document that copies another goes whole, short lines inclu
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from postlens.sources.tables import read_table
 LONG = 100
 #: Lines of few tokens and fewer characters than this are short, and recur if this many documents hold them.
 SHORT, SHORT_DOCUMENTS = 25, 10
-#: Templates of a leaf; lines unlike all of them always stay.
+#: Templates of a leaf; lines unlike all of them are compared by the pieces they share.
 TEMPLATES = 8
 #: Stands for all lines of a text where the place of a line is expected.
 WHOLE = -1
@@ -83,8 +84,24 @@ def _matched(keys: DataFrame) -> DataFrame:
         found.append(compared.where("like").select("document", "place", F.xxhash64("key", F.lit(number)).alias("key"), "least", "first"))
         keys = compared.where("not like").select("document", "place", "sketch", "key", "least")
         if keys.isEmpty():
-            break
-    return reduce(DataFrame.union, found)
+            return reduce(DataFrame.union, found)
+    return reduce(DataFrame.union, [*found, _sharing_pieces(keys)])
+
+
+def _sharing_pieces(keys: DataFrame) -> DataFrame:
+    """The lines of ``keys`` with half of their pieces equal to those of another document's line in their leaf, as in ``_matched``.
+
+    Lines that are alike agree in some four of their eight pieces, so they meet under the key
+    of these four, however many different lines a leaf holds.
+    """
+    halves = [sum(255 << 8 * k for k in four) for four in combinations(range(8), 4)]
+    masks = F.array(*(F.lit(half - (1 << 64) if half >> 63 else half).cast("long") for half in halves))
+    shared = keys.withColumn("mask", F.explode(masks)).withColumn("key", F.xxhash64("key", "mask", F.col("sketch").bitwiseAND(F.col("mask")))).drop("mask")
+    first = (
+        shared.groupBy("key", "least").agg(F.min(F.struct("document", "place", "sketch")).alias("first"), F.max("document").alias("last"))
+        .where("first.document != last").drop("last")
+    )
+    return shared.join(first, ["key", "least"]).select("document", "place", "key", "least", "first")
 
 
 def free_name(columns: list[str], name: str) -> str:

@@ -156,6 +156,14 @@ def test_an_unlike_line_does_not_hide_a_template(spark):
     assert lines_left(spark, lines) == [[lines[0]], [lines[1]], [], [], []]
 
 
+def test_many_unlike_lines_do_not_hide_a_template(spark):
+    # Made-up lines with equal ends; each kind is unlike all others and stands in four documents.
+    kinds = [re.sub("[0-9]", "", " ".join(words(100 + k, 20))) for k in range(14)]
+    lines = [f"sold by the {name} {kind} {name[::-1]} in the market" for kind in kinds for name in ("anna", "paul", "maria", "john")]
+    found = lines_left(spark, [f"{' '.join(words(k, 30))}\n{line}" for k, line in enumerate(lines)])
+    assert [len(x) for x in found] == [2, 1, 1, 1] * len(kinds)
+
+
 def test_columns_named_like_added_ones_stay(spark):
     docs = table(spark, [(k, "one long line of this text that all of them hold\nown " + "x" * k, *[None] * 5) for k in range(4)])
     for name in ("places", "document", "n_lines", "n_dropped", "row", "a.b"):
