@@ -24,6 +24,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
     IDF,
     CountVectorizer,
+    CountVectorizerModel,
     ElementwiseProduct,
     IndexToString,
     Normalizer,
@@ -105,8 +106,11 @@ def cleaner(text_col: str = "text", out_col: str = "cleaned_text") -> SQLTransfo
     )
 
 
-def fit_featurizer(train: DataFrame, stop_words, text_col: str = "text") -> list:
-    """Fitted stages from raw text to L2-normalised TF-IDF ``features``, vocabulary from ``train``."""
+def fit_featurizer(train: DataFrame, stop_words, text_col: str = "text", by_name: bool = False) -> list:
+    """Fitted stages from raw text to L2-normalised TF-IDF ``features``, vocabulary from ``train``.
+
+    Terms are numbered by frequency, in any order among equals, or ``by_name``, the same in each run.
+    """
     clean = cleaner(text_col)
     tok = RegexTokenizer(inputCol="cleaned_text", outputCol="tokens", pattern=TERM_PATTERN,
                          gaps=False, toLowercase=False, minTokenLength=1)
@@ -114,6 +118,8 @@ def fit_featurizer(train: DataFrame, stop_words, text_col: str = "text") -> list
                             caseSensitive=True)
     prepared = stop.transform(tok.transform(clean.transform(train)))
     cv = CountVectorizer(inputCol="terms", outputCol="tf", minDF=1.0, vocabSize=VOCAB_LIMIT).fit(prepared)
+    if by_name:
+        cv = CountVectorizerModel.from_vocabulary(sorted(cv.vocabulary), "terms", "tf")
     idf = IDF(inputCol="tf", outputCol="_idf", minDocFreq=0).fit(cv.transform(prepared))
     scale = Vectors.dense([w + 1.0 for w in idf.idf.toArray()])
     weigh = ElementwiseProduct(scalingVec=scale, inputCol="tf", outputCol="tfidf")
@@ -153,7 +159,7 @@ def term_weights(rows: DataFrame, stop_words) -> tuple[DataFrame, list[str]]:
     ``key`` differs between rows and depends on their values alone.
     """
     spark = rows.sparkSession
-    stages = fit_featurizer(settled(rows.where("split = 'train'"), ["text", "label"]), stop_words)
+    stages = fit_featurizer(settled(rows.where("split = 'train'"), ["text", "label"]), stop_words, by_name=True)
     copy = F.row_number().over(Window.partitionBy("post_id", "text").orderBy("label"))
     files = max(spark.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_FILE))
     keyed = rows.withColumn("key", F.xxhash64("post_id", "text", copy)).repartition(files, "key")

@@ -44,3 +44,9 @@ def test_importances_cover_vocabulary(spark, sf001):
     assert len(top) == 20 and all(0 <= r.importance <= 1 for r in top)
     assert {r.word for r in top if r.importance > 0}.isdisjoint(unused)
     assert unused <= vocab and {r.word for r in top} <= vocab
+
+
+def test_used_and_unused_terms_make_up_the_vocabulary(spark, sf0001):
+    unused = [r.word for r in model_jobs.unused_terms(spark, sf0001).collect()]
+    used = [r.word for r in model_jobs._forest_importances(spark, sf0001).where("importance > 0").collect()]
+    assert used and sorted(unused + used) == sorted(r.term for r in model_jobs.tfidf_vocabulary(spark, sf0001).collect())
