@@ -41,3 +41,14 @@ def test_the_first_split_is_the_best_of_all(spark):
     spread = lambda side: len(side) * np.var(side) if side else 0.0
     best = min(sum(map(spread, sides(term, step))) for _, own in held for term, step in own.items())
     assert abs(sum(map(spread, sides(trees.term[0], trees.step[0]))) - best) < 1e-9
+
+
+def test_a_forest_repeats_and_tries_the_square_root_of_all_terms(spark):
+    rows, forests = term_rows(spark).selectExpr("key", "label", "filter(terms, x -> x = 7) terms", "slice(steps, 1, size(filter(terms, x -> x = 7))) steps"), []
+    for parts in (2, 5):
+        forests.append(TT.Trees())
+        TT.grow(rows.repartition(parts), forests[-1], 20, depth=3, terms=12, seed=1)
+    assert all((getattr(forests[0], x) == getattr(forests[1], x)).all() for x in ("term", "step", "child", "rows", "total"))
+    for terms in (1, 12, 1000):
+        assert {int(TT.tried(np.full(terms, node), np.arange(terms), terms, 42).sum()) for node in range(50)} == {int(np.ceil(np.sqrt(terms)))}
+    assert abs(np.mean(TT.drawn(np.arange(100_000), 3, 42)) - 1) < 0.02
