@@ -52,3 +52,10 @@ def test_a_forest_repeats_and_tries_the_square_root_of_all_terms(spark):
     for terms in (1, 12, 1000):
         assert {int(TT.tried(np.full(terms, node), np.arange(terms), terms, 42).sum()) for node in range(50)} == {int(np.ceil(np.sqrt(terms)))}
     assert abs(np.mean(TT.drawn(np.arange(100_000), 3, 42)) - 1) < 0.02
+
+
+def test_importances_of_used_terms_add_up_to_one(spark):
+    trees = TT.Trees()
+    TT.grow(term_rows(spark), trees, 1, depth=2)
+    found = TT.importances(trees)
+    assert abs(sum(found.values()) - 1) < 1e-9 and set(found) == set(trees.term[trees.term >= 0].tolist())
