@@ -60,21 +60,27 @@ def coordinated_groups(posts: DataFrame, seconds: int = CAMPAIGN_SECONDS) -> Dat
     Time is cut into slots of ``seconds``. All authors of a text in one slot belong together, so
     they are linked with the slot and not with each other; two neighbouring slots of a text
     belong together when the last post of one and the first post of the next are close enough.
-    No pairs of posts are formed, whatever the size of a campaign.
+    No pairs of posts are formed, whatever the size of a campaign. A slot of a single author that
+    no other slot is close to links nobody, and most posts are left out with it.
     """
     micros = F.unix_micros("arrival_ts")
     length = seconds * 1_000_000
     slots = write_table(
-        posts.select("author_id", micros.alias("at"), F.floor(micros / F.lit(length)).alias("slot"), F.sha2("words", 256).alias("text")),
+        posts.select("author_id", micros.alias("at"), F.floor(micros / F.lit(length)).alias("slot"), F.substring(F.unhex(F.sha2("words", 256)), 1, 16).alias("text")),
         work_path(posts.sparkSession, "campaign_slots"),
     )
     # Slots sort behind all authors, so a group's smallest node is an author.
-    name = F.concat_ws(" ", F.lit("slot"), "text", "slot")
-    members = slots.select(F.col("author_id").alias("a"), name.alias("b")).distinct()
-    ends = slots.groupBy("text", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    name = lambda slot: F.concat(F.lit("slot "), F.base64("text"), F.lit(" "), slot)
+    ends = write_table(
+        slots.groupBy("text", "slot").agg(
+            F.min("at").alias("first"), F.max("at").alias("last"), (F.min("author_id") != F.max("author_id")).alias("shared")),
+        work_path(posts.sparkSession, "campaign_ends"),
+    )
     before = ends.select("text", (F.col("slot") + 1).alias("slot"), F.col("last").alias("previous"))
-    chained = ends.join(before, ["text", "slot"]).where(F.col("first") - F.col("previous") <= length)
-    chain = chained.select(F.concat_ws(" ", F.lit("slot"), "text", F.col("slot") - 1).alias("a"), name.alias("b"))
+    chained = ends.join(before, ["text", "slot"]).where(F.col("first") - F.col("previous") <= length).select("text", "slot")
+    linking = ends.where("shared").select("text", "slot").union(chained).union(chained.select("text", F.col("slot") - 1)).distinct()
+    members = slots.join(linking, ["text", "slot"], "left_semi").select(F.col("author_id").alias("a"), name(F.col("slot")).alias("b")).distinct()
+    chain = chained.select(name(F.col("slot") - 1).alias("a"), name(F.col("slot")).alias("b"))
     authors = connected_groups(members.union(chain)).where(~F.col("node").startswith("slot "))
     sizes = authors.groupBy("group").agg(F.count("*").alias("group_size")).where("group_size > 1")
     return authors.join(sizes, "group").select(F.col("node").alias("author_id"), F.col("group").alias("group_id"), "group_size")
