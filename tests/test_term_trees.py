@@ -43,6 +43,13 @@ def test_the_first_split_is_the_best_of_all(spark):
     assert abs(sum(map(spread, sides(trees.term[0], trees.step[0]))) - best) < 1e-9
 
 
+def test_boosting_lowers_the_errors_of_its_first_tree(spark):
+    rows = term_rows(spark, 200).selectExpr("key", f"int(exists(terms, x -> x in (7, {TERMS - 1}))) label", "terms", "steps")
+    trees, shares = TT.boost(rows, rounds=12, depth=1, rate=0.3)
+    assert len(trees.roots) == 12
+    assert right(rows, trees, shares, 0.0) > right(rows, trees, shares[:1], 0.0)
+
+
 def test_a_forest_repeats_and_tries_the_square_root_of_all_terms(spark):
     rows, forests = term_rows(spark).selectExpr("key", "label", "filter(terms, x -> x = 7) terms", "slice(steps, 1, size(filter(terms, x -> x = 7))) steps"), []
     for parts in (2, 5):
