@@ -1,33 +1,37 @@
 """Decision trees on the weights of terms, for vocabularies of any size.
 
-A text holds few of all terms, so rows keep only the terms they have. Trees grow level by
-level. For a level, each task sends its rows down the trees and sums up their targets by node,
-term and weight; Spark adds these sums and finds the best split of each node. Rows without a
-term need no sums: they are what the node's total leaves. Only the splits reach the driver.
+A text holds few of all terms, so rows keep only the terms they have, packed into blocks once.
+Trees grow level by level. For a level, each task sends its blocks down the trees and sums up
+their targets by node, term and weight; Spark adds these sums and finds the best split of each
+node. Rows without a term need no sums: they are what the node's total leaves. Only the splits
+reach the driver.
 
 All sums are of whole numbers, so equal rows and seeds give equal trees on any cluster.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.session import work_path
-from postlens.sources.writers import write_table
-
 #: Steps in which weights from 0 to 1 are told apart.
 STEPS = 64
 #: Targets are whole multiples of one by this number.
 UNIT = 1 << 20
-#: Rounds of boosting after which the scores of all rows are written.
+#: Rounds of boosting after which the scores of all rows are kept.
 CARRIED = 10
+#: Node, term and step share a number of 64 bits: 25, 31 and 7 of them.
+STEP_BITS, NODE_SHIFT = 7, 38
+#: Rows of a block, and the fewest worth a task of their own.
+BLOCK_ROWS, LEAST_ROWS = 100_000, 10_000
 
 
 @dataclass
@@ -55,29 +59,52 @@ class Trees:
         return self.total / np.maximum(self.rows, 1) / UNIT
 
 
-class Cells:
-    """The terms of a batch of rows, and where the rows end up in a tree."""
+class Block:
+    """Some rows, with their terms sorted by term and weight, so that the rows with a weight or more of a term stand together."""
 
-    def __init__(self, batch: pa.RecordBatch):
-        self.size = pc.list_value_length(batch.column("terms")).to_numpy(zero_copy_only=False).astype(np.int64)
-        self.term, self.step = (batch.column(x).flatten().to_numpy().astype(np.int64) for x in ("terms", "steps"))
-        self.row = np.repeat(np.arange(len(self.size)), self.size)
-        self.place = np.append(self.row << 32 | self.term, np.iinfo(np.int64).max)
+    def __init__(self, batches: list[pa.RecordBatch]):
+        rows = pa.Table.from_batches(batches)
+        self.key, self.label = (rows.column(x).to_numpy() if x in rows.column_names else None for x in ("key", "label"))
+        size = pc.list_value_length(rows.column("terms")).to_numpy()
+        term, step = (pc.list_flatten(rows.column(x)).to_numpy().astype(np.int64) for x in ("terms", "steps"))
+        code = term << STEP_BITS | step
+        order = np.argsort(code, kind="stable")
+        self.code, self.row = code[order], np.repeat(np.arange(len(size), dtype=np.int32), size)[order]
+        self.score = np.zeros(len(size))
 
     def leaves(self, trees: Trees, root: int) -> np.ndarray:
-        node = np.full(len(self.size), root)
-        moving = np.arange(len(node)) if trees.term[root] >= 0 else np.empty(0, np.int64)
-        while len(moving):
-            at = node[moving]
-            wanted = moving << 32 | trees.term[at]
-            found = np.searchsorted(self.place, wanted)
-            has = self.place[found] == wanted
-            has[has] = self.step[found[has]] >= trees.step[at[has]]
-            node[moving] = trees.child[at] + has
-            moving = moving[trees.term[node[moving]] >= 0]
+        """Where the rows end up in a tree."""
+        node, level = np.full(len(self.score), root), np.array([root])
+        while len(level := level[trees.term[level] >= 0]):
+            start = np.searchsorted(self.code, trees.term[level] << STEP_BITS | trees.step[level])
+            size = np.searchsorted(self.code, trees.term[level] + 1 << STEP_BITS) - start
+            row = self.row[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())]
+            high = row[node[row] == np.repeat(level, size)]
+            node = np.where(trees.term[node] >= 0, trees.child[node], node)
+            node[high] += 1
+            level = np.concatenate((trees.child[level], trees.child[level] + 1))
         return node
 
 
+def blocks(rows: DataFrame) -> RDD:
+    """``rows`` as ``Block``s, a few for each core at most, kept for many passes."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(cores, rows.count() // LEAST_ROWS))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= BLOCK_ROWS:
+                yield pa.RecordBatch.from_pydict({"block": [pickle.dumps(Block(held))]})
+                held = []
+        if held:
+            yield pa.RecordBatch.from_pydict({"block": [pickle.dumps(Block(held))]})
+
+    packed = rows.select("key", "label", "terms", "steps").repartition(parts, "key").mapInArrow(pack, "block binary")
+    return packed.rdd.map(lambda x: pickle.loads(x.block)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Evenly spread 64-bit numbers from any distinct ones."""
     x = x.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
@@ -98,43 +125,68 @@ def drawn(key: np.ndarray, tree: int, seed: int) -> np.ndarray:
 
 def tried(node: np.ndarray, term: np.ndarray, terms: int, seed: int) -> np.ndarray:
     """Whether a node's split may use a term: the square root of all, rounded up, may be used by each node."""
+    factor, shift = shuffles(node, terms, seed)
+    return (factor * term.astype(np.uint64) + shift) % np.uint64(terms) < np.ceil(np.sqrt(terms))
+
+
+def shuffles(node: np.ndarray, terms: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factor and shift that put all ``terms`` in an order of each node's own."""
     factors = np.random.default_rng(seed).integers(1, terms + 1, 4096)
-    factors = np.append(factors[np.gcd(factors, terms) == 1], 1)
+    factors = np.append(factors[np.gcd(factors, terms) == 1], 1).astype(np.uint64)
     even = _mixed(node ^ seed << 32)
-    factor, shift = factors[even % np.uint64(len(factors))], (_mixed(even) % np.uint64(terms)).astype(np.int64)
-    return (factor * term + shift) % terms < np.ceil(np.sqrt(terms))
+    return factors[even % np.uint64(len(factors))], _mixed(even) % np.uint64(terms)
+
+
+Target = Callable[[Block], np.ndarray]
+#: Numbers of rows and sums of their targets by node, term and step, all in one ``code``, in its order.
+Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
+def _own_target(block: Block) -> np.ndarray:
+    return block.label.astype(np.int64) * UNIT
 
-Target = Callable[[pa.RecordBatch, Cells], np.ndarray]
 
+def added(a: Sums, b: Sums) -> Sums:
+    """Both sums in one."""
+    return summed(*(np.concatenate(x) for x in zip(a, b)))
 
-def _own_target(batch: pa.RecordBatch, _: Cells) -> np.ndarray:
-    return batch.column("label").to_numpy().astype(np.int64) * UNIT
 
+def summed(code: np.ndarray, n: np.ndarray, total: np.ndarray) -> Sums:
+    if not len(code):
+        return code, n, total
+    order = np.argsort(code, kind="stable")
+    code = code[order]
+    first = np.flatnonzero(np.concatenate(([True], code[1:] != code[:-1])))
+    return code[first], np.add.reduceat(n[order], first), np.add.reduceat(total[order], first)
 
-def grow(rows: DataFrame, trees: Trees, number: int, depth: int, target: Target = _own_target, terms: int = 0, seed: int | None = None) -> None:
-    """Add ``number`` trees of up to ``depth`` levels of splits, each the one that lowers the variance of the targets most.
 
-    For targets of 0 and 1 that is also the split with the lowest Gini impurity. With a ``seed``,
+def grow(rows: DataFrame, trees: Trees, number: int, depth: int, terms: int = 0, seed: int | None = None) -> None:
+    """Add ``number`` trees of up to ``depth`` levels of splits, each the one that lowers the variance of the labels most.
+
+    For labels of 0 and 1 that is also the split with the lowest Gini impurity. With a ``seed``,
     trees get samples of the rows and nodes try some of all ``terms`` only.
     """
+    packed = blocks(rows)
+    _grow(packed, trees, number, depth, _own_target, terms, seed)
+    packed.unpersist()
 
-    def weights(batch: pa.RecordBatch, tree: int) -> np.ndarray:
-        return np.ones(len(batch), np.int64) if seed is None else drawn(batch.column("key").to_numpy(), tree, seed)
 
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            wanted = target(batch, Cells(batch))
-            held = [weights(batch, tree) for tree in range(number)]
-            yield pa.RecordBatch.from_pydict({"tree": np.arange(number), "n": np.array([x.sum() for x in held]), "total": np.array([x @ wanted for x in held])})
+def _grow(packed: RDD, trees: Trees, number: int, depth: int, target: Target, terms: int = 0, seed: int | None = None) -> None:
+
+    def weights(block: Block, tree: int) -> np.ndarray:
+        return np.ones(len(block.score), np.int64) if seed is None else drawn(block.key, tree, seed)
 
-    found = rows.mapInArrow(totals, "tree long, n long, total long").groupBy("tree").agg(F.sum("n"), F.sum("total")).orderBy("tree").collect()
-    if not found:
+    def totals(block: Block) -> np.ndarray:
+        wanted = target(block)
+        return np.array([(x.sum(), x @ wanted) for x in (weights(block, tree) for tree in range(number))])
+
+    n, total = packed.map(totals).fold(np.zeros((number, 2), np.int64), np.add).T
+    if not n.any():
         return
-    _, n, total = (np.array(x) for x in zip(*found))
     level = trees.add(n, total)
     roots = level.tolist()
     trees.roots += roots
+    parts = packed.context.defaultParallelism
     for _ in range(depth):
         open_nodes = np.zeros(len(trees.term), bool)
         open_nodes[level] = trees.rows[level] > 1
@@ -142,84 +194,89 @@ def grow(rows: DataFrame, trees: Trees, number: int, depth: int, target: Target
             open_nodes[level] &= (trees.total[level] > 0) & (trees.total[level] < trees.rows[level] * UNIT)
         if not open_nodes.any():
             break
-
-        def sums(batches: Iterator[pa.RecordBatch], open_nodes=open_nodes) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = Cells(batch)
-                wanted = target(batch, cells)
-                for tree, root in enumerate(roots):
-                    leaf, weight = cells.leaves(trees, root), weights(batch, tree)
-                    used = np.flatnonzero((open_nodes[leaf] & (weight > 0))[cells.row])
-                    if seed is not None:
-                        used = used[tried(leaf[cells.row[used]], cells.term[used], terms, seed)]
-                    row = cells.row[used]
-                    order = np.lexsort((cells.term[used] * (STEPS + 1) + cells.step[used], leaf[row]))
-                    if not len(order):
-                        continue
-                    row, used = row[order], used[order]
-                    node, term, step = leaf[row], cells.term[used], cells.step[used]
-                    first = np.flatnonzero(np.concatenate(([True], (node[1:] != node[:-1]) | (term[1:] != term[:-1]) | (step[1:] != step[:-1]))))
-                    node = node[first]
-                    yield pa.RecordBatch.from_pydict({
-                        "node": node, "term": term[first], "step": step[first],
-                        "n": np.add.reduceat(weight[row], first), "total": np.add.reduceat(weight[row] * wanted[row], first),
-                        "all_n": trees.rows[node], "all_total": trees.total[node],
-                    })
-
-        splits = best_splits(rows.mapInArrow(sums, "node long, term long, step long, n long, total long, all_n long, all_total long")).collect()
-        if not splits:
+        # The terms of a few nodes are dealt over all tasks; with many nodes, fewer answers reach the driver.
+        dealt = parts if open_nodes.sum() <= 8 else min(parts, 4)
+
+        def sums(block: Block, open_nodes=open_nodes, dealt=dealt) -> Iterator[tuple[int, Sums]]:
+            wanted, found = target(block), []
+            if seed is not None:
+                factor, shift = shuffles(np.arange(len(open_nodes)), terms, seed)
+            for tree, root in enumerate(roots):
+                leaf, weight = block.leaves(trees, root), weights(block, tree)
+                used = np.flatnonzero((open_nodes[leaf] & (weight > 0))[block.row])
+                if seed is not None:
+                    node, term = leaf[block.row[used]], (block.code[used] >> STEP_BITS).astype(np.uint64)
+                    used = used[(factor[node] * term + shift[node]) % np.uint64(terms) < np.ceil(np.sqrt(terms))]
+                row = block.row[used]
+                found.append(summed(leaf[row] << NODE_SHIFT | block.code[used], weight[row], weight[row] * wanted[row]))
+            code, n, total = (np.concatenate(x) for x in zip(*found))
+            part = ((code >> NODE_SHIFT) + (code >> STEP_BITS) % (1 << NODE_SHIFT - STEP_BITS) % dealt) % parts
+            for k in np.unique(part).tolist():
+                yield k, (code[part == k], n[part == k], total[part == k])
+
+        splits = packed.flatMap(sums).reduceByKey(added, parts).map(lambda x: best_splits(x[1], trees)).collect()
+        node, gain, term, step, n, total = (np.concatenate(x) for x in zip(*splits)) if splits else [np.empty(0, np.int64)] * 6
+        order = np.lexsort((step, term, -gain, node))
+        node, first = np.unique(node[order], return_index=True)
+        if not len(node):
             break
-        node, gain, term, step, n, total = (np.array(x) for x in zip(*((x.node, *x.best) for x in sorted(splits))))
+        gain, term, step, n, total = (x[order[first]] for x in (gain, term, step, n, total))
         both = lambda of, high: np.column_stack((of[node] - high, high)).ravel()
         level = trees.add(both(trees.rows, n), both(trees.total, total))
-        trees.term[node], trees.step[node], trees.child[node], trees.gain[node] = -term, -step, level[::2], gain
-
-
-def best_splits(sums: DataFrame) -> DataFrame:
-    """The best split of each ``node``: gain, term and step (both negative), rows and total of those with that step or more."""
-    return (
-        sums.repartition("node", "term").groupBy("node", "term", "step")
-        .agg(F.expr("sum(n) n"), F.expr("sum(total) total"), F.expr("first(all_n) all_n"), F.expr("first(all_total) all_total"))
-        .selectExpr("node", "term", "step", "all_n", "all_total", f"sum(n) OVER ({_ABOVE}) n", f"sum(total) OVER ({_ABOVE}) total")
-        .where("n < all_n").selectExpr("node", f"struct({_GAIN} AS gain, -term, -step, n, total) best")
-        .where("best.gain > 1e-9").groupBy("node").agg(F.expr("max(best) best"))
-    )
-
-
-_ABOVE = "PARTITION BY node, term ORDER BY step DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_GAIN = f"pow(total / {UNIT}D, 2) / n + pow((all_total - total) / {UNIT}D, 2) / (all_n - n) - pow(all_total / {UNIT}D, 2) / all_n"
+        trees.term[node], trees.step[node], trees.child[node], trees.gain[node] = term, step, level[::2], gain
+
+
+def best_splits(sums: Sums, trees: Trees) -> tuple[np.ndarray, ...]:
+    """The best split of each node: node, gain, term, step, rows and total of those with that step or more."""
+    code, n, total = sums
+    # Steps add up from the highest one down, within each node and term.
+    last = np.searchsorted(code, (code >> STEP_BITS) + 1 << STEP_BITS)
+    n, total = (np.append(0, np.cumsum(x)) for x in (n, total))
+    n, total = n[last] - n[:-1], total[last] - total[:-1]
+    node = code >> NODE_SHIFT
+    rest = trees.rows[node] - n
+    able = np.flatnonzero(rest > 0)
+    code, n, total, node, rest = (x[able] for x in (code, n, total, node, rest))
+    mine, every = total / UNIT, trees.total[node] / UNIT
+    gain = mine**2 / n + ((trees.total[node] - total) / UNIT) ** 2 / rest - every**2 / trees.rows[node]
+    order = np.lexsort((code, -gain, node))
+    order = order[np.unique(node[order], return_index=True)[1]]
+    order = order[gain[order] > 1e-9]
+    code = code[order]
+    return node[order], gain[order], (code >> STEP_BITS) % (1 << NODE_SHIFT - STEP_BITS), code % (1 << STEP_BITS), n[order], total[order]
 
 
 def boost(rows: DataFrame, rounds: int, depth: int, rate: float) -> tuple[Trees, list[float]]:
     """Trees fitted one after another to what the ones before leave of the logistic loss, and their weights."""
     trees, shares = Trees(), [1.0] + [rate] * (rounds - 1)
-    rows = rows.withColumn("score", F.lit(0.0))
-    schema = rows.schema
-    carried = 0
+    kept, carried = [blocks(rows)], 0
     for number in range(rounds):
         if number - carried == CARRIED:
-            def carry(batches: Iterator[pa.RecordBatch], since=carried) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    score = batch.column("score").to_numpy() + scores(Cells(batch), trees, shares, since)
-                    yield batch.set_column(batch.schema.get_field_index("score"), "score", pa.array(score))
-
-            rows = write_table(rows.mapInArrow(carry, schema), work_path(rows.sparkSession, "boosted_rows"))
+            def carry(block: Block, since=carried) -> Block:
+                block.score += scores(block, trees, shares, since)
+                return block
+
+            # The blocks before the last ones are no longer read.
+            kept.append(kept[-1].map(carry).persist(StorageLevel.MEMORY_AND_DISK))
+            kept[-1].count()
+            kept.pop(0).unpersist()
             carried = number
 
-        def left_over(batch: pa.RecordBatch, cells: Cells, since=carried) -> np.ndarray:
-            side = 2.0 * batch.column("label").to_numpy() - 1
-            score = batch.column("score").to_numpy() + scores(cells, trees, shares, since, number)
+        def left_over(block: Block, since=carried, until=number) -> np.ndarray:
+            side = 2.0 * block.label - 1
+            score = block.score + scores(block, trees, shares, since, until)
             return np.rint(4 * side / (1 + np.exp(2 * side * score)) * UNIT).astype(np.int64)
 
-        grow(rows, trees, 1, depth, left_over)
+        _grow(kept[-1], trees, 1, depth, left_over)
+    kept[-1].unpersist()
     return trees, shares
 
 
-def scores(cells: Cells, trees: Trees, shares: list[float], since: int = 0, until: int | None = None) -> np.ndarray:
+def scores(block: Block, trees: Trees, shares: list[float], since: int = 0, until: int | None = None) -> np.ndarray:
     """Weighted sum of what the trees say about each row."""
-    value, score = trees.value(), np.zeros(len(cells.size))
+    value, score = trees.value(), np.zeros(len(block.score))
     for root, share in list(zip(trees.roots, shares))[since:until]:
-        score += share * value[cells.leaves(trees, root)]
+        score += share * value[block.leaves(trees, root)]
     return score
 
 
@@ -229,7 +286,7 @@ def scored(rows: DataFrame, trees: Trees, shares: list[float]) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in kept), pa.array(scores(Cells(batch), trees, shares))], [*kept, "score"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in kept), pa.array(scores(Block([batch]), trees, shares))], [*kept, "score"])
 
     return rows.mapInArrow(score, rows.select(*kept, F.lit(0.0).alias("score")).schema)
 

@@ -66,3 +66,25 @@ def test_importances_of_used_terms_add_up_to_one(spark):
     TT.grow(term_rows(spark), trees, 1, depth=2)
     found = TT.importances(trees)
     assert abs(sum(found.values()) - 1) < 1e-9 and set(found) == set(trees.term[trees.term >= 0].tolist())
+
+
+def test_a_level_of_splits_takes_one_shuffle(spark):
+    context, rows, stages = spark.sparkContext, term_rows(spark), []
+    for depth in (1, 3):
+        context.setJobGroup(f"depth {depth}", "trees of growing depth")
+        TT.grow(rows, TT.Trees(), 1, depth)
+        jobs = context.statusTracker().getJobIdsForGroup(f"depth {depth}")
+        stages.append(sum(len(context.statusTracker().getJobInfo(job).stageIds) for job in jobs))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    # Two levels more: one shuffle each, with a stage before and one after it, besides those that packed the rows.
+    assert stages[1] - stages[0] <= 2 * 4
+
+
+def test_a_block_sends_its_rows_where_their_terms_say(spark):
+    rows, trees = term_rows(spark), TT.Trees()
+    TT.grow(rows, trees, 1, depth=6)
+    for x in TT.scored(rows, trees, [1.0]).join(rows, "key").collect():
+        node, own = trees.roots[0], dict(zip(x.terms, x.steps))
+        while trees.term[node] >= 0:
+            node = trees.child[node] + (own.get(trees.term[node], 0) >= trees.step[node])
+        assert x.score == trees.value()[node]
