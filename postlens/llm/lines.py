@@ -16,7 +16,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.common import saved
@@ -26,7 +26,7 @@ from postlens.sources.tables import read_table
 LONG = 100
 #: Lines of few tokens and fewer characters than this are short, and recur if this many documents hold them.
 SHORT, SHORT_DOCUMENTS = 25, 10
-#: Templates of a leaf; lines unlike all of them are compared by the pieces they share.
+#: Templates of a leaf; if lines are unlike all of them, the leaf's lines are compared by the pieces they share.
 TEMPLATES = 8
 #: Stands for all lines of a text where the place of a line is expected.
 WHOLE = -1
@@ -71,9 +71,12 @@ def alike(a: Column, b: Column) -> Column:
     return sum(F.when(differing.bitwiseAND(F.shiftleft(F.lit(255).cast("long"), 8 * k)) == 0, 1).otherwise(0) for k in range(8)) >= 4
 
 
-def _matched(keys: DataFrame) -> DataFrame:
-    """The lines of ``keys`` that are like a template of their leaf, with it as ``first`` and a ``key`` of its own."""
-    found = []
+def _matched(keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The lines of ``keys`` that are like a template of their leaf, with it as ``first`` and a ``key`` of its own.
+
+    Also all lines of the leaves that hold some unlike all templates, or None if there are no such leaves.
+    """
+    found, every = [], None
     for number in range(TEMPLATES):
         templates = (
             keys.groupBy("key", "least").agg(F.min(F.struct("document", "place", "sketch")).alias("first"), F.max("document").alias("last"))
@@ -83,25 +86,38 @@ def _matched(keys: DataFrame) -> DataFrame:
         compared = saved(compared, "compared-lines")
         found.append(compared.where("like").select("document", "place", F.xxhash64("key", F.lit(number)).alias("key"), "least", "first"))
         keys = compared.where("not like").select("document", "place", "sketch", "key", "least")
+        every = compared.select(*keys.columns) if every is None else every
         if keys.isEmpty():
-            return reduce(DataFrame.union, found)
-    return reduce(DataFrame.union, [*found, _sharing_pieces(keys)])
+            return reduce(DataFrame.union, found), None
+    return reduce(DataFrame.union, found), every.join(keys.select("key", "least").distinct(), ["key", "least"], "left_semi")
 
 
-def _sharing_pieces(keys: DataFrame) -> DataFrame:
-    """The lines of ``keys`` with half of their pieces equal to those of another document's line in their leaf, as in ``_matched``.
+def _dropped_by_pieces(lines: DataFrame, most: int) -> DataFrame:
+    """``document`` and ``place`` of the lines to drop when each line is compared with all others of its leaf.
 
-    Lines that are alike agree in some four of their eight pieces, so they meet under the key
-    of these four, however many different lines a leaf holds.
+    Lines that are alike agree in some four of their eight pieces, so they meet in the group
+    of these four. A line recurs if its groups hold ``least`` documents between them; for that,
+    ``most`` documents of a group are enough to know, as no ``least`` is higher. Then all
+    lines like it are dropped but for the first one.
     """
     halves = [sum(255 << 8 * k for k in four) for four in combinations(range(8), 4)]
     masks = F.array(*(F.lit(half - (1 << 64) if half >> 63 else half).cast("long") for half in halves))
-    shared = keys.withColumn("mask", F.explode(masks)).withColumn("key", F.xxhash64("key", "mask", F.col("sketch").bitwiseAND(F.col("mask")))).drop("mask")
-    first = (
-        shared.groupBy("key", "least").agg(F.min(F.struct("document", "place", "sketch")).alias("first"), F.max("document").alias("last"))
-        .where("first.document != last").drop("last")
+    line = F.struct("document", "place")
+    shared = lines.select(line.alias("line"), "key", "least", "sketch", F.explode(masks).alias("mask")).select(
+        "line", "key", "least", F.xxhash64("key", "least", "mask", F.col("sketch").bitwiseAND(F.col("mask"))).alias("group"))
+    order = F.row_number().over(Window.partitionBy("group").orderBy("document"))
+    groups = (
+        shared.groupBy("group", F.col("line.document").alias("document")).agg(F.min("line").alias("first"))
+        .withColumn("order", order).where(F.col("order") <= most)
+        .groupBy("group").agg(F.min("first").alias("first"), F.collect_list("document").alias("documents"))
+    )
+    recurring = (
+        shared.join(groups, "group").groupBy("line", "key", "least")
+        .agg(F.min("first").alias("first"), F.size(F.array_distinct(F.flatten(F.collect_list("documents")))).alias("n"))
+        .where("n >= least").drop("n")
     )
-    return shared.join(first, ["key", "least"]).select("document", "place", "key", "least", "first")
+    reached = shared.join(recurring, ["line", "key", "least"]).groupBy("group").agg(F.min("first").alias("first"))
+    return shared.join(reached, "group").where("first < line").select("line.*").distinct()
 
 
 def free_name(columns: list[str], name: str) -> str:
@@ -139,13 +155,15 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 3, depth: int = 3
     )
     keys = saved(line_keys(lines, depth, min_documents).union(whole), "line-keys")
     keys = keys.select("document", "place", "sketch", F.inline("keys")).where("key is not null")
-    similar = _matched(keys)
+    similar, unlike = _matched(keys)
     recurring = similar.select("key", "least", "document").distinct().groupBy("key", "least").count().where("count >= least")
     dropped = (
         similar.where("document != first.document or place != first.place")
-        .join(recurring, ["key", "least"], "left_semi")
-        .groupBy("document").agg(F.collect_set("place").alias("places"))
+        .join(recurring, ["key", "least"], "left_semi").select("document", "place")
     )
+    if unlike is not None:
+        dropped = dropped.union(_dropped_by_pieces(unlike, max(min_documents, SHORT_DOCUMENTS)))
+    dropped = dropped.groupBy("document").agg(F.collect_set("place").alias("places"))
     all_lines = F.split("text", "\n")
     copied = F.array_contains("places", WHOLE)
     rest = F.array_join(F.filter(all_lines, lambda line, place: ~F.array_contains("places", place)), "\n")

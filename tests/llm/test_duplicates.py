@@ -164,6 +164,20 @@ def test_many_unlike_lines_do_not_hide_a_template(spark):
     assert [len(x) for x in found] == [2, 1, 1, 1] * len(kinds)
 
 
+@pytest.mark.parametrize("taken", [False, True])
+def test_a_line_unlike_all_templates_finds_each_line_like_it(spark, taken):
+    # Made-up lines of eight pieces of three words, with equal ends. The middle one of the last three shares
+    # four pieces with either other one, which are unlike each other; if the first of them is like a template, three documents hold lines like it, too.
+    spell = lambda k: "".join(chr(97 + int(x)) for x in str(k))
+    piece = lambda kind, k: " ".join(f"{spell(kind)}q{spell(k)}q{x}" for x in "xyz")
+    line = lambda pieces: " ".join(["it was said", *pieces, "so it ended"])
+    others = [[piece(kind, k) for k in range(6)] for kind in range(12)]
+    middle = [piece(50, k) for k in range(6)]
+    before, after = [*middle[:2], *(others[0][2:4] if taken else []), *(piece(60, k) for k in range(2 if taken else 4))], [*(piece(70, k) for k in range(4)), *middle[4:]]
+    left = lines_left(spark, [line(x) for x in [*others, before, middle, after]])
+    assert left == [*([line(x)] for x in others), [] if taken else [line(before)], [], []]
+
+
 def test_columns_named_like_added_ones_stay(spark):
     docs = table(spark, [(k, "one long line of this text that all of them hold\nown " + "x" * k, *[None] * 5) for k in range(4)])
     for name in ("places", "document", "n_lines", "n_dropped", "row", "a.b"):
