@@ -72,13 +72,18 @@ class Block:
         self.code, self.row = code[order], np.repeat(np.arange(len(size), dtype=np.int32), size)[order]
         self.score = np.zeros(len(size))
 
+    def cells(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the cells with codes from each ``low`` to below its ``high``, one range after the other, and their numbers."""
+        start = np.searchsorted(self.code, low)
+        size = np.searchsorted(self.code, high) - start
+        return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum()), size
+
     def leaves(self, trees: Trees, root: int) -> np.ndarray:
         """Where the rows end up in a tree."""
         node, level = np.full(len(self.score), root), np.array([root])
         while len(level := level[trees.term[level] >= 0]):
-            start = np.searchsorted(self.code, trees.term[level] << STEP_BITS | trees.step[level])
-            size = np.searchsorted(self.code, trees.term[level] + 1 << STEP_BITS) - start
-            row = self.row[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())]
+            cell, size = self.cells(trees.term[level] << STEP_BITS | trees.step[level], trees.term[level] + 1 << STEP_BITS)
+            row = self.row[cell]
             high = row[node[row] == np.repeat(level, size)]
             node = np.where(trees.term[node] >= 0, trees.child[node], node)
             node[high] += 1
@@ -129,6 +134,14 @@ def tried(node: np.ndarray, term: np.ndarray, terms: int, seed: int) -> np.ndarr
     return (factor * term.astype(np.uint64) + shift) % np.uint64(terms) < np.ceil(np.sqrt(terms))
 
 
+def tried_terms(node: np.ndarray, terms: int, seed: int) -> np.ndarray:
+    """The terms that are ``tried`` by each node, a row of them for each."""
+    factor, shift = shuffles(node, terms, seed)
+    back = np.array([pow(x, -1, terms) for x in factor.tolist()], np.uint64)
+    place = np.arange(int(np.ceil(np.sqrt(terms))), dtype=np.uint64)
+    return ((back[:, None] * ((place + np.uint64(terms) - shift[:, None]) % np.uint64(terms))) % np.uint64(terms)).astype(np.int64)
+
+
 def shuffles(node: np.ndarray, terms: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Factor and shift that put all ``terms`` in an order of each node's own."""
     factors = np.random.default_rng(seed).integers(1, terms + 1, 4096)
@@ -199,14 +212,19 @@ def _grow(packed: RDD, trees: Trees, number: int, depth: int, target: Target, te
 
         def sums(block: Block, open_nodes=open_nodes, dealt=dealt) -> Iterator[tuple[int, Sums]]:
             wanted, found = target(block), []
-            if seed is not None:
-                factor, shift = shuffles(np.arange(len(open_nodes)), terms, seed)
             for tree, root in enumerate(roots):
                 leaf, weight = block.leaves(trees, root), weights(block, tree)
-                used = np.flatnonzero((open_nodes[leaf] & (weight > 0))[block.row])
-                if seed is not None:
-                    node, term = leaf[block.row[used]], (block.code[used] >> STEP_BITS).astype(np.uint64)
-                    used = used[(factor[node] * term + shift[node]) % np.uint64(terms) < np.ceil(np.sqrt(terms))]
+                held = open_nodes[leaf] & (weight > 0)
+                nodes = np.unique(leaf[held]) if seed is not None else []
+                if seed is None or len(nodes) ** 2 > terms:
+                    used = np.flatnonzero(held[block.row])
+                    if seed is not None:
+                        used = used[tried(leaf[block.row[used]], block.code[used] >> STEP_BITS, terms, seed)]
+                else:
+                    # A few nodes look up the terms that they try instead of asking every term.
+                    wanted_terms = tried_terms(nodes, terms, seed)
+                    used, size = block.cells(wanted_terms.ravel() << STEP_BITS, wanted_terms.ravel() + 1 << STEP_BITS)
+                    used = used[held[block.row[used]] & (leaf[block.row[used]] == np.repeat(np.repeat(nodes, wanted_terms.shape[1]), size))]
                 row = block.row[used]
                 found.append(summed(leaf[row] << NODE_SHIFT | block.code[used], weight[row], weight[row] * wanted[row]))
             code, n, total = (np.concatenate(x) for x in zip(*found))

@@ -88,3 +88,10 @@ def test_a_block_sends_its_rows_where_their_terms_say(spark):
         while trees.term[node] >= 0:
             node = trees.child[node] + (own.get(trees.term[node], 0) >= trees.step[node])
         assert x.score == trees.value()[node]
+
+
+def test_nodes_look_up_the_terms_that_they_try(spark):
+    for terms in (1, 12, 1000, 45_904):
+        for node, found in enumerate(TT.tried_terms(np.arange(5), terms, 42)):
+            every = np.arange(terms)
+            assert sorted(found.tolist()) == every[TT.tried(np.full(terms, node), every, terms, 42)].tolist()
