@@ -16,7 +16,9 @@ from postlens.sources.writers import write_table
 SEED = 2020
 #: Words whose weights are learned, the most frequent ones first; the driver holds a weight for each topic and word.
 MAX_WORDS = 1 << 18
+#: Posts of a part; a step makes a weight for each topic and word in every part, so more posts make larger parts, not more of them.
 ROWS_PER_PARTITION = 10_000
+MANY_PARTS, MOST_ROWS = 64, 1_000_000
 #: Passes over small samples of the posts, each large enough to see every topic.
 STEPS = 20
 SAMPLE = 0.1
@@ -24,6 +26,11 @@ SAMPLE = 0.1
 WARM_UP = 10
 
 
+def parts_of(posts: int) -> int:
+    """Parts to deal out this many posts to."""
+    return max(min(ceil(posts / ROWS_PER_PARTITION), MANY_PARTS), ceil(posts / MOST_ROWS))
+
+
 def post_topics(posts: DataFrame, stop_words: DataFrame, topics: int = 10, terms: int = 10, seed: int = SEED) -> DataFrame:
     """The ``terms`` weightiest words of each of ``topics`` topics of ``posts(id, full_text)``.
 
@@ -44,7 +51,7 @@ def post_topics(posts: DataFrame, stop_words: DataFrame, topics: int = 10, terms
     if not vocabulary:
         return spark.createDataFrame([], schema)
     # Words outside the vocabulary, stop words above all, are not counted.
-    parts = ceil(documents.count() / ROWS_PER_PARTITION)
+    parts = parts_of(documents.count())
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(
         documents.repartition(parts, F.xxhash64("id", "words")).sortWithinPartitions("id", "words")
     ).select("features").persist()

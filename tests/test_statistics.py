@@ -7,7 +7,7 @@ import random
 from statistics import median
 
 from postlens.ml.metrics import rank_separation
-from postlens.ml.topics import post_topics
+from postlens.ml.topics import parts_of, post_topics
 from postlens.operators.political import FEATURE_COLUMNS
 from postlens.plans import political as jobs
 from postlens.plans.archive import political_feature_table
@@ -58,3 +58,7 @@ def test_topics_are_word_distributions_and_repeat(spark):
     again = post_topics(posts.repartition(5), stop, topics=2, terms=4).collect()
     assert [(x.topic, x["rank"], x.term) for x in found] == [(x.topic, x["rank"], x.term) for x in again]
     assert post_topics(posts.where("id > 700"), stop).count() == 0
+
+
+def test_topic_parts_stay_few_as_posts_grow():
+    assert [parts_of(n) for n in (1, 10_001, 600_000, 60_000_000, 100_000_000)] == [1, 2, 60, 64, 100]
