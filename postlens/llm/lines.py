@@ -95,29 +95,30 @@ def _matched(keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 def _dropped_by_pieces(lines: DataFrame, most: int) -> DataFrame:
     """``document`` and ``place`` of the lines to drop when each line is compared with all others of its leaf.
 
-    Lines that are alike agree in some four of their eight pieces, so they meet in the group
-    of these four. A line recurs if its groups hold ``least`` documents between them; for that,
-    ``most`` documents of a group are enough to know, as no ``least`` is higher. Then all
-    lines like it are dropped but for the first one.
+    Lines of a leaf with equal sketches are of one kind and compared once, however many there
+    are. Kinds that are alike agree in some four of their eight pieces, so they meet in the
+    group of these four. Each kind learns from its groups what they hold, so the work grows
+    with the kinds and not with their pairs. A line recurs if the groups of its kind hold
+    ``least`` documents between them; for that, ``most`` documents of a kind or group are
+    enough to know, as no ``least`` is higher. Then all lines like it are dropped but for the first one.
     """
     halves = [sum(255 << 8 * k for k in four) for four in combinations(range(8), 4)]
     masks = F.array(*(F.lit(half - (1 << 64) if half >> 63 else half).cast("long") for half in halves))
-    line = F.struct("document", "place")
-    shared = lines.select(line.alias("line"), "key", "least", "sketch", F.explode(masks).alias("mask")).select(
-        "line", "key", "least", F.xxhash64("key", "least", "mask", F.col("sketch").bitwiseAND(F.col("mask"))).alias("group"))
-    order = F.row_number().over(Window.partitionBy("group").orderBy("document"))
-    groups = (
-        shared.groupBy("group", F.col("line.document").alias("document")).agg(F.min("line").alias("first"))
-        .withColumn("order", order).where(F.col("order") <= most)
-        .groupBy("group").agg(F.min("first").alias("first"), F.collect_list("document").alias("documents"))
-    )
-    recurring = (
-        shared.join(groups, "group").groupBy("line", "key", "least")
-        .agg(F.min("first").alias("first"), F.size(F.array_distinct(F.flatten(F.collect_list("documents")))).alias("n"))
-        .where("n >= least").drop("n")
-    )
-    reached = shared.join(recurring, ["line", "key", "least"]).groupBy("group").agg(F.min("first").alias("first"))
-    return shared.join(reached, "group").where("first < line").select("line.*").distinct()
+    kind, group, line = ["key", "least", "sketch"], Window.partitionBy("group"), F.struct("document", "place")
+
+    def grouped(kinds: DataFrame) -> DataFrame:
+        shared = F.xxhash64("key", "least", "mask", F.col("sketch").bitwiseAND(F.col("mask")))
+        return kinds.select("*", F.explode(masks).alias("mask")).withColumn("group", shared).drop("mask")
+
+    order = F.row_number().over(Window.partitionBy(*kind).orderBy("document"))
+    held = lines.groupBy(*kind, "document").agg(F.min("place").alias("place")).withColumn("order", order).where(F.col("order") <= most)
+    held = grouped(saved(held, "line-kinds")).withColumn("rank", F.dense_rank().over(group.orderBy("document")))
+    few = F.collect_set(F.when(F.col("rank") <= most, F.struct("document"))).over(group)
+    met = held.select(*kind, "order", F.min(line).over(group).alias("first"), few.alias("documents")).where("order = 1")
+    documents = F.size(F.array_distinct(F.flatten(F.collect_list("documents"))))
+    recurring = met.groupBy(*kind).agg(F.min("first").alias("first"), documents.alias("n")).select(*kind, F.expr("if(n >= least, first, null)").alias("first"))
+    reached = grouped(recurring).select(*kind, F.min("first").over(group).alias("first")).groupBy(*kind).agg(F.min("first").alias("first"))
+    return lines.join(reached, kind).where(F.col("first") < line).select("document", "place").distinct()
 
 
 def free_name(columns: list[str], name: str) -> str:

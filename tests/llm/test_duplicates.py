@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_lines
+from postlens.llm import lines as line_removal
 from postlens.llm import repeated_text
 from postlens.llm.graph import connected_components
 from postlens.llm.lines import drop_recurring_lines
@@ -178,6 +179,16 @@ def test_a_line_unlike_all_templates_finds_each_line_like_it(spark, taken):
     assert left == [*([line(x)] for x in others), [] if taken else [line(before)], [], []]
 
 
+def test_many_copies_of_a_line_are_compared_once(spark, monkeypatch):
+    # Sketches of made-up lines in one leaf: the first two share four pieces, the last none with them.
+    sketches, copies, compared = (0x1111111111111111, 0x1111111122222222, 0x3333333333333333), 200, []
+    rows = [(k, 0, 5, 3, sketch) for k, sketch in enumerate([*sketches[:2] * copies, sketches[2]])]
+    found = spark.createDataFrame(rows, "document long, place int, key long, least int, sketch long")
+    monkeypatch.setattr(line_removal, "saved", lambda df, name: compared.append(df.count()) or df)
+    assert sorted(x.document for x in line_removal._dropped_by_pieces(found, 10).collect()) == list(range(1, 2 * copies))
+    assert compared == [21]
+
+
 def test_columns_named_like_added_ones_stay(spark):
     docs = table(spark, [(k, "one long line of this text that all of them hold\nown " + "x" * k, *[None] * 5) for k in range(4)])
     for name in ("places", "document", "n_lines", "n_dropped", "row", "a.b"):
