@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.lexicon import letters_only_sql
 from postlens.ml import term_trees as TT
-from postlens.ml.split import fit_partitions, hash_bucket, settled, train_test_split
+from postlens.ml.split import fit_partitions, hash_bucket, train_test_split
 from postlens.session import work_path
 from postlens.sources.writers import write_table
 
@@ -116,11 +116,12 @@ def fit_featurizer(train: DataFrame, stop_words, text_col: str = "text", by_name
                          gaps=False, toLowercase=False, minTokenLength=1)
     stop = StopWordsRemover(inputCol="tokens", outputCol="terms", stopWords=list(stop_words),
                             caseSensitive=True)
-    prepared = stop.transform(tok.transform(clean.transform(train)))
+    prepared = stop.transform(tok.transform(clean.transform(train))).select("terms").persist(StorageLevel.MEMORY_AND_DISK)
     cv = CountVectorizer(inputCol="terms", outputCol="tf", minDF=1.0, vocabSize=VOCAB_LIMIT).fit(prepared)
     if by_name:
         cv = CountVectorizerModel.from_vocabulary(sorted(cv.vocabulary), "terms", "tf")
     idf = IDF(inputCol="tf", outputCol="_idf", minDocFreq=0).fit(cv.transform(prepared))
+    prepared.unpersist()
     scale = Vectors.dense([w + 1.0 for w in idf.idf.toArray()])
     weigh = ElementwiseProduct(scalingVec=scale, inputCol="tf", outputCol="tfidf")
     norm = Normalizer(p=2.0, inputCol="tfidf", outputCol="features")
@@ -159,7 +160,7 @@ def term_weights(rows: DataFrame, stop_words) -> tuple[DataFrame, list[str]]:
     ``key`` differs between rows and depends on their values alone.
     """
     spark = rows.sparkSession
-    stages = fit_featurizer(settled(rows.where("split = 'train'"), ["text", "label"]), stop_words, by_name=True)
+    stages = fit_featurizer(rows.where("split = 'train'"), stop_words, by_name=True)
     copy = F.row_number().over(Window.partitionBy("post_id", "text").orderBy("label"))
     files = max(spark.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_FILE))
     keyed = rows.withColumn("key", F.xxhash64("post_id", "text", copy)).repartition(files, "key")

@@ -71,6 +71,7 @@ class Block:
         order = np.argsort(code, kind="stable")
         self.code, self.row = code[order], np.repeat(np.arange(len(size), dtype=np.int32), size)[order]
         self.score = np.zeros(len(size))
+        self.weights: list[np.ndarray] | None = None
 
     def cells(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of the cells with codes from each ``low`` to below its ``high``, one range after the other, and their numbers."""
@@ -79,16 +80,24 @@ class Block:
         return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum()), size
 
     def leaves(self, trees: Trees, root: int) -> np.ndarray:
-        """Where the rows end up in a tree."""
-        node, level = np.full(len(self.score), root), np.array([root])
-        while len(level := level[trees.term[level] >= 0]):
+        """Where the rows end up in a tree.
+
+        Most rows lack most terms and go low at each split. So a row only notes the last node that it
+        entered from a high side; from there it goes low to the ``end``, unless a split with a term of its own comes first.
+        """
+        entered, end = np.full(len(self.score), root), np.empty(len(trees.term), np.int64)
+        level = top = np.array([root])
+        while len(level):
+            inner = trees.term[level] >= 0
+            end[top[~inner]] = level[~inner]
+            level, top = level[inner], top[inner]
+            low, high = trees.child[level], trees.child[level] + 1
             cell, size = self.cells(trees.term[level] << STEP_BITS | trees.step[level], trees.term[level] + 1 << STEP_BITS)
             row = self.row[cell]
-            high = row[node[row] == np.repeat(level, size)]
-            node = np.where(trees.term[node] >= 0, trees.child[node], node)
-            node[high] += 1
-            level = np.concatenate((trees.child[level], trees.child[level] + 1))
-        return node
+            here = entered[row] == np.repeat(top, size)
+            entered[row[here]] = np.repeat(high, size)[here]
+            level, top = np.concatenate((low, high)), np.concatenate((top, high))
+        return end[entered]
 
 
 def blocks(rows: DataFrame) -> RDD:
@@ -128,10 +137,19 @@ def drawn(key: np.ndarray, tree: int, seed: int) -> np.ndarray:
     return np.searchsorted(_DRAWN, even / float(1 << 53), side="right")
 
 
+def distinct(node: np.ndarray) -> np.ndarray:
+    """The nodes in order, each once; with many rows for each node, marking them is faster than sorting."""
+    found = np.zeros(node.max(initial=-1) + 1, bool)
+    found[node] = True
+    return np.flatnonzero(found)
+
+
 def tried(node: np.ndarray, term: np.ndarray, terms: int, seed: int) -> np.ndarray:
     """Whether a node's split may use a term: the square root of all, rounded up, may be used by each node."""
-    factor, shift = shuffles(node, terms, seed)
-    return (factor * term.astype(np.uint64) + shift) % np.uint64(terms) < np.ceil(np.sqrt(terms))
+    nodes = distinct(node)
+    factor, shift = np.zeros((2, nodes.max(initial=0) + 1), np.uint64)
+    factor[nodes], shift[nodes] = shuffles(nodes, terms, seed)
+    return (factor[node] * term.astype(np.uint64) + shift[node]) % np.uint64(terms) < np.ceil(np.sqrt(terms))
 
 
 def tried_terms(node: np.ndarray, terms: int, seed: int) -> np.ndarray:
@@ -180,14 +198,23 @@ def grow(rows: DataFrame, trees: Trees, number: int, depth: int, terms: int = 0,
     trees get samples of the rows and nodes try some of all ``terms`` only.
     """
     packed = blocks(rows)
-    _grow(packed, trees, number, depth, _own_target, terms, seed)
+    if seed is None:
+        _grow(packed, trees, number, depth, _own_target)
+    else:
+        def draw(block: Block) -> Block:
+            block.weights = [drawn(block.key, tree, seed).astype(np.uint8) for tree in range(number)]
+            return block
+
+        sampled = packed.map(draw).persist(StorageLevel.MEMORY_AND_DISK)
+        _grow(sampled, trees, number, depth, _own_target, terms, seed)
+        sampled.unpersist()
     packed.unpersist()
 
 
 def _grow(packed: RDD, trees: Trees, number: int, depth: int, target: Target, terms: int = 0, seed: int | None = None) -> None:
 
     def weights(block: Block, tree: int) -> np.ndarray:
-        return np.ones(len(block.score), np.int64) if seed is None else drawn(block.key, tree, seed)
+        return np.ones(len(block.score), np.int64) if block.weights is None else block.weights[tree].astype(np.int64)
 
     def totals(block: Block) -> np.ndarray:
         wanted = target(block)
@@ -215,7 +242,7 @@ def _grow(packed: RDD, trees: Trees, number: int, depth: int, target: Target, te
             for tree, root in enumerate(roots):
                 leaf, weight = block.leaves(trees, root), weights(block, tree)
                 held = open_nodes[leaf] & (weight > 0)
-                nodes = np.unique(leaf[held]) if seed is not None else []
+                nodes = distinct(leaf[held]) if seed is not None else []
                 if seed is None or len(nodes) ** 2 > terms:
                     used = np.flatnonzero(held[block.row])
                     if seed is not None:

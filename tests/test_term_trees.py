@@ -95,3 +95,11 @@ def test_nodes_look_up_the_terms_that_they_try(spark):
         for node, found in enumerate(TT.tried_terms(np.arange(5), terms, 42)):
             every = np.arange(terms)
             assert sorted(found.tolist()) == every[TT.tried(np.full(terms, node), every, terms, 42)].tolist()
+
+
+def test_rows_of_a_node_share_its_order_of_terms(monkeypatch):
+    asked, shuffles = [], TT.shuffles
+    monkeypatch.setattr(TT, "shuffles", lambda node, *rest: asked.append(len(node)) or shuffles(node, *rest))
+    node, term = np.repeat([3, 8], 500), np.tile(np.arange(500), 2)
+    assert TT.tried(node, term, 500, 42).reshape(2, -1).sum(axis=1).tolist() == [23, 23]
+    assert asked == [2]
