@@ -36,7 +36,7 @@ def line_keys(lines: DataFrame, depth: int, min_documents: int) -> DataFrame:
     """The ``keys`` of the leaves that ``lines(document, place, line)`` come to, and a ``sketch`` to compare them there.
 
     Each key comes with the number of documents from which on its lines recur. The sketch
-    has a byte for each of the eight pieces that a line is cut into.
+    has a byte for each of the eight pieces that a line is cut into, and ``finer`` two more bytes for each.
     """
     blanks = F.col("line").contains("\t") | F.col("line").contains("\r")
     line = F.when(blanks, F.translate("line", "\t\r", "  ")).otherwise(F.col("line"))
@@ -61,8 +61,12 @@ def line_keys(lines: DataFrame, depth: int, min_documents: int) -> DataFrame:
         (F.when(told & (n > depth), F.col("ends")), F.lit(min_documents)),
         *((F.when(mostly_equal, F.xxhash64(n, F.lit(k), *others)), F.lit(min_documents)) for k, others in enumerate(quarters)),
     ]
-    sketch = reduce(Column.bitwiseOR, (F.shiftleft(F.col(f"piece{k}").bitwiseAND(255), 8 * k) for k in range(8)))
-    return lines.select("document", "place", sketch.alias("sketch"), F.array(*(F.struct(key.alias("key"), documents.alias("least")) for key, documents in keys)).alias("keys"))
+    sketches = [
+        reduce(Column.bitwiseOR, (F.shiftleft(F.shiftright(f"piece{k}", 8 * byte).bitwiseAND(255), 8 * k) for k in range(8)))
+        for byte in range(3)
+    ]
+    keys = F.array(*(F.struct(key.alias("key"), documents.alias("least")) for key, documents in keys))
+    return lines.select("document", "place", sketches[0].alias("sketch"), F.array(*sketches[1:]).alias("finer"), keys.alias("keys"))
 
 
 def alike(a: Column, b: Column) -> Column:
@@ -92,11 +96,28 @@ def _matched(keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return reduce(DataFrame.union, found), every.join(keys.select("key", "least").distinct(), ["key", "least"], "left_semi")
 
 
+def _with_common_pieces(lines: DataFrame) -> DataFrame:
+    """``lines`` of leaves with ``common``, the pieces that some other line of the leaf has, too, as a mask of the sketch.
+
+    Near copies of a line differ from it in pieces of their own. No other line can be like them
+    by these, so they are taken out of the ``sketch``, and most near copies become equal. With fewer than
+    four common pieces, a line is like its own copies only; it keeps its sketch and ``common`` is 0.
+    """
+    leaf, sketches = ["key", "least"], [F.col("sketch"), F.col("finer")[0], F.col("finer")[1]]
+    pieces = F.array(*(F.struct(*(F.shiftright(x, 8 * k).bitwiseAND(255) for x in sketches)) for k in range(8)))
+    held = lines.select(*leaf, "sketch", "finer").distinct().select(*leaf, "sketch", "finer", F.posexplode(pieces).alias("number", "piece"))
+    own = held.groupBy(*leaf, "number", "piece").agg(F.count("*").alias("n"), F.min("sketch").alias("sketch"), F.min("finer").alias("finer")).where("n = 1")
+    own = own.groupBy(*leaf, "sketch", "finer").agg(F.bit_or(F.expr("shiftleft(255L, 8 * number)")).alias("own"))
+    common = F.bitwise_not(F.coalesce("own", F.lit(0).cast("long")))
+    lines = lines.join(own, [*leaf, "sketch", "finer"], "left").withColumn("common", F.when(F.bit_count(common) >= 32, common).otherwise(0))
+    return lines.withColumn("sketch", F.when(F.col("common") == 0, F.col("sketch")).otherwise(F.col("sketch").bitwiseAND(F.col("common")))).drop("own", "finer")
+
+
 def _dropped_by_pieces(lines: DataFrame, most: int) -> DataFrame:
     """``document`` and ``place`` of the lines to drop when each line is compared with all others of its leaf.
 
     Lines of a leaf with equal sketches are of one kind and compared once, however many there
-    are. Kinds that are alike agree in some four of their eight pieces, so they meet in the
+    are. Only pieces in ``common`` are compared, or all if there is no such column. Kinds that are alike agree in some four of their eight pieces, so they meet in the
     group of these four. Each kind learns from its groups what they hold, so the work grows
     with the kinds and not with their pairs. A line recurs if the groups of its kind hold
     ``least`` documents between them; for that, ``most`` documents of a kind or group are
@@ -104,11 +125,14 @@ def _dropped_by_pieces(lines: DataFrame, most: int) -> DataFrame:
     """
     halves = [sum(255 << 8 * k for k in four) for four in combinations(range(8), 4)]
     masks = F.array(*(F.lit(half - (1 << 64) if half >> 63 else half).cast("long") for half in halves))
-    kind, group, line = ["key", "least", "sketch"], Window.partitionBy("group"), F.struct("document", "place")
+    lines = lines if "common" in lines.columns else lines.withColumn("common", F.lit(-1).cast("long"))
+    kind, group, line = ["key", "least", "sketch", "common"], Window.partitionBy("group"), F.struct("document", "place")
 
     def grouped(kinds: DataFrame) -> DataFrame:
         shared = F.xxhash64("key", "least", "mask", F.col("sketch").bitwiseAND(F.col("mask")))
-        return kinds.select("*", F.explode(masks).alias("mask")).withColumn("group", shared).drop("mask")
+        compared = F.filter(masks, lambda mask: mask.bitwiseAND(F.col("common")) == mask)
+        compared = F.when(F.col("common") == 0, F.array(F.lit(-1).cast("long"))).otherwise(compared)
+        return kinds.select("*", F.explode(compared).alias("mask")).withColumn("group", shared).drop("mask")
 
     order = F.row_number().over(Window.partitionBy(*kind).orderBy("document"))
     held = lines.groupBy(*kind, "document").agg(F.min("place").alias("place")).withColumn("order", order).where(F.col("order") <= most)
@@ -151,11 +175,11 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 3, depth: int = 3
     docs = docs.select("text", "row", F.struct("doc_id", F.xxhash64("text").alias("content")).alias("document"))
     lines = docs.select("document", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     whole = docs.where(F.contains("text", F.lit("\n"))).select(
-        "document", F.lit(WHOLE).alias("place"), F.lit(0).cast("long").alias("sketch"),
+        "document", F.lit(WHOLE).alias("place"), F.lit(0).cast("long").alias("sketch"), F.array(*[F.lit(0).cast("long")] * 2).alias("finer"),
         F.array(F.struct(F.col("document.content").alias("key"), F.lit(2).alias("least"))).alias("keys"),
     )
-    keys = saved(line_keys(lines, depth, min_documents).union(whole), "line-keys")
-    keys = keys.select("document", "place", "sketch", F.inline("keys")).where("key is not null")
+    compared = saved(line_keys(lines, depth, min_documents).union(whole), "line-keys")
+    keys = compared.select("document", "place", "sketch", F.inline("keys")).where("key is not null")
     similar, unlike = _matched(keys)
     recurring = similar.select("key", "least", "document").distinct().groupBy("key", "least").count().where("count >= least")
     dropped = (
@@ -163,6 +187,8 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 3, depth: int = 3
         .join(recurring, ["key", "least"], "left_semi").select("document", "place")
     )
     if unlike is not None:
+        unlike = saved(unlike.distinct(), "unlike-lines").join(compared.select("document", "place", "finer"), ["document", "place"])
+        unlike = saved(_with_common_pieces(unlike), "common-pieces")
         dropped = dropped.union(_dropped_by_pieces(unlike, max(min_documents, SHORT_DOCUMENTS)))
     dropped = dropped.groupBy("document").agg(F.collect_set("place").alias("places"))
     all_lines = F.split("text", "\n")

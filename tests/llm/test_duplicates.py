@@ -189,6 +189,25 @@ def test_many_copies_of_a_line_are_compared_once(spark, monkeypatch):
     assert compared == [21]
 
 
+def test_near_copies_that_differ_in_words_of_their_own_are_one_kind(spark, monkeypatch):
+    # Made-up lines of eight pieces of three words, with equal ends: twelve unlike ones, then forty
+    # near copies, each with a piece of its own in one of two places.
+    spell = lambda k: "".join(chr(97 + int(x)) for x in str(k))
+    piece = lambda kind, k: " ".join(f"{spell(kind)}q{spell(k)}q{x}" for x in "xyz")
+    line = lambda pieces: " ".join(["it was said", *pieces, "so it ended"])
+    copies = [[piece(50, k) if k != 2 + copy % 2 else piece(100 + copy, k) for k in range(6)] for copy in range(40)]
+    lines, kinds, save = [line(x) for x in [*([piece(kind, k) for k in range(6)] for kind in range(12)), *copies]], [], line_removal.saved
+
+    def saved(df, name):
+        if name == "line-kinds":
+            kinds.append(df.select("key", "sketch").distinct().count())
+        return save(df, name)
+
+    monkeypatch.setattr(line_removal, "saved", saved)
+    assert lines_left(spark, lines) == [*([x] for x in lines[:13]), *([] for _ in lines[13:])]
+    assert kinds == [12 + 2]
+
+
 def test_columns_named_like_added_ones_stay(spark):
     docs = table(spark, [(k, "one long line of this text that all of them hold\nown " + "x" * k, *[None] * 5) for k in range(4)])
     for name in ("places", "document", "n_lines", "n_dropped", "row", "a.b"):
